@@ -1,0 +1,18 @@
+"""A random forest whose trees are a distributed table.
+
+A tree of unlimited depth has about one node for every three training rows. Spark's stock forest
+holds all nodes in one process and sends them out again at every level, so it stops scaling long
+before the data does; it also has no ``min_split``. Here a tree has two kinds of parts:
+
+* its **crown**, the few top nodes with more rows than a task can hold, split by aggregation;
+* its **branches**, the subtrees below, each grown by the task that its rows are shuffled to.
+
+Only crowns and small forests are ever broadcast. Large forests stay where they are, and rows are
+shuffled to them for scoring.
+"""
+
+from riskloom.models.forest.classifier import ForestClassifier
+from riskloom.models.forest.model import ForestModel
+from riskloom.models.forest.settings import ForestSettings
+
+__all__ = ["ForestClassifier", "ForestModel", "ForestSettings"]

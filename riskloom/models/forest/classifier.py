@@ -1,0 +1,100 @@
+"""Fitting a forest."""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.forest import routing, trees
+from riskloom.models.forest.crowns import Crown, grow_crowns
+from riskloom.models.forest.model import ForestModel
+from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
+from riskloom.models.forest.settings import ForestSettings
+from riskloom.operators.frames import union_all
+from riskloom.operators.sampling import SEED
+from riskloom.session import materialize, materialize_counted, rows_per_task
+
+# The feature values that one task may hold while it grows a branch.
+_MAX_BRANCH_CELLS = 2**24
+
+
+class ForestClassifier(Estimator):
+    """Bootstrapped Gini trees over ``features`` for a 0/1 ``label``.
+
+    Each split tries the square root of the number of features, at every value they take. The same
+    rows and seed give the same forest, however the rows are ordered or partitioned.
+    """
+
+    def __init__(self, settings: ForestSettings = ForestSettings(), seed: int = SEED):
+        super().__init__()
+        self.settings = settings
+        self.seed = seed
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        spark = dataset.sparkSession
+        vectors, size = materialize_counted(_distinct_vectors(dataset))
+        if size == 0:
+            raise ValueError("There are no rows to train on")
+        width = len(vectors.first().vector)
+        branch_rows = min(rows_per_task(spark), 1 << trees.ROW_BITS, _MAX_BRANCH_CELLS // width)
+
+        parts = []
+        start = trees.OPEN if size > branch_rows else trees.BRANCH
+        for wave in routing.waves(self.settings.n_trees, 8 * math.ceil(size / branch_rows)):
+            crowns = {tree: Crown(list(trees.root(start)), np.zeros(width)) for tree in wave}
+            grow_crowns(vectors, crowns, self.settings, self.seed, branch_rows)
+            router = Router.of(spark, {tree: crown.packed() for tree, crown in crowns.items()})
+            tops = [_part(tree, CROWN, top.packed(), top.gains) for tree, top in crowns.items()]
+            tops = spark.createDataFrame(pa.concat_tables(tops)).coalesce(1)
+            branches = _grow_branches(vectors, size, router, self.settings, self.seed)
+            parts.append(materialize(branches.unionByName(tops)))
+        return ForestModel(union_all(parts), self.settings)
+
+
+def _grow_branches(
+    vectors: DataFrame, size: int, router: Router, settings: ForestSettings, seed: int
+) -> DataFrame:
+    """Shuffle the rows to the branches that they fall in, and grow each branch there."""
+
+    def in_bag(batch: pa.RecordBatch, tree: int) -> np.ndarray:
+        return routing.tallies(batch, seed, tree)[0] > 0
+
+    def grow(rows: pa.Table) -> pa.Table:
+        batch = rows.sort_by("hash").combine_chunks().to_batches()[0]
+        grove, branch = batch["grove"][0].as_py(), batch["branch"][0].as_py()
+        values = routing.matrix(batch)
+        keys = trees.sort_keys(values)
+        parts = []
+        for tree in router.groves()[grove]:
+            tallies, start = routing.tallies(batch, seed, tree), router.crowns.value[tree][branch]
+            random = np.random.default_rng([seed, tree, 2, branch])
+            nodes, gains = trees.grow_branch(values, keys, tallies, start, settings, random)
+            parts.append(_part(tree, branch, nodes, gains))
+        return pa.concat_tables(parts)
+
+    return (
+        router.deliver(router.route(vectors, in_bag), size)
+        .groupBy("task", "grove", "branch")
+        .applyInArrow(grow, PARTS_SCHEMA)
+    )
+
+
+def _distinct_vectors(dataset: DataFrame) -> DataFrame:
+    """Merge equal rows. No split can part them, so a mass of copies would overflow any task."""
+    return (
+        dataset.groupBy(vector_to_array("features", "float32").alias("vector"))
+        .agg(F.expr("count_if(label = 0) AS negatives"), F.expr("count_if(label = 1) AS positives"))
+        .withColumn("hash", F.xxhash64("vector"))
+    )
+
+
+def _part(tree: int, branch: int, nodes: np.ndarray, gains: np.ndarray) -> pa.Table:
+    numbers = {"tree": tree, "branch": branch, "size": len(nodes)}
+    return pa.table(
+        {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
+        | {"nodes": [nodes.tobytes()], "gains": [gains]}
+    )

@@ -1,0 +1,127 @@
+"""Splitting the nodes that hold more rows than one task can, a level of all trees per pass.
+
+Tasks tally their rows by node, feature and value. Spark adds the tallies up, runs through each
+feature's values in order and keeps the best split, so one row per node is all that is fetched.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from riskloom.models.forest import routing, trees
+from riskloom.models.forest.settings import ForestSettings
+from riskloom.operators.frames import sums
+from riskloom.operators.ordering import Ordering
+from riskloom.session import materialize_counted
+
+_TALLIES = ("weight", "positives", "drawn", "vectors")
+_FEATURE_OF_NODE = ("tree", "node", "feature")
+
+
+@dataclass
+class Crown:
+    """The top nodes of one tree, and the impurity that each feature removed there."""
+
+    nodes: list[np.void]
+    gains: np.ndarray
+
+    def packed(self) -> np.ndarray:
+        """The nodes as one array."""
+        return np.array(self.nodes, trees.NODE)
+
+    def settle(self, found: Row, settings: ForestSettings, branch_rows: int) -> None:
+        """Split or close an open node. It stays open if all its drawn features were constant."""
+        node, total = self.nodes[found.node], np.array(found.total)
+        node["share"] = total[1] / total[0]
+        if not settings.may_split(node["depth"], *total[:3]) or (found.varies and not found.best):
+            node["feature"] = trees.LEAF
+        elif found.best:
+            node["feature"], node["threshold"] = found.best.feature, found.best.value
+            node["left"], depth = len(self.nodes), node["depth"] + 1
+            self.gains[found.best.feature] += found.best.gain
+            for weight, positives, drawn, vectors in (found.best.left, total - found.best.left):
+                if settings.may_split(depth, weight, positives, drawn):
+                    state, share = trees.OPEN if vectors > branch_rows else trees.BRANCH, 0
+                else:
+                    state, share = trees.LEAF, positives / weight
+                self.nodes.append(np.void((state, 0, 0, depth, total[2], share), trees.NODE))
+
+
+def grow_crowns(
+    vectors: DataFrame,
+    crowns: dict[int, Crown],
+    settings: ForestSettings,
+    seed: int,
+    branch_rows: int,
+) -> None:
+    """Split the crowns' open nodes until each is final or fits in a task."""
+    randoms = {tree: np.random.default_rng([seed, tree, 1]) for tree in crowns}
+    while True:
+        level = {}
+        for tree, crown in crowns.items():
+            nodes = crown.packed()
+            if waiting := np.count_nonzero(nodes["feature"] == trees.OPEN):
+                level[tree] = nodes, trees.draw_features(randoms[tree], waiting, len(crown.gains))
+        if not level:
+            return
+        shared = vectors.sparkSession.sparkContext.broadcast(level)
+        for found in _best_splits(_tally(vectors, shared, seed), settings.min_leaf):
+            crowns[found.tree].settle(found, settings, branch_rows)
+        shared.unpersist()
+
+
+def _tally(vectors: DataFrame, level: Broadcast, seed: int) -> DataFrame:
+    """The tallies of every value of every feature that an open node has drawn."""
+
+    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = routing.matrix(batch)
+            keys = trees.sort_keys(values)
+            for tree, (nodes, tried) in level.value.items():
+                tallies, stops = routing.tallies(batch, seed, tree), trees.descend(nodes, values)
+                tallies = np.vstack([tallies, tallies[0] > 0])
+                rows = np.flatnonzero(tallies[-1] & (nodes["feature"][stops] == trees.OPEN))
+                if len(rows):
+                    waiting = np.flatnonzero(nodes["feature"] == trees.OPEN)
+                    node = np.searchsorted(waiting, stops[rows])
+                    place, holder, running = trees.tally_values(keys, tallies, rows, node, tried)
+                    feature = tried.take(place)
+                    yield pa.record_batch(
+                        {
+                            "tree": np.full_like(place, tree),
+                            "node": waiting[place // tried.shape[1]],
+                            "feature": feature,
+                            **dict(zip(_TALLIES, np.diff(running, prepend=0))),
+                            "value": values[holder, feature].astype(float),
+                        }
+                    )
+
+    schema = ", ".join(f"{name} BIGINT" for name in (*_FEATURE_OF_NODE, *_TALLIES))
+    partial = vectors.mapInArrow(tally_batches, f"{schema}, value DOUBLE")
+    return partial.groupBy(*_FEATURE_OF_NODE, "value").agg(*sums(_TALLIES))
+
+
+def _best_splits(tallied: DataFrame, min_leaf: int) -> list[Row]:
+    """Per open node, in order: its ``total``, whether any feature ``varies``, the ``best`` split."""
+    tallied, size = materialize_counted(tallied)
+    left = [F.col(f"{name}_upto") for name in _TALLIES]
+    total = [F.col(f"{name}_total") for name in _TALLIES]
+    gain = trees.gini_decrease(*left[:2], *total[:2])
+    split = F.struct(gain.alias("gain"), "feature", "value", F.struct(*left).alias("left"))
+    allowed = F.expr(f"least(drawn_upto, drawn_total - drawn_upto) >= {min_leaf}")
+    found = (
+        Ordering.plan(tallied, _FEATURE_OF_NODE, ["value"], size=size)
+        .running_totals(tallied, _TALLIES)
+        .groupBy("tree", "node")
+        .agg(
+            F.first(F.struct(*total)).alias("total"),
+            F.expr("bool_or(vectors < vectors_total) AS varies"),
+            F.max(F.when(allowed, split)).alias("best"),
+        )
+    )
+    return sorted(found.collect(), key=lambda row: row.node)

@@ -1,0 +1,193 @@
+"""A fitted forest: scoring, feature importance, saving and loading."""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from riskloom.models.forest import routing, trees
+from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
+from riskloom.models.forest.settings import ForestSettings
+from riskloom.operators.frames import union_all
+from riskloom.session import materialize_counted
+
+
+class ForestModel(Model, MLReadable, MLWritable):
+    """Adds ``probability`` and ``prediction``, from the trees' mean share of label 1."""
+
+    def __init__(self, parts: DataFrame, settings: ForestSettings):
+        super().__init__()
+        self.parts = parts
+        self.settings = settings
+        self._sizes: Row = parts.selectExpr(
+            "sum(size) AS nodes",
+            f"max(IF(branch = {CROWN}, size, NULL)) AS largest_crown",
+            f"count_if(branch = {CROWN}) AS crowns",
+        ).first()
+        if self._sizes.crowns != settings.n_trees:
+            raise ValueError(f"Found {self._sizes.crowns} of {settings.n_trees} trees")
+        self._shared_trees: Broadcast | None = None
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """Each feature's share of the impurity that a tree removes, averaged over the trees."""
+        found = (
+            self.parts.selectExpr("tree", "posexplode(gains) AS (feature, gain)")
+            .groupBy("tree", "feature")
+            .sum("gain")
+            .collect()
+        )
+        gains = np.reshape([gain for _, _, gain in sorted(found)], (self.settings.n_trees, -1))
+        gains = gains[gains.sum(axis=1) > 0]
+        shares = gains / gains.sum(axis=1, keepdims=True)
+        return DenseVector(shares.sum(axis=0) / max(len(shares), 1))
+
+    def with_scores(self, dataset: DataFrame, forests: Sequence[ForestSettings]) -> DataFrame:
+        """Add ``scores``: the score of each of the forests that this one can be cut back to."""
+        if ForestSettings.covering([self.settings, *forests]) != self.settings:
+            raise ValueError("This forest does not contain all of those asked for")
+        rows = dataset.withColumn("_vector", vector_to_array("features", "float32"))
+        if self._sizes.nodes <= routing.MAX_SHARED_NODES:
+            rows = rows.withColumn("_votes", _votes(self._whole_trees(), forests, "_vector"))
+        else:
+            rows = rows.join(self._votes_by_shuffle(rows, forests), "_vector")
+        means = ", ".join(f"_votes[{at}] / {forest.n_trees}" for at, forest in enumerate(forests))
+        return rows.withColumn("scores", F.expr(f"array({means})")).drop("_vector", "_votes")
+
+    def write(self) -> MLWriter:
+        """A writer for the settings and the table of parts."""
+        return _ForestWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader for what :meth:`write` saves."""
+        return _ForestReader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        answers = {
+            "probability": array_to_vector(F.expr("array(1 - scores[0], scores[0])")),
+            "prediction": F.expr("double(scores[0] > 0.5D)"),
+        }
+        return self.with_scores(dataset, [self.settings]).withColumns(answers).drop("scores")
+
+    def _whole_trees(self) -> Broadcast:
+        if self._shared_trees is None:
+            parts = _fetch(self.parts)
+            whole = {tree: trees.graft(found.pop(CROWN), found) for tree, found in parts.items()}
+            self._shared_trees = self.parts.sparkSession.sparkContext.broadcast(whole)
+        return self._shared_trees
+
+    def _votes_by_shuffle(self, rows: DataFrame, forests: Sequence[ForestSettings]) -> DataFrame:
+        """``(_vector, _votes)`` for each distinct vector, which visits its branch of every tree."""
+        distinct = rows.selectExpr("_vector AS vector").distinct()
+        vectors, size = materialize_counted(
+            distinct.withColumn("id", F.monotonically_increasing_id())
+        )
+        cast = []
+        for wave in routing.waves(self.settings.n_trees, self._sizes.largest_crown):
+            parts = self.parts.where(F.col("tree").between(wave[0], wave[-1]))
+            crowns = _fetch(parts.where(f"branch = {CROWN}"))
+            router = Router.of(rows.sparkSession, {tree: crowns[tree][CROWN] for tree in wave})
+            branches = parts.where(f"branch != {CROWN}").selectExpr(
+                f"int(tree DIV {router.grove_size}) AS grove", "branch", "tree", "nodes"
+            )
+            visits = router.route(vectors).unionByName(branches, allowMissingColumns=True)
+            cast.append(
+                router.deliver(visits, size)
+                .sortWithinPartitions("grove", "branch", F.isnull("tree"))
+                .mapInArrow(lambda found: _walk(found, forests), "id BIGINT, votes ARRAY<DOUBLE>")
+            )
+            if router.grove_size == 1 or len(router.groves()) < len(wave):
+                in_crowns = _votes(router.crowns, forests, "vector")
+                cast.append(vectors.select("id", in_crowns.alias("votes")))
+        added = ", ".join(f"sum(votes[{at}])" for at in range(len(forests)))
+        totals = union_all(cast).groupBy("id").agg(F.expr(f"array({added}) AS _votes"))
+        return vectors.join(totals, "id").selectExpr("vector AS _vector", "_votes")
+
+
+def _fetch(parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
+    """The nodes by tree and branch, of parts that are known to be few enough."""
+    found = defaultdict(dict)
+    for tree, branch, nodes in parts.select("tree", "branch", "nodes").collect():
+        found[tree][branch] = np.frombuffer(nodes, trees.NODE)
+    return found
+
+
+def _votes(shared: Broadcast, forests: Sequence[ForestSettings], vector: str) -> Column:
+    """Each forest's sum of votes over the broadcast trees."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def forest_votes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        voters = [(nodes, trees.votes(nodes, tree, forests)) for tree, nodes in shared.value.items()]
+        for column in columns:
+            yield _count_votes(voters, pa.record_batch({"vector": column}))
+
+    return forest_votes(vector)
+
+
+def _walk(
+    batches: Iterator[pa.RecordBatch], forests: Sequence[ForestSettings]
+) -> Iterator[pa.RecordBatch]:
+    """Each branch's nodes arrive first, and any number of visiting rows then stream past them."""
+    for _, runs in groupby(_runs(batches), key=lambda run: (run["grove"][0], run["branch"][0])):
+        voters = []
+        for run in runs:
+            held = run.num_rows - run["tree"].null_count
+            for tree, packed in zip(run["tree"][:held].to_pylist(), run["nodes"][:held]):
+                nodes = np.frombuffer(packed.as_buffer(), trees.NODE)
+                voters.append((nodes, trees.votes(nodes, tree, forests)))
+            if held < run.num_rows:
+                visitors = run.slice(held)
+                votes = _count_votes(voters, visitors)
+                yield pa.record_batch({"id": visitors["id"], "votes": votes})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the grove or the branch changes."""
+    for batch in batches:
+        changes = np.diff(batch["grove"].to_numpy()) | np.diff(batch["branch"].to_numpy())
+        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _count_votes(voters: list[tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch) -> pa.Array:
+    values, forests = routing.matrix(batch), voters[0][1].shape[1]
+    total = np.zeros((len(values), forests))
+    for nodes, votes in voters:
+        total += votes.take(trees.descend(nodes, values), axis=0)
+    return pa.ListArray.from_arrays(np.arange(0, total.size + 1, forests, "i4"), total.ravel())
+
+
+class _ForestWriter(MLWriter):
+    def __init__(self, model: ForestModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        self.model.parts.write.parquet(f"{path}/parts")
+        settings = {"settings": asdict(self.model.settings)}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, settings)
+
+
+class _ForestReader(MLReader):
+    def load(self, path: str) -> ForestModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        parts = self.sparkSession.read.schema(PARTS_SCHEMA).parquet(f"{path}/parts")
+        return ForestModel(parts, ForestSettings(**metadata["settings"]))

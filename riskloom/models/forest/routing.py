@@ -1,0 +1,101 @@
+"""Shuffling rows to the branches that they belong to, for growing and for scoring."""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.models.forest import trees
+from riskloom.session import rows_per_task
+
+# The table that holds a forest: one row per crown and per branch, with its packed nodes.
+PARTS_SCHEMA = "tree INT, branch INT, size INT, nodes BINARY, gains ARRAY<DOUBLE>"
+CROWN = -1
+
+# At most this many nodes (48 MB) are broadcast at a time.
+MAX_SHARED_NODES = 2_000_000
+
+_MAX_GROVE = 25
+
+
+@dataclass(frozen=True)
+class Router:
+    """The crowns of some trees, by tree number, and the groves that these trees form.
+
+    A grove is a run of trees that share one copy of their rows. That is possible only when no
+    crown has a split; otherwise each tree is a grove of its own.
+    """
+
+    crowns: Broadcast
+    grove_size: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, crowns: dict[int, np.ndarray]) -> "Router":
+        """Broadcast the crowns, with enough groves to occupy every core."""
+        context = spark.sparkContext
+        per_core = min(math.ceil(len(crowns) / context.defaultParallelism), _MAX_GROVE)
+        unsplit = all(len(crown) == 1 for crown in crowns.values())
+        return cls(context.broadcast(crowns), per_core if unsplit else 1)
+
+    def groves(self) -> dict[int, list[int]]:
+        """The trees of each grove."""
+        members: dict[int, list[int]] = {}
+        for tree, crown in self.crowns.value.items():
+            if (crown["feature"] == trees.BRANCH).any():
+                members.setdefault(tree // self.grove_size, []).append(tree)
+        return members
+
+    def route(self, rows: DataFrame, needed: Callable | None = None) -> DataFrame:
+        """Copy each row once per ``grove``, with the ``branch`` that its ``vector`` falls in.
+
+        ``needed(batch, tree)`` can leave out the rows that a lone tree has no use for.
+        """
+
+        def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groves = self.groves()
+            for batch in batches:
+                values = matrix(batch)
+                for grove, (tree, *others) in groves.items():
+                    crown = self.crowns.value[tree]
+                    stops = trees.descend(crown, values).astype(np.int32)
+                    sent = crown["feature"][stops] == trees.BRANCH
+                    if needed and not others:
+                        sent &= needed(batch, tree)
+                    addressed = batch.append_column("grove", pa.array(np.full_like(stops, grove)))
+                    yield addressed.append_column("branch", pa.array(stops)).filter(sent)
+
+        return rows.mapInArrow(copies, f"{rows.schema.toDDL()}, grove INT, branch INT")
+
+    def deliver(self, routed: DataFrame, rows: int) -> DataFrame:
+        """Shuffle the copies of that many rows so that each branch lands whole in one ``task``."""
+        spark = routed.sparkSession
+        tasks = math.ceil(rows * len(self.groves()) / rows_per_task(spark))
+        tasks = max(tasks, spark.sparkContext.defaultParallelism)
+        return routed.withColumn("task", _task(tasks)).repartitionById(tasks, "task")
+
+
+def waves(n_trees: int, crown_size: int) -> list[range]:
+    """Runs of tree numbers whose crowns, of about that size each, can be broadcast together."""
+    step = max(1, MAX_SHARED_NODES // crown_size)
+    return [range(first, min(first + step, n_trees)) for first in range(0, n_trees, step)]
+
+
+def matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``vector`` column as a rows-by-features array."""
+    return batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+
+def tallies(batch: pa.RecordBatch, seed: int, tree: int) -> np.ndarray:
+    """The tallies of a batch of training rows under the tree's bootstrap."""
+    counts = np.stack([batch["negatives"].to_numpy(), batch["positives"].to_numpy()])
+    return trees.bootstrap(batch["hash"].to_numpy().view(np.uint64), counts, seed, tree)
+
+
+def _task(tasks: int) -> Column:
+    """Groves are dealt out in turn: hashing so few would give some tasks several and some none."""
+    return F.expr(f"int(pmod(grove + bigint(hash(branch)), {tasks}))")

@@ -1,0 +1,36 @@
+"""The size of a forest and the rules that stop its trees."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """``max_depth`` None is unlimited; ``min_split`` and ``min_leaf`` count training rows."""
+
+    n_trees: int = 100
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+
+    @classmethod
+    def covering(cls, forests: Sequence["ForestSettings"]) -> "ForestSettings":
+        """The smallest forest that can be cut back to each of these."""
+        if len({forest.min_leaf for forest in forests}) != 1:
+            raise ValueError("Forests with different min_leaf choose different splits")
+        return cls(
+            max(forest.n_trees for forest in forests),
+            max(forests, key=lambda forest: forest.depth_limit).max_depth,
+            min(forest.min_split for forest in forests),
+            forests[0].min_leaf,
+        )
+
+    @property
+    def depth_limit(self) -> float:
+        """``max_depth`` as a number."""
+        return float("inf") if self.max_depth is None else self.max_depth
+
+    def may_split(self, depth, weight, positives, rows):
+        """Whether nodes with these totals hold both classes and have room to be split."""
+        roomy = (depth < self.depth_limit) & (rows >= max(self.min_split, 2 * self.min_leaf))
+        return roomy & (positives > 0) & (positives < weight)

@@ -1,0 +1,210 @@
+"""What one task does with its share of the rows: weigh them, split them and walk them down.
+
+Rows are distinct feature vectors with their numbers of negatives and positives. Under a tree's
+bootstrap each has three tallies: its total ``weight``, that of its ``positives``, and the training
+``rows`` drawn. A part of a tree is an array of nodes in which the right child follows the left.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+
+from riskloom.models.forest.settings import ForestSettings
+
+NODE = np.dtype(
+    [
+        ("feature", "<i4"),
+        ("threshold", "<f4"),
+        ("left", "<i4"),
+        ("depth", "<i4"),
+        ("parent_rows", "<f4"),
+        ("share", "<f4"),
+    ]
+)
+
+# In place of a feature: a final node, one where a branch is attached, and one yet to be split.
+LEAF, BRANCH, OPEN = -1, -2, -3
+
+# Node, rank and row number are sorted as one 64-bit key, which bounds the rows of a task.
+ROW_BITS = 19
+
+# Up to this mean, Poisson draws are made for all rows at once by inverting the distribution.
+_FEW_COPIES = 100
+
+# Nodes are given up as inseparable once each feature has been drawn this often in vain.
+_PATIENCE = 30
+
+
+def root(feature: int) -> np.ndarray:
+    """A tree of one node."""
+    return np.array([(feature, 0, 0, 0, np.inf, 0)], NODE)
+
+
+def bootstrap(hashes: np.ndarray, counts: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """The rows' tallies under a Poisson bootstrap that any task can repeat from their hashes."""
+    keys = hashes ^ np.random.default_rng([seed, tree]).integers(2**63, size=(2, 1), dtype="u8")
+    keys, means = keys.ravel(), counts.ravel()
+    # The mixing constants of SplitMix64 (Steele, Lea and Flood, 2014).
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ (keys >> shift)) * factor
+
+    draws = np.zeros(len(means), np.int64)
+    for at in np.flatnonzero(means > _FEW_COPIES):
+        draws[at] = np.random.default_rng(keys[at]).poisson(means[at])
+    rising = np.flatnonzero((means > 0) & (means <= _FEW_COPIES))
+    chance, left_over = np.exp(-means[rising]), (keys[rising] >> 24) / 2**40
+    while len(rising):
+        more = left_over >= chance
+        rising, left_over = rising[more], (left_over - chance)[more]
+        draws[rising] += 1
+        chance = chance[more] * means[rising] / draws[rising]
+
+    draws = draws.reshape(counts.shape)
+    return np.stack([draws.sum(axis=0), draws[1], np.minimum(draws, counts).sum(axis=0)])
+
+
+def draw_features(random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
+    """For each node, the square root of ``width`` features that its split may use."""
+    return random.random((nodes, width)).argsort(axis=1)[:, : math.isqrt(width)]
+
+
+def sort_keys(values: np.ndarray) -> np.ndarray:
+    """Each cell's rank in its column, followed by its row number."""
+    ranks = np.stack([np.searchsorted(np.unique(column), column) for column in values.T], axis=1)
+    return ranks << ROW_BITS | np.arange(len(values))[:, None]
+
+
+def tally_values(keys, tallies, rows, node, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort ``rows`` by node, tried feature and value, and total their tallies along the way.
+
+    Returns, for each distinct value, its place in ``tried.flat``, a row that holds it, and the
+    running totals up to and including it.
+    """
+    places = np.arange(tried.size).reshape(tried.shape) << 2 * ROW_BITS
+    cells = keys.take(tried.take(node, axis=0) + (rows * keys.shape[1])[:, None])
+    cells = np.sort(cells | places.take(node, axis=0), axis=None)
+    order, values = cells & (1 << ROW_BITS) - 1, cells >> ROW_BITS
+    ends = np.append(np.flatnonzero(values[1:] != values[:-1]), len(cells) - 1)
+    totals = tallies.take(order, axis=1).cumsum(axis=1).take(ends, axis=1)
+    return values[ends] >> ROW_BITS, order[ends], totals
+
+
+def gini_decrease(left_weight, left_positives, weight, positives):
+    """The weighted Gini impurity that a split removes; for arrays and Spark columns alike."""
+    right_share = (positives - left_positives) / (weight - left_weight)
+    gap = left_positives / left_weight - right_share
+    return 2 * gap * gap * left_weight * (weight - left_weight) / weight
+
+
+def grow_branch(values, keys, tallies, start, settings, random) -> tuple[np.ndarray, np.ndarray]:
+    """Grow the subtree below the node ``start``, all nodes of a level at once.
+
+    Returns its nodes and the impurity that each feature removed. A node whose drawn features are
+    all constant draws again.
+    """
+    rows = np.flatnonzero(tallies[0])
+    nodes, size = np.zeros(2 * len(rows) + 1, NODE), 1
+    nodes[0], nodes["feature"] = start, LEAF
+    gains = np.zeros(values.shape[1])
+    ids, node = np.zeros(1, np.int64), np.zeros(len(rows), np.int64)
+    totals, idle_draws = tallies.sum(axis=1, keepdims=True), 0
+    while True:
+        nodes["share"][ids] = totals[1] / np.maximum(totals[0], 1)
+        growing = np.append(settings.may_split(nodes["depth"][ids], *totals), False)
+        if not growing.any() or idle_draws > _PATIENCE * values.shape[1]:
+            return nodes[:size], gains
+        staying = np.flatnonzero(growing[node])
+        rows, node = rows[staying], (growing.cumsum() - 1)[node[staying]]
+        ids, totals = ids[growing[:-1]], totals[:, growing[:-1]]
+
+        tried = draw_features(random, len(ids), values.shape[1])
+        runs = tally_values(keys, tallies, rows, node, tried)
+        constant = np.flatnonzero(np.bincount(runs[0] // tried.shape[1]) == tried.shape[1])
+        split, feature, threshold, left, gain = _best_splits(values, tried, runs, totals, settings)
+        gains += np.bincount(feature, gain, len(gains))
+        idle_draws = 0 if len(split) else idle_draws + tried.shape[1]
+
+        parents, children = ids[split], size + np.arange(2 * len(split))
+        nodes["feature"][parents], nodes["threshold"][parents] = feature, threshold
+        nodes["left"][parents] = children[::2]
+        nodes["depth"][children] = np.repeat(nodes["depth"][parents] + 1, 2)
+        nodes["parent_rows"][children] = np.repeat(totals[2, split], 2)
+        size += len(children)
+
+        # Rows move on to a child, stay with a node that draws again, or end at place -1.
+        place = np.full(len(ids), -1)
+        place[split] = 2 * np.arange(len(split))
+        place[constant] = len(children) + np.arange(len(constant))
+        feature, threshold = nodes["feature"][ids][node], nodes["threshold"][ids][node]
+        node = place[node] + ((feature >= 0) & (values[rows, feature] > threshold))
+        sides = np.stack([left, totals[:, split] - left], axis=2).reshape(len(totals), -1)
+        ids, totals = np.append(children, ids[constant]), np.hstack([sides, totals[:, constant]])
+
+
+def _best_splits(values, tried, runs, totals, settings):
+    """For each node that has an allowed split: feature, threshold, left tallies and gain."""
+    place, holder, running = runs
+    repeated = np.repeat(totals, tried.shape[1], axis=1)
+    before = repeated.cumsum(axis=1) - repeated
+    cut = np.flatnonzero(place[1:] == place[:-1])
+    node = place[cut] // tried.shape[1]
+    left = running.take(cut, axis=1) - before.take(place[cut], axis=1)
+    whole = totals.take(node, axis=1)
+    allowed = np.minimum(left[2], whole[2] - left[2]) >= settings.min_leaf
+    gain = np.where(allowed, gini_decrease(left[0], left[1], whole[0], whole[1]), -1.0)
+
+    highest = np.zeros(len(tried))
+    np.maximum.at(highest, node, gain)
+    best = np.flatnonzero(gain == highest[node])
+    best = best[np.diff(node[best], prepend=-1) > 0]
+    feature = tried.take(place[cut[best]])
+    low, high = values[holder[cut[best]], feature], values[holder[cut[best] + 1], feature]
+    middle = low / 2 + high / 2
+    return node[best], feature, np.where(middle < high, middle, low), left[:, best], gain[best]
+
+
+def descend(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The node at which each row stops."""
+    feature, threshold, left = (nodes[field].copy() for field in ("feature", "threshold", "left"))
+    stops = np.zeros(len(values), np.int64)
+    rows, at = np.arange(len(values)), stops
+    while len(moving := np.flatnonzero(feature[at] >= 0)):
+        rows, at = rows[moving], at[moving]
+        goes_right = values.take(rows * values.shape[1] + feature[at]) > threshold[at]
+        stops[rows] = at = np.add(left[at], goes_right, dtype=np.int64)
+    return stops
+
+
+def votes(nodes: np.ndarray, tree: int, forests: Sequence[ForestSettings]) -> np.ndarray:
+    """What a row that stops at each node adds to each forest's sum of shares.
+
+    A node that a smaller forest lacks votes like its lowest ancestor that the forest has. If that
+    lies in another part of the tree, the vote is cast there.
+    """
+    own = np.arange(len(nodes))
+    inner = np.flatnonzero(nodes["feature"] >= 0)
+    parent = np.full(len(nodes), -1)
+    parent[nodes["left"][inner]] = parent[nodes["left"][inner] + 1] = inner
+    shares = np.append(nodes["share"], np.float32(0))
+    found = np.zeros((len(nodes), len(forests)), np.float32)
+    for column, forest in enumerate(forests):
+        if tree < forest.n_trees:
+            has = (nodes["depth"] <= forest.depth_limit) & (nodes["parent_rows"] >= forest.min_split)
+            voter = np.append(np.where(has, own, parent), -1)
+            while not np.array_equal(voter, higher := voter[voter]):
+                voter = higher
+            found[:, column] = shares[voter[:-1]]
+    return found
+
+
+def graft(crown: np.ndarray, branches: dict[int, np.ndarray]) -> np.ndarray:
+    """One tree from a crown and the branches at its nodes."""
+    parts, size = [crown.copy()], len(crown)
+    for at, branch in branches.items():
+        branch = branch.copy()
+        branch["left"] += size - 1
+        parts[0][at] = branch[0]
+        parts.append(branch[1:])
+        size += len(branch) - 1
+    return np.concatenate(parts)
