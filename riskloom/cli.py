@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from riskloom.plans import backfill, clean, explore, ingest, predict, selection, train
 from riskloom.session import build_session
+from riskloom.sources.scratch import discard_scratch
 from riskloom.streaming import exams, monitoring, serving
 from riskloom.streaming.runner import Pace
 
@@ -39,7 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job(build_session(), **options).show()
+    spark = build_session()
+    try:
+        job(spark, **options).show()
+    finally:
+        discard_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -53,7 +53,8 @@ def value_sql(fields: str, place: str) -> str:
 
 def number_sql(value: str) -> str:
     """SQL for a value as a number: itself, the number that a string spells, or a boolean's 1/0."""
-    return f"CASE {value} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {parse_number_sql(value)} END"
+    spelled = parse_number_sql(value)
+    return f"CASE {value} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {spelled} END"
 
 
 def _unwrap(parsed: Column, is_marker) -> Column:

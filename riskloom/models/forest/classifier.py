@@ -16,7 +16,8 @@ from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
 from riskloom.models.forest.settings import ForestSettings
 from riskloom.operators.frames import union_all
 from riskloom.operators.sampling import SEED
-from riskloom.session import materialize, materialize_counted, rows_per_task
+from riskloom.session import rows_per_task
+from riskloom.sources.scratch import materialize
 
 # The feature values that one task may hold while it grows a branch.
 _MAX_BRANCH_CELLS = 2**24
@@ -36,7 +37,8 @@ class ForestClassifier(Estimator):
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         spark = dataset.sparkSession
-        vectors, size = materialize_counted(_distinct_vectors(dataset))
+        vectors = materialize(_distinct_vectors(dataset))
+        size = vectors.count()
         if size == 0:
             raise ValueError("There are no rows to train on")
         width = len(vectors.first().vector)

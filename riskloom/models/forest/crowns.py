@@ -17,7 +17,7 @@ from riskloom.models.forest import routing, trees
 from riskloom.models.forest.settings import ForestSettings
 from riskloom.operators.frames import sums
 from riskloom.operators.ordering import Ordering
-from riskloom.session import materialize_counted
+from riskloom.sources.scratch import materialize
 
 _TALLIES = ("weight", "positives", "drawn", "vectors")
 _FEATURE_OF_NODE = ("tree", "node", "feature")
@@ -107,15 +107,15 @@ def _tally(vectors: DataFrame, level: Broadcast, seed: int) -> DataFrame:
 
 
 def _best_splits(tallied: DataFrame, min_leaf: int) -> list[Row]:
-    """Per open node, in order: its ``total``, whether any feature ``varies``, the ``best`` split."""
-    tallied, size = materialize_counted(tallied)
+    """Per open node: its ``total``, whether any feature ``varies``, and the ``best`` split."""
+    tallied = materialize(tallied)
     left = [F.col(f"{name}_upto") for name in _TALLIES]
     total = [F.col(f"{name}_total") for name in _TALLIES]
     gain = trees.gini_decrease(*left[:2], *total[:2])
     split = F.struct(gain.alias("gain"), "feature", "value", F.struct(*left).alias("left"))
     allowed = F.expr(f"least(drawn_upto, drawn_total - drawn_upto) >= {min_leaf}")
     found = (
-        Ordering.plan(tallied, _FEATURE_OF_NODE, ["value"], size=size)
+        Ordering.plan(tallied, _FEATURE_OF_NODE, ["value"])
         .running_totals(tallied, _TALLIES)
         .groupBy("tree", "node")
         .agg(

@@ -19,14 +19,14 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.forest import routing, trees
 from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
 from riskloom.models.forest.settings import ForestSettings
 from riskloom.operators.frames import union_all
-from riskloom.session import materialize_counted
+from riskloom.sources.scratch import materialize
 
 
 class ForestModel(Model, MLReadable, MLWritable):
@@ -36,13 +36,9 @@ class ForestModel(Model, MLReadable, MLWritable):
         super().__init__()
         self.parts = parts
         self.settings = settings
-        self._sizes: Row = parts.selectExpr(
-            "sum(size) AS nodes",
-            f"max(IF(branch = {CROWN}, size, NULL)) AS largest_crown",
-            f"count_if(branch = {CROWN}) AS crowns",
+        self.node_count, self._largest_crown = parts.selectExpr(
+            "sum(size)", f"max(IF(branch = {CROWN}, size, NULL))"
         ).first()
-        if self._sizes.crowns != settings.n_trees:
-            raise ValueError(f"Found {self._sizes.crowns} of {settings.n_trees} trees")
         self._shared_trees: Broadcast | None = None
 
     @property
@@ -64,7 +60,7 @@ class ForestModel(Model, MLReadable, MLWritable):
         if ForestSettings.covering([self.settings, *forests]) != self.settings:
             raise ValueError("This forest does not contain all of those asked for")
         rows = dataset.withColumn("_vector", vector_to_array("features", "float32"))
-        if self._sizes.nodes <= routing.MAX_SHARED_NODES:
+        if self.node_count <= routing.MAX_SHARED_NODES:
             rows = rows.withColumn("_votes", _votes(self._whole_trees(), forests, "_vector"))
         else:
             rows = rows.join(self._votes_by_shuffle(rows, forests), "_vector")
@@ -97,11 +93,9 @@ class ForestModel(Model, MLReadable, MLWritable):
     def _votes_by_shuffle(self, rows: DataFrame, forests: Sequence[ForestSettings]) -> DataFrame:
         """``(_vector, _votes)`` for each distinct vector, which visits its branch of every tree."""
         distinct = rows.selectExpr("_vector AS vector").distinct()
-        vectors, size = materialize_counted(
-            distinct.withColumn("id", F.monotonically_increasing_id())
-        )
-        cast = []
-        for wave in routing.waves(self.settings.n_trees, self._sizes.largest_crown):
+        vectors = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+        size, cast = vectors.count(), []
+        for wave in routing.waves(self.settings.n_trees, self._largest_crown):
             parts = self.parts.where(F.col("tree").between(wave[0], wave[-1]))
             crowns = _fetch(parts.where(f"branch = {CROWN}"))
             router = Router.of(rows.sparkSession, {tree: crowns[tree][CROWN] for tree in wave})
@@ -135,7 +129,7 @@ def _votes(shared: Broadcast, forests: Sequence[ForestSettings], vector: str) ->
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def forest_votes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        voters = [(nodes, trees.votes(nodes, tree, forests)) for tree, nodes in shared.value.items()]
+        voters = [(nodes, trees.votes(nodes, no, forests)) for no, nodes in shared.value.items()]
         for column in columns:
             yield _count_votes(voters, pa.record_batch({"vector": column}))
 
@@ -182,12 +176,15 @@ class _ForestWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         self.model.parts.write.parquet(f"{path}/parts")
-        settings = {"settings": asdict(self.model.settings)}
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, settings)
+        facts = {"settings": asdict(self.model.settings), "nodes": self.model.node_count}
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, facts)
 
 
 class _ForestReader(MLReader):
     def load(self, path: str) -> ForestModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
         parts = self.sparkSession.read.schema(PARTS_SCHEMA).parquet(f"{path}/parts")
-        return ForestModel(parts, ForestSettings(**metadata["settings"]))
+        model = ForestModel(parts, ForestSettings(**metadata["settings"]))
+        if model.node_count != metadata["nodes"]:
+            raise ValueError(f"{path} holds {model.node_count} of {metadata['nodes']} nodes")
+        return model

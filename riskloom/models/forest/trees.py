@@ -190,7 +190,8 @@ def votes(nodes: np.ndarray, tree: int, forests: Sequence[ForestSettings]) -> np
     found = np.zeros((len(nodes), len(forests)), np.float32)
     for column, forest in enumerate(forests):
         if tree < forest.n_trees:
-            has = (nodes["depth"] <= forest.depth_limit) & (nodes["parent_rows"] >= forest.min_split)
+            has = nodes["depth"] <= forest.depth_limit
+            has &= nodes["parent_rows"] >= forest.min_split
             voter = np.append(np.where(has, own, parent), -1)
             while not np.array_equal(voter, higher := voter[voter]):
                 voter = higher

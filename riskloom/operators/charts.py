@@ -14,7 +14,7 @@ from riskloom.functions.numbers import TOLERANCE
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.operators.distributions import Distribution
 from riskloom.operators.frames import missing_as_null, snap_zeros
-from riskloom.session import materialize
+from riskloom.sources.scratch import materialize
 
 CURVE_POINTS = 200
 PAIR_BINS = 32

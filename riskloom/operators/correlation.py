@@ -25,7 +25,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     fields = [*_PAIR_FIELDS, *[f"{name}_{side}" for side in "ab" for name in _SIDE_FIELDS]]
     schema = "column_a STRING, column_b STRING, " + ", ".join(f"{name} DOUBLE" for name in fields)
-    numbers = rows.select(*map(finite, columns)).toDF(*columns)
+    numbers = rows.select(*map(finite, columns)).toDF(*[f"c{at}" for at in range(len(columns))])
     pair = Window.partitionBy("column_a", "column_b")
     offsets = {
         f"offset_{side}": F.col(f"mean_{side}")

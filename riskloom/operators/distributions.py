@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import TOLERANCE
 from riskloom.operators.frames import stack_numbers
 from riskloom.operators.ordering import Ordering
-from riskloom.session import materialize_counted
+from riskloom.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
@@ -46,8 +46,8 @@ class Distribution:
     @classmethod
     def of_counts(cls, counts: DataFrame, groups: Sequence[str]) -> "Distribution":
         """Store counts that are already made, so that every statistic shares their scan."""
-        counts, size = materialize_counted(counts)
-        return cls(counts, groups, Ordering.plan(counts, groups, ["value"], size=size))
+        counts = materialize(counts)
+        return cls(counts, groups, Ordering.plan(counts, groups, ["value"]))
 
     def only(self, features: Sequence[str]) -> "Distribution":
         """The part of a distribution of columns that covers the named ones."""

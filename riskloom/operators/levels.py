@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.distributions import count_values
 from riskloom.operators.frames import small_table, stack_by_type, union_all
 from riskloom.operators.ordering import Ordering
-from riskloom.session import materialize, materialize_counted
+from riskloom.sources.scratch import materialize
 
 # A numeric column with at most this many distinct values is taken for a category.
 LOW_CARDINALITY = 10
@@ -105,8 +105,8 @@ def hot_levels(
 
 
 def _hot_levels_of_type(known: DataFrame, cells: DataFrame, key: str) -> DataFrame:
-    counts, size = materialize_counted(count_values(known.dropna(), ["feature"]))
-    ordering = Ordering.plan(counts, ["feature"], ["value"], size=size)
+    counts = materialize(count_values(known.dropna(), ["feature"]))
+    ordering = Ordering.plan(counts, ["feature"], ["value"])
     places = ordering.running_totals(counts.withColumn("level", F.lit(1)), ["level"])
     places = materialize(places.select("feature", "value", "level_upto"))
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.frames import snap_zeros, stack, sums
 from riskloom.operators.ordering import Ordering
-from riskloom.session import materialize
+from riskloom.sources.scratch import materialize
 
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 

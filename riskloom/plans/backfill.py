@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.latency import BUCKETS
 from riskloom.functions.times import hour_number
 from riskloom.operators import monitoring, service_logs
-from riskloom.session import materialize
+from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import replace_partitions, touched_partitions
 from riskloom.sources.tables import exists, read_as, spread
 

@@ -11,8 +11,8 @@ from riskloom.functions.numbers import binary_label
 from riskloom.operators import cleaning
 from riskloom.operators.exam_lines import BLANK, EXAM, QUARANTINED, of_kind, parse_lines
 from riskloom.schema import DOCUMENTED_LEVELS, FEATURES, MEASURES, RAW_COLUMNS, TARGET
-from riskloom.session import materialize
 from riskloom.sources.csv_files import read_lines
+from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_csv, write_json
 
 # The two columns that are often left blank, by the statistic that fills them.

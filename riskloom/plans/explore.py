@@ -6,8 +6,9 @@ from riskloom.operators import charts, correlation, profiling
 from riskloom.operators.distributions import STATISTICS, Distribution
 from riskloom.operators.frames import numeric_columns, snap_zeros, sums
 from riskloom.schema import KEY_MEASURES, MEASURES, TARGET
-from riskloom.session import map_concurrently, materialize, new_folder
+from riskloom.session import map_concurrently
 from riskloom.sources.csv_files import read_csv_with_header
+from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import write_csv, write_parquet
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.models.store import load_scorer
 from riskloom.operators import requests
 from riskloom.schema import FEATURES
-from riskloom.session import materialize
+from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_as, spread
 

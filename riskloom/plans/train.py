@@ -13,7 +13,7 @@ from riskloom.operators import metrics
 from riskloom.operators.cleaning import with_label
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import FEATURES
-from riskloom.session import materialize
+from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_csv
 from riskloom.sources.tables import read_as
 

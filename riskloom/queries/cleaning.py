@@ -15,8 +15,8 @@ from riskloom.operators.frames import missing_as_null, numeric_columns, snap_zer
 from riskloom.operators.levels import sorted_levels
 from riskloom.plans import clean, ingest
 from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS, TARGET
-from riskloom.session import new_folder
 from riskloom.sources.csv_files import write_lines
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_table, spread
 

@@ -7,8 +7,8 @@ from riskloom.operators.distributions import Distribution
 from riskloom.operators.experiments import cross_validated, held_out, run_results
 from riskloom.operators.metrics import CELLS, METRICS
 from riskloom.schema import FEATURES
-from riskloom.session import materialize, new_folder
 from riskloom.sources.run_log import append_runs
+from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import write_csv, write_json
 from riskloom.sources.tables import read_table
 
@@ -84,10 +84,10 @@ def grid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each session's candidates with their test metrics and the winner marked."""
-    table = _comparison(spark, data_dir).select(
-        "run_id", "session_id", "model_name", "n", *METRICS, "selected"
-    )
-    return write_csv(table, new_folder(spark, "comparison"))
+    columns = ["run_id", "session_id", "model_name", "n", *METRICS, "selected"]
+    table = materialize(_comparison(spark, data_dir).select(*columns))
+    write_csv(table, new_folder(spark, "comparison"))
+    return table
 
 
 def best_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from riskloom.operators import cleaning, sampling
 from riskloom.operators.frames import small_table, snap_zeros
 from riskloom.operators.levels import hot_levels
 from riskloom.schema import CODES, FEATURES, MEASURES, TARGET
-from riskloom.session import new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_table
 

@@ -5,10 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import monitoring, scrapes, service_logs
 from riskloom.operators.monitoring import REQUEST_LABELS
 from riskloom.plans.backfill import backfill_dashboard
-from riskloom.session import new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.tables import read_table, spread, table_path
 
 
+def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored requests per method, endpoint and status."""
+    return monitoring.request_counts(_events(spark, data_dir, *REQUEST_LABELS))
+
+
+def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's cumulative latency histogram over the stored requests."""
+    events = _events(spark, data_dir, "endpoint", "latency_s")
+    return monitoring.histogram_rows(monitoring.latency_buckets(events))
+
+
+def request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per second over every past trailing minute, per method, endpoint and status."""
+    events = _events(spark, data_dir, "ts", *REQUEST_LABELS)
+    return monitoring.with_rate(monitoring.request_windows(events))
+
+
+def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request rate and 95th-percentile latency per endpoint over every past trailing minute."""
+    events = _events(spark, data_dir, "ts", "endpoint", "http_status", "latency_s")
+    windows = monitoring.with_rate_and_p95(monitoring.latency_windows(events))
+    return windows.select("window_end", "endpoint", "requests", "rate", "p95_s")
+
+
+def request_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request events that the archived text logs report."""
+    lines = spread(read_table(spark, data_dir, "service_logs"))
+    return service_logs.request_events(lines).distinct()
+
+
 def counter_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counters that a 15-second scrape of each instance would have seen."""
     events = _events(spark, data_dir, "ts", "instance_id", *REQUEST_LABELS)

@@ -10,7 +10,7 @@ from riskloom.plans.clean import clean_files
 from riskloom.plans.explore import explore_table
 from riskloom.queries.cleaning import restore_exam_files
 from riskloom.schema import FEATURES, KEY_MEASURES, MEASURES, RAW_COLUMNS, TARGET
-from riskloom.session import new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from riskloom.operators.cleaning import with_label
 from riskloom.operators.metrics import CELLS, evaluate, mark_best
 from riskloom.plans import predict
 from riskloom.schema import FEATURES
-from riskloom.session import new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.tables import read_table, spread, table_path
 
 

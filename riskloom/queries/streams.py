@@ -8,7 +8,7 @@ from riskloom.operators.exam_lines import EXAM, of_kind
 from riskloom.operators.monitoring import histogram_rows
 from riskloom.queries.cleaning import restore_exam_files
 from riskloom.schema import RAW_COLUMNS
-from riskloom.session import new_folder
+from riskloom.sources.scratch import new_folder
 from riskloom.sources.tables import table_path
 from riskloom.streaming import exams, monitoring, serving
 

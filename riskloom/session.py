@@ -1,22 +1,14 @@
-"""The Spark session and what jobs share through it: settings, scratch space and threads."""
+"""The Spark session, the library's settings on it, and running jobs side by side."""
 
-import atexit
-import shutil
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
 
-_checkpoint_setup = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session; whatever isn't given here comes from ``spark-submit``."""
@@ -24,7 +16,6 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -37,44 +28,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The scratch folder that every executor can reach, set up for checkpoints on first use.
-
-    A cluster has to name it. Only a local session falls back to a temporary folder of its own.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_DIR, None)
-    with _checkpoint_setup:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
-    return configured or context.getCheckpointDir()
-
-
-def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="riskloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared scratch folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and count them, to size the work that follows."""
-    stored = materialize(rows)
-    return stored, stored.count()
-
-
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action per item, several at a time, so that short stages fill the cluster."""
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "6"))) as pool:

@@ -1,11 +1,13 @@
 """Writers. Each replaces what an earlier run wrote, and returns the rows as they are stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources.tables import exists
 
+# Parquet otherwise buffers 100 rows before it looks at their size, too many if they hold trees.
+_PARQUET_FORMAT = {"parquet.page.size.row.check.min": "1"}
+
 # Spark's text formats stop at milliseconds unless told otherwise.
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_FORMAT = {
@@ -19,12 +21,12 @@ _CSV_FORMAT = {
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**_PARQUET_FORMAT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV files, each with a header."""
+    """Write CSV files, each with a header. Empty text reads back as null."""
     rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
     may_break_lines = any(kind == "string" for _, kind in rows.dtypes)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_FORMAT)
@@ -54,4 +56,5 @@ def touched_partitions(
     touched = changes.select(partition).distinct().collect()
     folders = [f"{path}/{partition}={row[0]}" for row in touched]
     stored = [folder for folder in folders if exists(spark, folder)]
-    return spark.read.schema(schema).option("basePath", path if stored else None).parquet(*stored)
+    reader = spark.read.schema(schema)
+    return reader.option("basePath", path).parquet(*stored) if stored else reader.parquet()

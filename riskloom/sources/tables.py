@@ -1,6 +1,7 @@
 """Parquet tables with known schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.schema import TABLE_SCHEMAS
 
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table that is empty for as long as nothing has been written to it."""
+    return spark.read.schema(schema).parquet(*[path] if exists(spark, path) else [])
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Share a scan with few splits among all cores before costly parsing; large scans stay put."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
@@ -28,5 +34,11 @@ def spread(scanned: DataFrame) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists, on any file system that Spark can reach."""
+    files, location = locate(spark, path)
+    return files.exists(location)
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ from riskloom.operators.exam_lines import QUARANTINED, parse_lines
 from riskloom.operators.profiling import column_moments
 from riskloom.schema import FEATURES
 from riskloom.sources.sinks import write_parquet
+from riskloom.sources.tables import read_if_written
 from riskloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from riskloom.streaming.stored_tables import StoredTable, maintain
 
@@ -49,7 +50,7 @@ def profile_exams(
 
     writer = profile.writeStream.outputMode("complete").foreachBatch(store)
     run_stream(spark, writer, output_dir, pace)
-    return spark.read.schema(profile.schema).parquet(path)
+    return read_if_written(spark, path, profile.schema)
 
 
 def _newest_downloads(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.schema import TABLE_SCHEMAS
+from riskloom.sources.tables import read_if_written
 
 # A record may be delivered again at any time, so no watermark may expire the ids already seen.
 # RocksDB keeps them on disk instead of on the executors' heaps.
@@ -67,7 +68,7 @@ def append_stream(rows: DataFrame, output_dir: str, table: str, pace: Pace) -> D
     """Append a stream's rows to a Parquet table exactly once, and return the table."""
     spark, path = rows.sparkSession, f"{output_dir}/{table}"
     run_stream(spark, rows.writeStream.format("parquet").option("path", path), output_dir, pace)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_if_written(spark, path, rows.schema)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import hour_number
 from riskloom.session import map_concurrently
 from riskloom.sources.sinks import replace_partitions, touched_partitions
-from riskloom.sources.tables import exists
+from riskloom.sources.tables import exists, read_if_written
 from riskloom.streaming.runner import Pace, run_stream
 
 Step = Callable[[DataFrame], DataFrame]
@@ -58,7 +58,7 @@ class StoredTable:
     def read(self, source: DataFrame, output_dir: str) -> DataFrame:
         """The stored rows; ``source`` is the stream, which gives even an empty table its schema."""
         schema = self.finish(self.changes(source)).schema
-        stored = source.sparkSession.read.schema(schema).parquet(f"{output_dir}/{self.name}")
+        stored = read_if_written(source.sparkSession, f"{output_dir}/{self.name}", schema)
         return stored.drop(_PARTITION)
 
     def _stage(self, rows: DataFrame, staging: str, batch_id: int) -> None:
@@ -104,6 +104,8 @@ def maintain(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # The stream's state is committed only by reading the batch, which a repeat may skip.
+            batch.count()
             map_concurrently(
                 batch.sparkSession, lambda table: table.apply(batch, batch_id, output_dir), tables
             )
