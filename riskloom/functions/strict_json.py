@@ -9,15 +9,19 @@ and the boolean true as the same text. Two small edits to its input close both g
   text cannot forge it, and it comes second only if the text is exactly one value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import parse_number_sql
-from riskloom.functions.sql_text import literal
+from riskloom.functions.numbers import finite_sql, parse_number_sql
+from riskloom.functions.sql_text import quoted
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def mark_strings(text: str) -> Column:
@@ -25,39 +29,46 @@ def mark_strings(text: str) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 
 
-def object_fields(marked: Column) -> Column:
-    """A map from key to value text if the text is one JSON object, else null."""
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":null}]'))
-    parsed = F.from_json(wrapped, "ARRAY<MAP<STRING, STRING>>", _STRICT)
-    return _unwrap(parsed, lambda marker: F.map_contains_key(marker, "end"))
+def object_values(marked: Column, keys: Sequence[str]) -> Column:
+    """The text of each key's last value if the text is one JSON object, else null.
+
+    A key that is absent or holds null gives a null element.
+    """
+    fields = ", ".join(f"{quoted(' ' + key)}: STRING" for key in keys)
+    return _sole_value(
+        _parse_before(marked, '{"end":1}', f"STRUCT<{fields}, end: INT>"),
+        lambda marker: marker["end"] == 1,
+        lambda record: F.array(*[record[" " + key] for key in keys]),
+    )
 
 
 def array_members(marked: Column) -> Column:
     """The members as marked text if the text is one JSON array, else null."""
-    wrapped = F.concat(F.lit("["), marked, F.lit(',["end"]]'))
-    parsed = F.from_json(wrapped, "ARRAY<ARRAY<STRING>>", _STRICT)
-    return _unwrap(parsed, lambda marker: F.array_contains(marker, "end"))
+    return _sole_value(
+        _parse_before(marked, '["end"]', "ARRAY<STRING>"),
+        lambda marker: F.array_contains(marker, "end"),
+        lambda members: members,
+    )
 
 
-def last_places(fields: str, keys: Sequence[str]) -> Column:
-    """Where each key last occurs among the fields, counted from the end; 0 if it is absent."""
-    backwards = f"reverse(map_keys({fields}))"
-    places = ", ".join(f"int(array_position({backwards}, {literal(' ' + key)}))" for key in keys)
-    return F.expr(f"array({places})")
+def as_numbers(values: str) -> Column:
+    """Value texts as finite numbers: themselves, what a string spells, a boolean's 1/0, or null."""
+    number = f"CASE v WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {parse_number_sql('v')} END"
+    return F.expr(f"transform(transform({quoted(values)}, v -> {number}), n -> {finite_sql('n')})")
 
 
-def value_sql(fields: str, place: str) -> str:
-    """SQL for the value text at a place from :func:`last_places`; null for null or absent."""
-    return f"IF({place} = 0, NULL, element_at(map_values({fields}), -{place}))"
+def _parse_before(marked: Column, marker: str, kind: str) -> Column:
+    """The text and the marker as ``values``; ``damaged`` is set if the parser skipped an error."""
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(f",{marker}]}}"))
+    return F.from_json(wrapped, f"values ARRAY<{kind}>, damaged STRING", _STRICT)
 
 
-def number_sql(value: str) -> str:
-    """SQL for a value as a number: itself, the number that a string spells, or a boolean's 1/0."""
-    spelled = parse_number_sql(value)
-    return f"CASE {value} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {spelled} END"
+def _sole_value(parsed: Column, is_marker: Callable, read: Callable) -> Column:
+    """Read the first value if the second is the marker; the lambda evaluates ``parsed`` once."""
 
+    def unwrap(found: Column) -> Column:
+        first, second = F.get(found["values"], 0), F.get(found["values"], 1)
+        intact = found["damaged"].isNull() & first.isNotNull() & is_marker(second)
+        return F.when(intact, read(first))
 
-def _unwrap(parsed: Column, is_marker) -> Column:
-    """The first of two values if the second is the marker; ``parsed`` is evaluated once."""
-    intact = F.filter(F.array(parsed), lambda values: is_marker(F.get(values, 1)))
-    return F.get(F.get(intact, 0), 0)
+    return F.transform(F.array(parsed), unwrap)[0]

@@ -1,23 +1,32 @@
 """Logistic models kept as rows of a table, with their preparation and weights.
 
-A model becomes one arithmetic expression over the raw features, so scoring is a projection that
-needs no join, no shuffle and no Python, in batch and on a stream alike.
+A model enters the plan as a constant, so scoring is a projection that needs no join, no shuffle
+and no Python, in batch and on a stream alike.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.numbers import confidence, finite_sql, predicted_class
-from riskloom.functions.sql_text import literal, quoted
-from riskloom.operators.frames import stack_numbers, union_all
-
-_PROBABILITY = "1 / (1 + exp(-margin))"
+from riskloom.functions.numbers import confidence, predicted_class
+from riskloom.functions.sql_text import literal
+from riskloom.operators.frames import missing_as_null, stack_numbers, union_all
+from riskloom.schema import CODES, MEASURES
+
+# The log odds of label 1 under ``model``. A missing feature takes its fill; an unknown code adds 0.
+_FILLED = "coalesce({x}, model.{x}.fill)"
+_MEASURE_TERM = "model.{x}.weight * (" + _FILLED + " - model.{x}.mean) / model.{x}.std"
+_CODE_TERM = "coalesce(model.{x}.weights[" + _FILLED + "], 0D)"
+_MARGIN = " + ".join(
+    ["model.intercept"]
+    + [_MEASURE_TERM.format(x=name) for name in MEASURES]
+    + [_CODE_TERM.format(x=name) for name in sorted(CODES)]
+)
 
 # This many models are fetched, and scored in one pass over the records, at a time.
-_MODELS_PER_PASS = 8
+MODELS_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -35,36 +44,32 @@ class SavedModel:
         return cls(row)
 
     @property
-    def model_id(self) -> int:
-        """The model's id; higher is newer."""
-        return self.row.model_id
-
-    def margin(self) -> Column:
-        """The log odds of label 1. A missing feature takes its fill; an unknown code adds 0."""
-        terms = [literal(self.row.intercept)]
-        for term in self.row.measure_terms:
-            centred = f"({_filled(term)} - {literal(term.mean)})"
-            terms.append(f"{literal(term.weight)} * {centred} / {literal(term.std)}")
-        for term in self.row.code_terms:
-            known = [f"WHEN {literal(code)} THEN {literal(weight)}" for code, weight in term.levels]
-            if known:
-                terms.append(f"CASE {_filled(term)} {' '.join(known)} ELSE 0D END")
-        return F.expr(" + ".join(terms))
+    def sql(self) -> str:
+        """The model as a constant struct, with a field for each feature."""
+        terms = {term.feature: term for term in self.row.measure_terms + self.row.code_terms}
+        fields = [f"{self.row.model_id}L AS model_id", _constants(self.row, "intercept")]
+        for name in MEASURES:
+            numbers = _constants(terms[name], "fill", "mean", "std", "weight")
+            fields.append(f"struct({numbers}) AS {name}")
+        for name in CODES:
+            pairs = ", ".join(literal(number) for level in terms[name].levels for number in level)
+            weights = f"CAST(map({pairs}) AS MAP<DOUBLE, DOUBLE>) AS weights"
+            fields.append(f"struct({_constants(terms[name], 'fill')}, {weights}) AS {name}")
+        return f"struct({', '.join(fields)})"
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``model_id``, ``margin``, ``score``, ``prediction`` and ``confidence``."""
-        identified = {"model_id": F.lit(self.model_id).cast("long"), "margin": self.margin()}
-        return _with_answers(records.withColumns(identified))
+        return _score(records, self.sql)
 
     def unseen_levels(self, records: DataFrame) -> DataFrame:
         """The codes that this model silently encodes as zeros, with their records and sites."""
         known = {term.feature: term.levels for term in self.row.code_terms}
         unseen = {
-            name: F.when(~F.col(name).isin([level.code for level in levels]), F.col(name))
-            for name, levels in known.items()
+            name: F.when(~F.col(name).isin([level.code for level in known[name]]), F.col(name))
+            for name in CODES
         }
         return (
-            stack_numbers(records.withColumns(unseen), list(known), ["site_id"])
+            stack_numbers(records.withColumns(unseen), CODES, ["site_id"])
             .where("value IS NOT NULL")
             .groupBy("feature", F.col("value").alias("code"))
             .agg(
@@ -77,33 +82,31 @@ class SavedModel:
 
 def score_with_every_model(records: DataFrame, models: DataFrame) -> DataFrame:
     """Like :meth:`SavedModel.score`, with one row per record and model."""
-    passes = []
-    for page in _pages(models):
-        margins = [
-            F.struct(
-                F.lit(model.model_id).cast("long").alias("model_id"),
-                model.margin().alias("margin"),
-            )
-            for model in page
-        ]
-        passes.append(records.select("*", F.inline(F.array(*margins))))
-    return _with_answers(union_all(passes))
+    return union_all(
+        _score(records, f"explode(array({', '.join(model.sql for model in page)}))")
+        for page in _pages(models)
+    )
 
 
 def _pages(models: DataFrame) -> Iterator[list[SavedModel]]:
     remaining = models
-    while rows := remaining.orderBy("model_id").take(_MODELS_PER_PASS):
+    while rows := remaining.orderBy("model_id").take(MODELS_PER_PASS):
         yield [SavedModel(row) for row in rows]
-        if len(rows) < _MODELS_PER_PASS:
+        if len(rows) < MODELS_PER_PASS:
             return
         remaining = models.where(F.col("model_id") > rows[-1].model_id)
 
 
-def _filled(term: Row) -> str:
-    return f"coalesce({finite_sql(quoted(term.feature))}, {literal(term.fill)})"
+def _constants(row: Row, *names: str) -> str:
+    return ", ".join(f"{literal(row[name])} AS {name}" for name in names)
 
 
-def _with_answers(margins: DataFrame) -> DataFrame:
-    return margins.withColumn("score", F.expr(_PROBABILITY)).withColumns(
-        {"prediction": predicted_class("score"), "confidence": confidence("score")}
+def _score(records: DataFrame, model: str) -> DataFrame:
+    return (
+        missing_as_null(records)
+        .withColumn("model", F.expr(model))
+        .selectExpr("*", "model.model_id", f"{_MARGIN} AS margin")
+        .withColumn("score", F.expr("1 / (1 + exp(-margin))"))
+        .withColumns({"prediction": predicted_class("score"), "confidence": confidence("score")})
+        .drop("model")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import strict_json
-from riskloom.functions.numbers import finite
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.operators.frames import with_column_once
 from riskloom.schema import FEATURES
@@ -29,14 +28,14 @@ def scan_records(
     marked = strict_json.mark_strings("payload")
     is_list = F.col("payload").rlike(r"\A\s*+\[")
     members = F.when(is_list, strict_json.array_members(marked)).otherwise(F.array(marked))
-    records = (
-        requests.select(*keep, is_list.alias("listed"), F.posexplode(members))
-        .where("NOT listed OR startswith(col, '{')")
-        .transform(with_column_once, "_fields", strict_json.object_fields(F.col("col")))
-        .where("_fields IS NOT NULL")
-    )
-    return _with_features(records, features).selectExpr(
-        *keep, "pos + 1 AS item_no", *map(quoted, features)
+    values = strict_json.object_values(F.col("member"), features)
+    return (
+        requests.select(*keep, is_list.alias("listed"), F.posexplode(members).alias("at", "member"))
+        .where("NOT listed OR startswith(member, '{')")
+        .transform(with_column_once, "_values", values)
+        .where("_values IS NOT NULL")
+        .withColumn("_numbers", strict_json.as_numbers("_values"))
+        .selectExpr(*keep, "at + 1 AS item_no", *_feature_columns(features))
     )
 
 
@@ -45,25 +44,29 @@ def validate(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
 
     A payload is accepted if it is one JSON object that has every feature as a key, holding null,
     a boolean, a number or a number in quotes. Other keys are ignored, and ranges aren't checked.
+    Only a payload with a gap is read a second time, to tell a null from an absent key.
     """
-    fields = strict_json.object_fields(strict_json.mark_strings("payload"))
-    parsed = _with_features(with_column_once(requests, "_fields", fields), features)
-
-    def finding(outcome: str, field: str | None = None) -> str:
-        return f"struct('{outcome}' AS outcome, string({literal(field)}) AS field)"
-
-    checks = [f"WHEN _fields IS NULL THEN {finding(NOT_OBJECT)}"]
-    for place, name in enumerate(features):
-        checks.append(f"WHEN _places[{place}] = 0 THEN {finding(MISSING_FIELD, name)}")
-    for place, name in enumerate(features):
-        unusable = f"_value_{place} IS NOT NULL AND {quoted(name)} IS NULL"
-        checks.append(f"WHEN {unusable} THEN {finding(BAD_VALUE, name)}")
-    verdict = F.expr(f"CASE {' '.join(checks)} ELSE {finding(ACCEPTED)} END AS _verdict")
-    checked = with_column_once(parsed, "_checked", F.struct(verdict, *map(quoted, features)))
-    return checked.selectExpr(
-        *map(quoted, requests.columns),
-        "_checked._verdict.*",
-        *[f"_checked.{quoted(name)}" for name in features],
+    names = f"array({', '.join(map(literal, features))})"
+    first_absent = f"get(array_except({names}, json_object_keys(payload)), 0)"
+    unusable = f"filter({names}, (name, at) -> _values[at] IS NOT NULL AND _numbers[at] IS NULL)"
+    faults = F.expr(
+        f"""struct(IF(exists(_values, v -> v IS NULL), {first_absent}, NULL) AS absent,
+                   get({unusable}, 0) AS unusable)"""
+    )
+    values = strict_json.object_values(strict_json.mark_strings("payload"), features)
+    return (
+        with_column_once(requests, "_values", values)
+        .transform(with_column_once, "_numbers", strict_json.as_numbers("_values"))
+        .transform(with_column_once, "_faults", faults)
+        .selectExpr(
+            *map(quoted, requests.columns),
+            f"""CASE WHEN _values IS NULL THEN '{NOT_OBJECT}'
+                     WHEN _faults.absent IS NOT NULL THEN '{MISSING_FIELD}'
+                     WHEN _faults.unusable IS NOT NULL THEN '{BAD_VALUE}'
+                     ELSE '{ACCEPTED}' END AS outcome""",
+            "coalesce(_faults.absent, _faults.unusable) AS field",
+            *_feature_columns(features),
+        )
     )
 
 
@@ -87,16 +90,5 @@ def replies(requests: DataFrame, score: Callable[[DataFrame], DataFrame]) -> Dat
     )
 
 
-def _with_features(records: DataFrame, features: Sequence[str]) -> DataFrame:
-    """From ``_fields``, add the features as numbers, their ``_places`` and their ``_value_<i>``."""
-    values = {
-        f"_value_{place}": F.expr(strict_json.value_sql("_fields", f"_places[{place}]"))
-        for place in range(len(features))
-    }
-    numbers = {name: F.expr(strict_json.number_sql(value)) for name, value in zip(features, values)}
-    return (
-        records.withColumn("_places", strict_json.last_places("_fields", features))
-        .withColumns(values)
-        .withColumns(numbers)
-        .withColumns({name: finite(name) for name in features})
-    )
+def _feature_columns(features: Sequence[str]) -> list[str]:
+    return [f"_numbers[{at}] AS {quoted(name)}" for at, name in enumerate(features)]

@@ -27,9 +27,11 @@ def unseen_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's metrics on all labelled exams, the best by ROC AUC marked."""
-    exams = with_label(spread(read_table(spark, data_dir, "exams")))
-    scored = score_with_every_model(exams, read_table(spark, data_dir, "saved_models"))
-    return mark_best(evaluate(scored, ["model_id"]).drop(*CELLS), "roc_auc", "model_id")
+    exams = read_table(spark, data_dir, "exams")
+    models = read_table(spark, data_dir, "saved_models")
+    scored = score_with_every_model(with_label(spread(exams)), models)
+    results = evaluate(scored, ["model_id"], size=exams.count() * models.count())
+    return mark_best(results.drop(*CELLS), "roc_auc", "model_id")
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:

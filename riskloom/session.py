@@ -1,7 +1,8 @@
 """The Spark session, the library's settings on it, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +29,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change settings of the session, and put back afterwards what it had."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run a Spark action per item, several at a time, so that short stages fill the cluster."""
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "6"))) as pool:

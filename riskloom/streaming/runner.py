@@ -1,14 +1,13 @@
 """Reading a folder as a stream and running a query on it."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.schema import TABLE_SCHEMAS
+from riskloom.session import temporary_settings
 from riskloom.sources.tables import read_if_written
 
 # A record may be delivered again at any time, so no watermark may expire the ids already seen.
@@ -56,7 +55,8 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, p
     """Run a query until its pace ends it, resuming from the progress kept with its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger)
-    with _default_settings(spark, _STATE_ON_DISK):
+    unless_chosen = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with temporary_settings(spark, unless_chosen):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -69,16 +69,3 @@ def append_stream(rows: DataFrame, output_dir: str, table: str, pace: Pace) -> D
     spark, path = rows.sparkSession, f"{output_dir}/{table}"
     run_stream(spark, rows.writeStream.format("parquet").option("path", path), output_dir, pace)
     return read_if_written(spark, path, rows.schema)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't made, for as long as a query takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -52,19 +52,23 @@ def count_rejections(
             F.max("ts").alias("last_ts"),
         )
 
-    outcomes = (
-        requests.validate(read_stream(spark, input_path, "predict_requests", pace))
-        .select("request_id", "site_id", "outcome", "ts")
-        .dropDuplicates(["request_id"])
-    )
+    validated = requests.validate(_requests(spark, input_path, pace))
     extremes = {"first_ts": "min", "last_ts": "max"}
     table = running_totals("outcomes", count, ["site_id", "outcome"], extremes)
-    return maintain(outcomes, [table], output_dir, pace)
+    return maintain(validated.select("site_id", "outcome", "ts"), [table], output_dir, pace)
 
 
 def _serve(
     spark: SparkSession, score: Scorer, input_path: str, output_dir: str, pace: Pace
 ) -> DataFrame:
-    """Requests are answered before repeats are dropped, so that no payload is shuffled."""
-    replies = requests.replies(read_stream(spark, input_path, "predict_requests", pace), score)
-    return append_stream(replies.dropDuplicates(["request_id"]), output_dir, "replies", pace)
+    replies = requests.replies(_requests(spark, input_path, pace), score)
+    return append_stream(replies, output_dir, "replies", pace)
+
+
+def _requests(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """Each request on its first delivery only.
+
+    Parsing a payload costs far more than shuffling it, so this comes first: it spreads even a
+    batch of one file over all cores.
+    """
+    return read_stream(spark, path, "predict_requests", pace).dropDuplicates(["request_id"])

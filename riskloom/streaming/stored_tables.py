@@ -4,14 +4,15 @@ Totals live in the table and not in the stream's state. However late a record is
 partition that it belongs to, and partitions that nothing touches cost nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import hour_number
-from riskloom.session import map_concurrently
+from riskloom.session import map_concurrently, temporary_settings
 from riskloom.sources.sinks import replace_partitions, touched_partitions
 from riskloom.sources.tables import exists, read_if_written
 from riskloom.streaming.runner import Pace, run_stream
@@ -47,11 +48,12 @@ class StoredTable:
         rows = self.finish(changes)
         if batch_id > 0:
             spark, staging = batch.sparkSession, f"{path}.staged"
-            staged = f"{staging}/batch={batch_id}"
-            if not (exists(spark, staged) and exists(spark, f"{staging}/_SUCCESS")):
-                stored = touched_partitions(changes, path, _PARTITION, changes.schema)
-                merged = self.combine(stored.unionByName(changes).drop(_PARTITION))
-                self._stage(self.finish(merged), staging, batch_id)
+            signs = (f"{staging}/batch={batch_id}", f"{staging}/_SUCCESS")
+            if all(exists(spark, sign) for sign in signs):
+                # Reading the batch is what commits the stream's state.
+                batch.count()
+            else:
+                self._stage(changes, path, staging, batch_id)
             rows = spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
         replace_partitions(rows, path, _PARTITION)
 
@@ -61,14 +63,17 @@ class StoredTable:
         stored = read_if_written(source.sparkSession, f"{output_dir}/{self.name}", schema)
         return stored.drop(_PARTITION)
 
-    def _stage(self, rows: DataFrame, staging: str, batch_id: int) -> None:
-        (
-            rows.withColumns({_PARTITION: self.partition, "batch": F.lit(batch_id)})
-            .write.partitionBy("batch")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(staging, mode="overwrite")
-        )
+    def _stage(self, changes: DataFrame, path: str, staging: str, batch_id: int) -> None:
+        with _cached(changes):
+            stored = touched_partitions(changes, path, _PARTITION, changes.schema)
+            merged = self.finish(self.combine(stored.unionByName(changes).drop(_PARTITION)))
+            (
+                merged.withColumns({_PARTITION: self.partition, "batch": F.lit(batch_id)})
+                .write.partitionBy("batch")
+                .option("partitionOverwriteMode", "static")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                .parquet(staging, mode="overwrite")
+            )
 
 
 def running_totals(
@@ -102,15 +107,20 @@ def maintain(
     """Keep the tables up to date from one pass over the stream, and return the first."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # The stream's state is committed only by reading the batch, which a repeat may skip.
-            batch.count()
-            map_concurrently(
-                batch.sparkSession, lambda table: table.apply(batch, batch_id, output_dir), tables
-            )
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        # Stateful streams turn adaptive execution off, but merging is ordinary batch work.
+        adaptive = temporary_settings(spark, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, _cached(batch) if len(tables) > 1 else nullcontext():
+            map_concurrently(spark, lambda table: table.apply(batch, batch_id, output_dir), tables)
 
     run_stream(stream.sparkSession, stream.writeStream.foreachBatch(apply_batch), output_dir, pace)
     return tables[0].read(stream, output_dir)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

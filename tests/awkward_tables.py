@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from riskloom.functions.latency import BOUNDS
+from riskloom.models.saved import MODELS_PER_PASS
 from riskloom.schema import CODES, FEATURES, MEASURES
 
 NAN, INF = float("nan"), float("inf")
@@ -108,7 +109,7 @@ def saved_models(draw):
         ]
         return model_id, START, draw.uniform(-1, 1), measures, codes
 
-    return [model(model_id) for model_id in draw.sample(range(-3, 40), 9)]
+    return [model(model_id) for model_id in draw.sample(range(-3, 99), MODELS_PER_PASS + 1)]
 
 
 def model_runs(draw):

@@ -34,6 +34,15 @@ def as_number(value):
     return None if value is None else UNUSABLE
 
 
+def records(payload):
+    """Each record of the payload: its place and its features."""
+    body = parse_json(payload)
+    for place, member in enumerate(body if isinstance(body, list) else [body], start=1):
+        if isinstance(member, dict):
+            values = [as_number(member.get(name)) for name in FEATURES]
+            yield place, *[None if value is UNUSABLE else value for value in values]
+
+
 def validate(payload) -> tuple[str, str | None, dict | None]:
     """The outcome, the field at fault and the accepted record."""
     body = parse_json(payload)

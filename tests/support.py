@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 import json
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from riskloom.session import ROWS_PER_TASK
+from riskloom.session import ROWS_PER_TASK, temporary_settings
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:
@@ -57,14 +56,9 @@ def assert_same_rows(actual, expected: pa.Table) -> None:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
-@contextmanager
 def small_tasks(spark, rows: int):
     """Treat groups of a few rows as too large for a task, as much larger ones are in real use."""
-    spark.conf.set(ROWS_PER_TASK, rows)
-    try:
-        yield
-    finally:
-        spark.conf.unset(ROWS_PER_TASK)
+    return temporary_settings(spark, {ROWS_PER_TASK: rows})
 
 
 def _layout(table: pa.Table) -> list:

@@ -1,15 +1,18 @@
 """JSON requests, compared with Python's own JSON parser."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.operators.frames import small_table
+from riskloom.operators.requests import scan_records, validate
 from riskloom.plans.predict import validate_stored_requests
 from riskloom.queries import cleaning_sql, serving, streams
 from riskloom.schema import FEATURES
-from tests import by_hand
+from tests import awkward_tables, by_hand
 from tests.support import read_pandas, rows_of, run_sql
 
 STATUS = {"accepted": 200, "missing_field": 400, "not_object": 422, "bad_value": 500}
@@ -32,14 +35,11 @@ def answer(model, record):
 
 
 def test_records_are_read_by_field_name(spark, data_dir, requests):
-    expected = []
-    for request in requests:
-        body = by_hand.parse_json(request["payload"])
-        for place, member in enumerate(body if isinstance(body, list) else [body], start=1):
-            if isinstance(member, dict):
-                values = [by_hand.as_number(member.get(name)) for name in FEATURES]
-                usable = [None if value is by_hand.UNUSABLE else value for value in values]
-                expected.append((request["request_id"], place, *usable))
+    expected = [
+        (request["request_id"], *record)
+        for request in requests
+        for record in by_hand.records(request["payload"])
+    ]
     assert rows_of(serving.json_records_scan(spark, data_dir)) == expected
 
 
@@ -49,6 +49,25 @@ def test_validation_names_the_first_fault(spark, data_dir, requests):
     assert rows_of(serving.validate_requests(spark, data_dir)) == expected
 
 
+def test_randomly_damaged_payloads(spark):
+    # Made-up requests, damaged on purpose by a few random edits each.
+    draw = random.Random(0)
+    pieces = [*'{}[]",:\\ \t\n0-+.e', "", "", "null", "true", "[01]", "[1,]", '{"a":x}', "\\u00"]
+    payloads = []
+    for payload in draw.choices([text for text in awkward_tables.payloads() if text], k=30_000):
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randrange(len(payload) + 1)
+            payload = payload[:at] + draw.choice(pieces) + payload[at + draw.randrange(4) :]
+        payloads.append(payload)
+    table = small_table(spark, enumerate(payloads), "request_id INT, payload STRING")
+
+    found = rows_of(validate(table).select("request_id", "outcome", "field"))
+    wrong = [text for text, row in zip(payloads, found) if row[1:] != by_hand.validate(text)[:2]]
+    assert not wrong, wrong[:5]
+    expected = [(at, *row) for at, text in enumerate(payloads) for row in by_hand.records(text)]
+    assert set(rows_of(scan_records(table, ["request_id"]))) == set(expected)
+
+
 def test_accepted_and_rejected_requests_are_stored_apart(spark, data_dir, requests, tmp_path):
     validate_stored_requests(spark, f"{data_dir}/predict_requests.parquet", str(tmp_path))
     checked = [(row, *by_hand.validate(row["payload"])) for row in requests]
