@@ -42,7 +42,7 @@ class ForestClassifier(Estimator):
         if size == 0:
             raise ValueError("There are no rows to train on")
         width = len(vectors.first().vector)
-        branch_rows = min(rows_per_task(spark), 1 << trees.ROW_BITS, _MAX_BRANCH_CELLS // width)
+        branch_rows = min(rows_per_task(spark), _MAX_BRANCH_CELLS // width)
 
         parts = []
         start = trees.OPEN if size > branch_rows else trees.BRANCH
@@ -68,13 +68,12 @@ def _grow_branches(
     def grow(rows: pa.Table) -> pa.Table:
         batch = rows.sort_by("hash").combine_chunks().to_batches()[0]
         grove, branch = batch["grove"][0].as_py(), batch["branch"][0].as_py()
-        values = routing.matrix(batch)
-        keys = trees.sort_keys(values)
+        ranked = trees.RankedValues(routing.matrix(batch))
         parts = []
         for tree in router.groves()[grove]:
             tallies, start = routing.tallies(batch, seed, tree), router.crowns.value[tree][branch]
             random = np.random.default_rng([seed, tree, 2, branch])
-            nodes, gains = trees.grow_branch(values, keys, tallies, start, settings, random)
+            nodes, gains = trees.grow_branch(ranked, tallies, start, settings, random)
             parts.append(_part(tree, branch, nodes, gains))
         return pa.concat_tables(parts)
 

@@ -81,23 +81,23 @@ def _tally(vectors: DataFrame, level: Broadcast, seed: int) -> DataFrame:
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = routing.matrix(batch)
-            keys = trees.sort_keys(values)
+            ranked = trees.RankedValues(values)
             for tree, (nodes, tried) in level.value.items():
                 tallies, stops = routing.tallies(batch, seed, tree), trees.descend(nodes, values)
-                tallies = np.vstack([tallies, tallies[0] > 0])
-                rows = np.flatnonzero(tallies[-1] & (nodes["feature"][stops] == trees.OPEN))
+                in_bag = tallies[0] > 0
+                tallies = np.vstack([tallies, in_bag])
+                rows = np.flatnonzero(in_bag & (nodes["feature"][stops] == trees.OPEN))
                 if len(rows):
                     waiting = np.flatnonzero(nodes["feature"] == trees.OPEN)
                     node = np.searchsorted(waiting, stops[rows])
-                    place, holder, running = trees.tally_values(keys, tallies, rows, node, tried)
-                    feature = tried.take(place)
+                    place, value, added = ranked.tally(tallies, rows, node, tried)
                     yield pa.record_batch(
                         {
                             "tree": np.full_like(place, tree),
                             "node": waiting[place // tried.shape[1]],
-                            "feature": feature,
-                            **dict(zip(_TALLIES, np.diff(running, prepend=0))),
-                            "value": values[holder, feature].astype(float),
+                            "feature": tried.take(place),
+                            **dict(zip(_TALLIES, added.astype(np.int64))),
+                            "value": value.astype(float),
                         }
                     )
 

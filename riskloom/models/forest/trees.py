@@ -26,9 +26,6 @@ NODE = np.dtype(
 # In place of a feature: a final node, one where a branch is attached, and one yet to be split.
 LEAF, BRANCH, OPEN = -1, -2, -3
 
-# Node, rank and row number are sorted as one 64-bit key, which bounds the rows of a task.
-ROW_BITS = 19
-
 # Up to this mean, Poisson draws are made for all rows at once by inverting the distribution.
 _FEW_COPIES = 100
 
@@ -61,7 +58,8 @@ def bootstrap(hashes: np.ndarray, counts: np.ndarray, seed: int, tree: int) -> n
         chance = chance[more] * means[rising] / draws[rising]
 
     draws = draws.reshape(counts.shape)
-    return np.stack([draws.sum(axis=0), draws[1], np.minimum(draws, counts).sum(axis=0)])
+    drawn = np.minimum(draws, counts).sum(axis=0)
+    return np.stack([draws.sum(axis=0), draws[1], drawn], dtype=float)
 
 
 def draw_features(random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
@@ -69,25 +67,50 @@ def draw_features(random: np.random.Generator, nodes: int, width: int) -> np.nda
     return random.random((nodes, width)).argsort(axis=1)[:, : math.isqrt(width)]
 
 
-def sort_keys(values: np.ndarray) -> np.ndarray:
-    """Each cell's rank in its column, followed by its row number."""
-    ranks = np.stack([np.searchsorted(np.unique(column), column) for column in values.T], axis=1)
-    return ranks << ROW_BITS | np.arange(len(values))[:, None]
-
-
-def tally_values(keys, tallies, rows, node, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort ``rows`` by node, tried feature and value, and total their tallies along the way.
-
-    Returns, for each distinct value, its place in ``tried.flat``, a row that holds it, and the
-    running totals up to and including it.
-    """
-    places = np.arange(tried.size).reshape(tried.shape) << 2 * ROW_BITS
-    cells = keys.take(tried.take(node, axis=0) + (rows * keys.shape[1])[:, None])
-    cells = np.sort(cells | places.take(node, axis=0), axis=None)
-    order, values = cells & (1 << ROW_BITS) - 1, cells >> ROW_BITS
-    ends = np.append(np.flatnonzero(values[1:] != values[:-1]), len(cells) - 1)
-    totals = tallies.take(order, axis=1).cumsum(axis=1).take(ends, axis=1)
-    return values[ends] >> ROW_BITS, order[ends], totals
+class RankedValues:
+    """A rows-by-features array, each value replaced by its rank among its feature's values."""
+
+    def __init__(self, values: np.ndarray):
+        distinct = [np.unique(column) for column in values.T]
+        self.values = values
+        ranks = np.stack(list(map(np.searchsorted, distinct, values.T)), axis=1)
+        self._ranks = ranks.astype(np.min_scalar_type(ranks.max()))
+        self._distinct = np.concatenate(distinct)
+        self._sizes = np.array(list(map(len, distinct)))
+        self._starts = self._sizes.cumsum() - self._sizes
+
+    def tally(self, tallies, rows, node, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add up the tallies of ``rows`` by their ``node``, each feature it ``tried`` and value.
+
+        Returns, in that order, each sum's place in ``tried.flat``, its value, and the sums.
+        """
+        sizes = self._sizes[tried]
+        first = sizes.cumsum().reshape(tried.shape) - sizes
+        row_starts, tallies = rows * len(self._sizes), tallies.take(rows, axis=1)
+        bins = np.empty((tried.shape[1], len(rows)), np.intp)
+        for found, feature, offset in zip(bins, tried.T, first.T):
+            np.add(offset[node], self._ranks.ravel()[row_starts + feature[node]], out=found)
+        used = _renumber(bins, sizes.sum())
+        sums = np.zeros((len(tallies), len(used)))
+        for found in bins:
+            for total, weights in zip(sums, tallies):
+                np.add.at(total, found, weights)
+        per_place = np.diff(np.searchsorted(used, first.ravel()), append=len(used))
+        place = np.repeat(np.arange(tried.size), per_place)
+        return place, self._distinct[used + (self._starts[tried] - first).take(place)], sums
+
+
+def _renumber(bins: np.ndarray, possible: int) -> np.ndarray:
+    """Return the distinct bins, and replace each bin by its place among them."""
+    if possible > 32 * bins.size:
+        used, bins[:] = np.unique(bins, return_inverse=True)
+        return used
+    seen, places = np.zeros(possible, bool), np.empty(possible, np.int32)
+    seen[bins] = True
+    used = np.flatnonzero(seen)
+    places[used] = np.arange(len(used))
+    bins[:] = places[bins]
+    return used
 
 
 def gini_decrease(left_weight, left_positives, weight, positives):
@@ -97,13 +120,13 @@ def gini_decrease(left_weight, left_positives, weight, positives):
     return 2 * gap * gap * left_weight * (weight - left_weight) / weight
 
 
-def grow_branch(values, keys, tallies, start, settings, random) -> tuple[np.ndarray, np.ndarray]:
+def grow_branch(ranked, tallies, start, settings, random) -> tuple[np.ndarray, np.ndarray]:
     """Grow the subtree below the node ``start``, all nodes of a level at once.
 
     Returns its nodes and the impurity that each feature removed. A node whose drawn features are
     all constant draws again.
     """
-    rows = np.flatnonzero(tallies[0])
+    values, rows = ranked.values, np.flatnonzero(tallies[0])
     nodes, size = np.zeros(2 * len(rows) + 1, NODE), 1
     nodes[0], nodes["feature"] = start, LEAF
     gains = np.zeros(values.shape[1])
@@ -119,9 +142,10 @@ def grow_branch(values, keys, tallies, start, settings, random) -> tuple[np.ndar
         ids, totals = ids[growing[:-1]], totals[:, growing[:-1]]
 
         tried = draw_features(random, len(ids), values.shape[1])
-        runs = tally_values(keys, tallies, rows, node, tried)
-        constant = np.flatnonzero(np.bincount(runs[0] // tried.shape[1]) == tried.shape[1])
-        split, feature, threshold, left, gain = _best_splits(values, tried, runs, totals, settings)
+        tallied = ranked.tally(tallies, rows, node, tried)
+        constant = np.flatnonzero(np.bincount(tallied[0] // tried.shape[1]) == tried.shape[1])
+        best = _best_splits(tried, tallied, totals, settings.min_leaf)
+        split, feature, threshold, left, gain = best
         gains += np.bincount(feature, gain, len(gains))
         idle_draws = 0 if len(split) else idle_draws + tried.shape[1]
 
@@ -136,32 +160,33 @@ def grow_branch(values, keys, tallies, start, settings, random) -> tuple[np.ndar
         place = np.full(len(ids), -1)
         place[split] = 2 * np.arange(len(split))
         place[constant] = len(children) + np.arange(len(constant))
-        feature, threshold = nodes["feature"][ids][node], nodes["threshold"][ids][node]
-        node = place[node] + ((feature >= 0) & (values[rows, feature] > threshold))
+        column, limit = np.zeros(len(ids), np.intp), np.full(len(ids), np.inf, np.float32)
+        column[split], limit[split] = feature, threshold
+        node = place[node] + (values.take(rows * values.shape[1] + column[node]) > limit[node])
         sides = np.stack([left, totals[:, split] - left], axis=2).reshape(len(totals), -1)
         ids, totals = np.append(children, ids[constant]), np.hstack([sides, totals[:, constant]])
 
 
-def _best_splits(values, tried, runs, totals, settings):
+def _best_splits(tried, tallied, totals, min_leaf):
     """For each node that has an allowed split: feature, threshold, left tallies and gain."""
-    place, holder, running = runs
+    place, value, sums = tallied
     repeated = np.repeat(totals, tried.shape[1], axis=1)
     before = repeated.cumsum(axis=1) - repeated
     cut = np.flatnonzero(place[1:] == place[:-1])
     node = place[cut] // tried.shape[1]
-    left = running.take(cut, axis=1) - before.take(place[cut], axis=1)
+    left = sums.cumsum(axis=1).take(cut, axis=1) - before.take(place[cut], axis=1)
     whole = totals.take(node, axis=1)
-    allowed = np.minimum(left[2], whole[2] - left[2]) >= settings.min_leaf
+    allowed = np.minimum(left[2], whole[2] - left[2]) >= min_leaf
     gain = np.where(allowed, gini_decrease(left[0], left[1], whole[0], whole[1]), -1.0)
 
     highest = np.zeros(len(tried))
     np.maximum.at(highest, node, gain)
     best = np.flatnonzero(gain == highest[node])
     best = best[np.diff(node[best], prepend=-1) > 0]
-    feature = tried.take(place[cut[best]])
-    low, high = values[holder[cut[best]], feature], values[holder[cut[best] + 1], feature]
+    low, high = value[cut[best]], value[cut[best] + 1]
     middle = low / 2 + high / 2
-    return node[best], feature, np.where(middle < high, middle, low), left[:, best], gain[best]
+    threshold = np.where(middle < high, middle, low)
+    return node[best], tried.take(place[cut[best]]), threshold, left[:, best], gain[best]
 
 
 def descend(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:

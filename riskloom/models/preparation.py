@@ -77,12 +77,15 @@ class Slot:
         return self.feature if self.level is None else indicator_name(self.feature, self.level)
 
     @property
-    def sql(self) -> str:
-        """SQL that computes the slot from a raw row."""
+    def filled_sql(self) -> str:
+        """SQL for the feature of a raw row, or the fill if it is missing."""
         value = quoted(self.feature)
         if not isinstance(self.fill, (str, bool)):
             value = finite_sql(f"double({value})")
-        filled = f"coalesce({value}, {literal(self.fill)})"
+        return f"coalesce({value}, {literal(self.fill)})"
+
+    def sql(self, filled: str) -> str:
+        """SQL for the slot, given SQL for the filled feature."""
         if self.level is None:
             return f"({filled} - {literal(self.mean)}) / {literal(self.std)}"
         return f"double({filled} = {literal(self.level)})"
@@ -121,11 +124,14 @@ class Preparation:
 
     def stages(self) -> list[Transformer]:
         """Stock pipeline stages that add ``features``, and so load in any Spark installation."""
-        columns = [f"_slot_{place}" for place in range(len(self.slots))]
-        computed = [f"{slot.sql} AS {column}" for slot, column in zip(self.slots, columns)]
+        fills, slots = {}, {}
+        for place, slot in enumerate(self.slots):
+            filled = quoted(f"_filled_{slot.feature}")
+            fills[filled], slots[f"_slot_{place}"] = slot.filled_sql, slot.sql(filled)
+        statement = _select_also(slots, f"({_select_also(fills, '__THIS__')})")
         return [
-            SQLTransformer(statement=f"SELECT {', '.join(['*', *computed])} FROM __THIS__"),
-            VectorAssembler(inputCols=columns, outputCol="features"),
+            SQLTransformer(statement=statement),
+            VectorAssembler(inputCols=list(slots), outputCol="features"),
         ]
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -134,8 +140,15 @@ class Preparation:
         return prepared.select(*map(quoted, rows.columns), "features")
 
 
-def _training_counts(cells: DataFrame, held_out: Sequence[int]) -> DataFrame:
+def _select_also(columns: dict[str, str], source: str) -> str:
+    added = "".join(f", {sql} AS {name}" for name, sql in columns.items())
+    return f"SELECT *{added} FROM {source}"
+
+
+def _training_counts(cells: DataFrame, held_out: list[int]) -> DataFrame:
     """Value counts over the rows that remain when each fold in turn is ``held_out``."""
+    if held_out == [ALL_ROWS]:
+        return count_values(cells.withColumn("held_out", F.lit(ALL_ROWS)), ["held_out", "feature"])
     return (
         count_values(cells, ["fold", "feature"])
         .withColumn("held_out", F.explode(F.array_remove(F.lit(held_out), F.col("fold"))))
@@ -144,7 +157,7 @@ def _training_counts(cells: DataFrame, held_out: Sequence[int]) -> DataFrame:
     )
 
 
-def _scaled_slots(training: DataFrame, roles: Roles, held_out: Sequence[int]) -> dict:
+def _scaled_slots(training: DataFrame, roles: Roles, held_out: list[int]) -> dict:
     if not roles.numeric:
         return {}
     counts = _training_counts(stack_numbers(training, roles.numeric, ["fold"]), held_out)
@@ -162,7 +175,7 @@ def _scaled_slot(seen: Row) -> Slot:
     return Slot(seen.feature, seen.median, mean, math.sqrt(squares / rows) or 1.0)
 
 
-def _indicator_slots(training: DataFrame, roles: Roles, held_out: Sequence[int]) -> dict:
+def _indicator_slots(training: DataFrame, roles: Roles, held_out: list[int]) -> dict:
     copies = defaultdict(dict)
     for cells in stack_by_type(training, roles.categorical, ["fold"]):
         for row in collect_levels(_training_counts(cells.dropna(), held_out), len(held_out)):

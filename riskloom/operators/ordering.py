@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from riskloom.session import rows_per_task
 
+# Ranges reach their tasks by hash, so several small ones per task even out better than one.
+_RANGES_PER_TASK = 4
 _MAX_RANGES = 16384
 _SAMPLES_PER_RANGE = 20
+
 _RANGE = "_range"
 _CARRIED = "_carried"
 
@@ -41,14 +44,15 @@ class Ordering:
         descending: bool = False,
         size: int | None = None,
     ) -> "Ordering":
-        """Choose cuts that leave about a task's worth of ``rows`` in each range.
+        """Choose cuts that leave well under a task's worth of ``rows`` in each range.
 
         The plan also suits any aggregate or subset of the rows. ``size`` saves counting them.
         """
         size = rows.count() if size is None else size
-        ranges = min(math.ceil(size / rows_per_task(rows.sparkSession)), _MAX_RANGES)
-        if ranges <= 1:
+        tasks = size / rows_per_task(rows.sparkSession)
+        if tasks <= 1:
             return cls(groups, order, descending)
+        ranges = min(math.ceil(tasks * _RANGES_PER_TASK), _MAX_RANGES)
         share = min(1.0, ranges * _SAMPLES_PER_RANGE / size)
         drawn = rows.select(order[0]).sample(share, seed=0).dropna()
         values = sorted(row[0] for row in drawn.collect())

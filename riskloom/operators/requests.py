@@ -49,9 +49,9 @@ def validate(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     names = f"array({', '.join(map(literal, features))})"
     first_absent = f"get(array_except({names}, json_object_keys(payload)), 0)"
     unusable = f"filter({names}, (name, at) -> _values[at] IS NOT NULL AND _numbers[at] IS NULL)"
-    faults = F.expr(
-        f"""struct(IF(exists(_values, v -> v IS NULL), {first_absent}, NULL) AS absent,
-                   get({unusable}, 0) AS unusable)"""
+    faults = F.when(
+        F.exists("_numbers", F.isnull),
+        F.expr(f"struct({first_absent} AS absent, get({unusable}, 0) AS unusable)"),
     )
     values = strict_json.object_values(strict_json.mark_strings("payload"), features)
     return (
@@ -64,7 +64,7 @@ def validate(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
                      WHEN _faults.absent IS NOT NULL THEN '{MISSING_FIELD}'
                      WHEN _faults.unusable IS NOT NULL THEN '{BAD_VALUE}'
                      ELSE '{ACCEPTED}' END AS outcome""",
-            "coalesce(_faults.absent, _faults.unusable) AS field",
+            "nvl2(_values, coalesce(_faults.absent, _faults.unusable), NULL) AS field",
             *_feature_columns(features),
         )
     )

@@ -6,12 +6,13 @@ are never shuffled. Keys must be unique, and the ``label`` column 0 or 1.
 """
 
 import math
+import zlib
 from bisect import bisect_left
 from collections.abc import Callable
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import quoted
@@ -66,44 +67,38 @@ def stratified_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int =
 
 def _deal(rows: DataFrame, key: str, salt: str, part_sizes: _PartSizes) -> Column:
     """Each row's part, from 0, such that the parts of each class have exactly the given sizes."""
-    draw = F.xxhash64(F.lit(salt), quoted(key))
+    draw = F.expr(f"xxhash64({zlib.crc32(salt.encode())}L, {quoted(key)})")
+    row_key, label = F.col(quoted(key)), F.col("label")
     own_slice = F.shiftright(draw, 64 - _SLICE_BITS) + _SLICES // 2
-    drawn = rows.select(
-        (F.col("label") * _SLICES + own_slice).cast("int").alias("slice"),
-        draw.alias("draw"),
-        F.col(quoted(key)).alias("key"),
-    )
+    drawn = rows.select((label * _SLICES + own_slice).cast("int"), draw, row_key)
+    drawn = drawn.toDF("slice", "draw", "key")
+
+    # Rows are ranked by label, draw and key; ``before[s]`` of them precede slice ``s``.
     counted = dict(drawn.groupBy("slice").count().collect())
-    reached = list(accumulate((counted.get(number, 0) for number in range(2 * _SLICES)), initial=0))
-    negatives = reached[_SLICES]
-
-    # Each part but the last ends at a place within a slice, or before the class's first row.
-    passed, ends = F.lit(0), []
-    for label, sizes in enumerate(part_sizes(negatives, reached[-1] - negatives)):
-        for taken in accumulate(sizes[:-1]):
-            if taken == 0:
-                passed += (F.col("label") == label).cast("int")
-            else:
-                rank = label * negatives + taken
-                number = bisect_left(reached, rank) - 1
-                ends.append((label, (number, rank - reached[number])))
-
-    last_rows = _rows_at(drawn, {place for _, place in ends}, counted)
-    for label, place in ends:
-        last = last_rows[place]
-        beyond = (draw > last.draw) | ((draw == last.draw) & (F.col(quoted(key)) > last.key))
-        passed += ((F.col("label") == label) & beyond).cast("int")
-    return passed
-
-
-def _rows_at(drawn: DataFrame, places: set[tuple[int, int]], counted: dict[int, int]) -> dict:
-    """The drawn row at each ``(slice, rank)``; only those slices are sorted."""
-    if not places:
+    before = list(accumulate((counted.get(number, 0) for number in range(2 * _SLICES)), initial=0))
+    negatives = before[_SLICES]
+    sizes = part_sizes(negatives, before[-1] - negatives)
+    ends = [(of, taken) for of in (0, 1) for taken in accumulate(sizes[of][:-1])]
+    last_rows = _ranked_rows(drawn, before, {of * negatives + taken for of, taken in ends if taken})
+
+    part = F.lit(0)
+    for of, taken in ends:
+        beyond = label == of
+        if taken:
+            last = last_rows[of * negatives + taken]
+            beyond &= draw > F.when(row_key > last.key, last.draw - 1).otherwise(last.draw)
+        part += beyond.cast("int")
+    return part
+
+
+def _ranked_rows(drawn: DataFrame, before: list[int], ranks: set[int]) -> dict[int, Row]:
+    """The drawn row at each overall rank, from 1; only the slices that hold them are sorted."""
+    if not ranks:
         return {}
-    slices = {number for number, _ in places}
-    nearby = drawn.where(F.col("slice").isin(*slices)).withColumn("rank", F.lit(1))
-    size = sum(counted[number] for number in slices)
-    wanted = " OR ".join(f"(slice = {number} AND rank_upto = {rank})" for number, rank in places)
+    slices = {rank: bisect_left(before, rank) - 1 for rank in ranks}
+    nearby = drawn.where(F.col("slice").isin(*slices.values())).withColumn("rank", F.lit(1))
+    size = sum(before[at + 1] - before[at] for at in set(slices.values()))
+    wanted = [f"(slice = {at} AND rank_upto = {rank - before[at]})" for rank, at in slices.items()]
     ordering = Ordering.plan(nearby, ["slice"], ["draw", "key"], size=size)
-    found = ordering.running_totals(nearby, ["rank"]).where(wanted).collect()
-    return {(row.slice, row.rank_upto): row for row in found}
+    found = ordering.running_totals(nearby, ["rank"]).where(" OR ".join(wanted)).collect()
+    return {before[row.slice] + row.rank_upto: row for row in found}

@@ -45,7 +45,7 @@ def fitted_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitted_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of new records, filled and scaled as the training exams would be."""
     preparation = Preparation.learn(_training(spark, data_dir), Roles(numeric=MEASURES))
-    scaled = {slot.feature: slot.sql for slot in preparation.slots}
+    scaled = {slot.feature: slot.sql(slot.filled_sql) for slot in preparation.slots}
     columns = [f"{scaled.get(name, 'double(NULL)')} AS {name}" for name in MEASURES]
     return snap_zeros(_records(spark, data_dir).selectExpr("record_id", *columns))
 
