@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from riskloom.plans import backfill, clean, explore, ingest, predict, selection, train
+from riskloom.plans import backfill, clean, explore, ingest, predict, report, selection, train
 from riskloom.session import build_session
 from riskloom.sources.scratch import discard_scratch
 from riskloom.streaming import exams, monitoring, serving
@@ -17,6 +17,7 @@ JOBS: dict[str, Callable] = {
     "explore": explore.explore_table,
     "tune": train.tune_forest,
     "train": selection.train_and_select,
+    "report": report.report_runs,
     "predict": predict.score_exams,
     "validate": predict.validate_stored_requests,
     "backfill": backfill.backfill_dashboard,

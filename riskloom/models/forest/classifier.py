@@ -1,6 +1,7 @@
 """Fitting a forest."""
 
 import math
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ class ForestClassifier(Estimator):
         self.settings = settings
         self.seed = seed
 
+    def describe(self) -> dict:
+        """The settings to record with a run."""
+        return asdict(self.settings) | {"seed": self.seed}
+
     def _fit(self, dataset: DataFrame) -> ForestModel:
         spark = dataset.sparkSession
         vectors = materialize(_distinct_vectors(dataset))

@@ -46,11 +46,6 @@ def cross_validated(rows: DataFrame) -> DataFrame:
     return rows.where(f"fold != {HOLDOUT_FOLD}")
 
 
-def candidates(runs: DataFrame) -> DataFrame:
-    """The runs that compete for selection, as opposed to the cells of a search."""
-    return runs.where(F.col("model_name") != GRID_CELL)
-
-
 def run_results(scored: DataFrame) -> DataFrame:
     """The metrics of every run and fold."""
     return evaluate(scored, ["run_id", "fold"])
@@ -67,10 +62,16 @@ def rank_grid_cells(runs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def compare_candidates(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """The candidates with their test metrics; each session's best ROC AUC is ``selected``."""
+def compare_candidates(
+    runs: DataFrame, results: DataFrame, settings: Sequence[str] = SETTINGS
+) -> DataFrame:
+    """The runs other than grid cells, with their test metrics and a struct of their ``settings``.
+
+    The best ROC AUC of each session is ``selected``.
+    """
     return (
-        candidates(runs)
+        runs.where(F.col("model_name") != GRID_CELL)
+        .withColumn("settings", F.struct(*settings))
         .join(held_out(results).drop("fold"), "run_id", "left")
         .fillna(0, ["n"])
         .withColumn("selected", F.isnotnull("roc_auc") & (_rank_in_session("roc_auc") == 1))
@@ -88,7 +89,7 @@ def winner_metadata(comparison: DataFrame, features: Sequence[str]) -> DataFrame
         F.col("started_at").alias("training_date"),
         F.lit(comparison.sparkSession.version).alias("spark_version"),
         F.lit(platform.python_version()).alias("python_version"),
-        F.struct(*SETTINGS).alias("settings"),
+        "settings",
         F.struct(*METRICS).alias("metrics"),
         F.lit(list(features)).alias("feature_names"),
         F.lit(TARGET).alias("label_column"),
@@ -96,8 +97,8 @@ def winner_metadata(comparison: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
-def run_records(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """One log record per candidate: settings, fold count, artifacts and a map of metrics."""
+def run_records(comparison: DataFrame, results: DataFrame) -> DataFrame:
+    """One log record per candidate. Settings and metrics are maps, so any model fits the log."""
     tested = stack(held_out(results), METRICS, ["run_id"]).withColumnRenamed("feature", "metric")
     validated = summarize_folds(cross_validated(results), ["run_id"]).selectExpr(
         "run_id",
@@ -111,17 +112,17 @@ def run_records(runs: DataFrame, results: DataFrame) -> DataFrame:
         .agg(F.max("n_folds").alias("cv_folds"), F.expr(f"map_from_entries({entries}) AS metrics"))
     )
     return (
-        candidates(runs)
-        .join(measured, "run_id", "left")
+        comparison.join(measured, "run_id", "left")
         .fillna(0, ["cv_folds"])
         .select(
             "run_id",
             "session_id",
             "model_name",
             "started_at",
-            F.struct(*SETTINGS).alias("settings"),
+            F.from_json(F.to_json("settings"), "MAP<STRING, STRING>").alias("settings"),
             "cv_folds",
             "metrics",
+            "selected",
             "artifacts",
         )
     )

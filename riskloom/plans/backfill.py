@@ -7,15 +7,16 @@ from riskloom.functions.times import hour_number
 from riskloom.operators import monitoring, service_logs
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import replace_partitions, touched_partitions
-from riskloom.sources.tables import exists, read_as, spread
+from riskloom.sources.tables import exists, read_as, read_if_written, spread
 
 
 def backfill_dashboard(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Rebuild past request rates, server errors and 95th-percentile latency from log lines.
 
-    Windows that the logs cover replace the stored ones, and all others are kept. The table is
-    partitioned by hour, and only the hours that the logs touch are rewritten. Returns the table.
+    The windows that the logs cover replace those in ``history``, and all others are kept. Only the
+    hours that the logs touch are rewritten. Returns the whole table.
     """
+    path = f"{output_dir}/history"
     lines = spread(read_as(spark, input_path, "service_logs"))
     windows = (
         monitoring.latency_windows(service_logs.request_events(lines).distinct())
@@ -23,9 +24,9 @@ def backfill_dashboard(spark: SparkSession, input_path: str, output_dir: str) ->
         .drop(*BUCKETS.values())
         .withColumn("hour", hour_number("window_end"))
     )
-    if exists(spark, output_dir):
+    if exists(spark, path):
         windows = materialize(windows)
-        stored = touched_partitions(windows, output_dir, "hour", windows.schema)
+        stored = touched_partitions(windows, path, "hour", windows.schema)
         windows = windows.unionByName(stored.join(windows, ["window_end", "endpoint"], "left_anti"))
-    replace_partitions(windows, output_dir, "hour")
-    return spark.read.schema(windows.schema).parquet(output_dir).drop("hour")
+    replace_partitions(windows, path, "hour")
+    return read_if_written(spark, path, windows.schema).drop("hour")

@@ -14,10 +14,10 @@ from riskloom.sources.tables import read_as, spread
 def score_exams(
     spark: SparkSession, model_path: str, input_path: str, output_dir: str
 ) -> DataFrame:
-    """Score unlabelled exams with a saved model, and write and return the predictions."""
+    """Score unlabelled exams with a saved model, and write and return the ``predictions``."""
     score = load_scorer(spark, model_path)
     records = read_as(spark, input_path, "new_exams").select("record_id", *FEATURES)
-    return write_parquet(score(records).drop(*FEATURES), output_dir)
+    return write_parquet(score(records).drop(*FEATURES), f"{output_dir}/predictions")
 
 
 def validate_stored_requests(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from riskloom.operators.levels import sorted_levels
 from riskloom.plans import clean, ingest
 from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS, TARGET
 from riskloom.sources.csv_files import write_lines
-from riskloom.sources.scratch import new_folder
+from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_table, spread
 
@@ -40,6 +40,14 @@ def clean_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_files(spark, files, new_folder(spark, "cleaned"))
 
 
+def clean_exam_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed exams cleaned like the files, but with their ids and stray codes encoded too."""
+    exams = clean.fill_usual_gaps(read_table(spark, data_dir, "exams"))
+    distinct = materialize(cleaning.drop_duplicate_rows(exams, RAW_COLUMNS, "exam_id"))
+    levels = sorted_levels(distinct, list(DOCUMENTED_LEVELS))
+    return clean.clean_distinct(distinct.drop("copies"), levels)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to the raw lines, and whether its result is complete."""
     return clean.audit(clean.tally_lines(_archived_lines(spark, data_dir)))

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import curves, experiments, metrics
 from riskloom.operators.distributions import Distribution
 from riskloom.operators.experiments import cross_validated, held_out, run_results
-from riskloom.operators.metrics import CELLS, METRICS
-from riskloom.schema import FEATURES
-from riskloom.sources.run_log import append_runs
+from riskloom.operators.metrics import CELLS
+from riskloom.plans import report
 from riskloom.sources.scratch import materialize, new_folder
-from riskloom.sources.sinks import write_csv, write_json
 from riskloom.sources.tables import read_table
 
 _RUN_AND_STAGE = ("run_id", "stage")
@@ -45,8 +43,7 @@ def metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each run's precision, recall, F1 and support per class, with averages."""
-    report = metrics.classification_report(_scored(spark, data_dir), _RUN_AND_STAGE)
-    return write_csv(report, new_folder(spark, "class-reports"))
+    return report.write_class_reports(_scored(spark, data_dir), new_folder(spark, "reports"))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,16 +81,13 @@ def grid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each session's candidates with their test metrics and the winner marked."""
-    columns = ["run_id", "session_id", "model_name", "n", *METRICS, "selected"]
-    table = materialize(_comparison(spark, data_dir).select(*columns))
-    write_csv(table, new_folder(spark, "comparison"))
-    return table
+    return report.write_comparison(_comparison(spark, data_dir), new_folder(spark, "reports"))
 
 
 def best_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON record for each session's winner, and return it flat as it reads back."""
-    records = experiments.winner_metadata(_comparison(spark, data_dir), FEATURES)
-    return write_json(records, new_folder(spark, "metadata")).selectExpr(
+    records = report.write_metadata(_comparison(spark, data_dir), new_folder(spark, "reports"))
+    return records.selectExpr(
         "session_id",
         "run_id",
         "algorithm",
@@ -107,9 +101,9 @@ def best_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every candidate run, and return the log with one row per run and metric."""
     results = materialize(run_results(_scored(spark, data_dir)))
-    records = experiments.run_records(_runs(spark, data_dir), results)
+    comparison = experiments.compare_candidates(_runs(spark, data_dir), results)
     return (
-        append_runs(records, new_folder(spark, "run-log"))
+        report.log_runs(comparison, results, new_folder(spark, "reports"))
         .selectExpr("*", "explode(metrics) AS (metric, metric_value)")
         .select("run_id", "metric", "session_id", "model_name", "metric_value")
     )

@@ -21,6 +21,11 @@ def profile_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore_table(spark, f"{folder}/cleaned", f"{folder}/reports")
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of the exam table, without reading any column."""
+    return profiling.table_shape(_exams(spark, data_dir))
+
+
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type and missing share, most missing first."""
     return profiling.column_overview(_exams(spark, data_dir))

@@ -45,6 +45,10 @@ SELECT * REPLACE ({_SNAPPED_STATISTICS}) FROM (
         {_pearson("v", "label")} AS target_corr
     FROM vals GROUP BY column_name)"""
 
+TABLE_SHAPE = """
+SELECT count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE exams)) AS column_count
+FROM exams"""
+
 _ONE_COLUMN = """SELECT '{c}' AS column_name, {i} AS ordinal, typeof(min({c})) AS stored_as,
     count(*) AS row_count, count({c}) AS present FROM labelled"""
 

@@ -45,6 +45,12 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.validate_stored_requests(spark, stored, new_folder(spark, "validated"))
 
 
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every stored request in one batch, to work off a backlog without a stream."""
+    model = SavedModel.newest(read_table(spark, data_dir, "saved_models"))
+    return requests.replies(_requests(spark, data_dir), model.score).distinct()
+
+
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved model would answer the valid requests, compared with the newest model."""
     models = read_table(spark, data_dir, "saved_models")

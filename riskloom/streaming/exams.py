@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.cleaning import with_label
 from riskloom.operators.exam_lines import QUARANTINED, parse_lines
 from riskloom.operators.profiling import column_moments
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, TABLE_SCHEMAS
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_if_written
 from riskloom.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -31,7 +31,8 @@ def refresh_exam_files(
 
     partition = F.expr(f"file_id DIV {FILES_PER_PARTITION}")
     table = StoredTable("lines", parsed, partition, _newest_downloads)
-    return maintain(read_stream(spark, input_path, "exam_lines", pace), [table], output_dir, pace)
+    lines = read_stream(spark, input_path, TABLE_SCHEMAS["exam_lines"], pace)
+    return maintain(lines, [table], output_dir, pace)
 
 
 def profile_exams(
@@ -42,7 +43,7 @@ def profile_exams(
     The state is one row per feature and class, so every batch simply rewrites the table.
     """
     path = f"{output_dir}/profile"
-    exams = with_label(read_stream(spark, input_path, "exams", pace))
+    exams = with_label(read_stream(spark, input_path, TABLE_SCHEMAS["exams"], pace))
     profile = column_moments(exams, FEATURES, by=["label"])
 
     def store(rows: DataFrame, _batch_id: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import monitoring, service_logs
 from riskloom.operators.monitoring import REQUEST_LABELS
+from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, read_stream
 from riskloom.streaming.stored_tables import StoredTable, maintain, running_totals
 
@@ -13,11 +14,12 @@ def ingest_logs(
 ) -> DataFrame:
     """Turn arriving log lines into the table of request events.
 
-    Appends to ``events`` and returns it. Only the lines that are events enter the stream's state.
+    Appends to ``events``, which the other monitoring jobs can take as their input, and returns it.
+    Only the lines that are events enter the stream's state.
     """
-    events = service_logs.request_events(read_stream(spark, input_path, "service_logs", pace))
-    once = events.dropDuplicates(list(service_logs.LINE_KEY))
-    return append_stream(once, output_dir, "events", pace)
+    lines = read_stream(spark, input_path, TABLE_SCHEMAS["service_logs"], pace)
+    events = service_logs.request_events(lines).dropDuplicates(list(service_logs.LINE_KEY))
+    return append_stream(events, output_dir, "events", pace)
 
 
 def count_requests(
@@ -71,6 +73,11 @@ def _request_rates() -> StoredTable:
 
 
 def _events(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFrame:
-    """The named columns of each event, on its first delivery only."""
-    events = read_stream(spark, path, "request_events", pace).select("event_id", *columns)
-    return events.dropDuplicates(["event_id"]).drop("event_id")
+    """The named columns of each event, on its first delivery only.
+
+    An event is known by its ``event_id`` or, if :func:`ingest_logs` made it, by its log line.
+    """
+    identity = ["event_id", *service_logs.LINE_KEY]
+    schema = TABLE_SCHEMAS["request_events"] + ", log_id BIGINT, line_no BIGINT"
+    events = read_stream(spark, path, schema, pace).select(*identity, *columns)
+    return events.dropDuplicates(identity).drop(*identity)

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import temporary_settings
-from riskloom.sources.tables import read_if_written
+from riskloom.sources.tables import locate, read_if_written
 
 # A record may be delivered again at any time, so no watermark may expire the ids already seen.
 # RocksDB keeps them on disk instead of on the executors' heaps.
@@ -38,17 +37,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, path: str, name: str, pace: Pace) -> DataFrame:
-    """Stream the Parquet files of a folder, or one file, with the named table's schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> DataFrame:
+    """Stream the Parquet files of a folder, or one file, with a fixed schema."""
+    # By default Spark skips files that are over a week older than the newest, losing late ones.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     else:
         reader = reader.option("maxBytesPerTrigger", pace.max_bytes)
-    # A file source insists on a folder unless its path is a pattern. By default it also skips
-    # files that are over a week older than the newest, which would lose very late deliveries.
-    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return reader.option("maxFileAge", "36500d").parquet(pattern)
+    files, location = locate(spark, path)
+    if files.isFile(location):
+        # A file source insists on a folder unless its path is a pattern.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return reader.parquet(path)
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:

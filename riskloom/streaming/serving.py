@@ -10,6 +10,7 @@ from riskloom.models.store import Scorer, load_or_train, load_scorer, scorer_of
 from riskloom.operators import requests
 from riskloom.operators.cleaning import with_label
 from riskloom.plans.ingest import ingest_files
+from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, read_stream
 from riskloom.streaming.stored_tables import maintain, running_totals
 
@@ -71,4 +72,5 @@ def _requests(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     Parsing a payload costs far more than shuffling it, so this comes first: it spreads even a
     batch of one file over all cores.
     """
-    return read_stream(spark, path, "predict_requests", pace).dropDuplicates(["request_id"])
+    delivered = read_stream(spark, path, TABLE_SCHEMAS["predict_requests"], pace)
+    return delivered.dropDuplicates(["request_id"])

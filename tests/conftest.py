@@ -1,10 +1,14 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import build_session
 from tests import awkward_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            # The tables are tiny, so quick compilation beats good compilation.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.
@@ -36,6 +42,17 @@ def awkward_dir(tmp_path_factory, sample_dir):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, sample_dir):
+    """Models and runs, but no exam, score or request."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        table = pq.read_table(f"{sample_dir}/{name}.parquet")
+        kept = table if name in ("saved_models", "model_runs") else table[:0]
+        pq.write_table(kept, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

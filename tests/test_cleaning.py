@@ -1,5 +1,6 @@
 """Cleaning operators on tables other than the exams, and the files that the jobs write."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -8,7 +9,9 @@ from riskloom.operators.frames import numeric_columns, small_table, text_columns
 from riskloom.plans.clean import clean_files
 from riskloom.plans.explore import explore_table
 from riskloom.plans.ingest import ingest_files
-from tests.support import read_csv_folder, read_json_folder, rows_of
+from riskloom.queries.cleaning import clean_exam_table
+from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS
+from tests.support import read_csv_folder, read_json_folder, read_pandas, rows_of
 
 # Made up for the tests: a repeat, a repeat but for the grade, a gap, a blank and a wide line.
 LINES = [
@@ -105,6 +108,25 @@ def test_correlation_is_stable_across_tasks_and_far_from_zero(spark):
     pd.testing.assert_frame_equal(found, centred.corr(), check_names=False, rtol=0, atol=1e-7)
 
 
+def test_the_typed_table_is_cleaned_with_the_levels_it_has(spark, data_dir):
+    exams = read_pandas(data_dir, "exams").set_index("exam_id").sort_index()[list(RAW_COLUMNS)]
+    exams = exams.fillna({"ca": exams.ca.median(), "thal": exams.thal.mode().min()})
+    exams = exams[~exams.duplicated()]
+    found = clean_exam_table(spark, data_dir).toPandas().set_index("exam_id").sort_index()
+    assert found.index.equals(exams.index) and (found.target == (exams.target > 0)).all()
+
+    for name in DOCUMENTED_LEVELS:
+        indicators = found.filter(regex=f"^{name}_")
+        encoded = np.sort(exams[name].dropna().unique())[1:]
+        assert [float(column.split("_")[1]) for column in indicators] == encoded.tolist()
+        np.testing.assert_array_equal(indicators, exams[[name]].to_numpy() == encoded)
+    for name in set(MEASURES) & set(exams.dropna(axis=1, how="all")):
+        q1, q3 = exams[name].quantile([0.25, 0.75])
+        capped = exams[name].clip(2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1)
+        spread = capped.std(ddof=0) if q3 > q1 else 1
+        np.testing.assert_allclose(found[name], (capped - capped.mean()) / spread, atol=1e-9)
+
+
 def test_ingest_sets_wide_lines_aside_and_replaces_its_table(spark, raw_dir, tmp_path):
     for _ in range(2):
         exams = ingest_files(spark, raw_dir, f"{tmp_path}/out")

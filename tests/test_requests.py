@@ -89,6 +89,7 @@ def test_every_request_gets_one_reply(spark, data_dir, requests, models):
         answered = answer(models[-1], record) if record else (None, None)
         expected.append((request["request_id"], STATUS[outcome], detail, *answered))
     assert rows_of(streams.serve_requests_stream(spark, data_dir)) == expected
+    assert rows_of(serving.answer_requests(spark, data_dir)) == expected
 
 
 def test_outcomes_are_counted_per_site(spark, data_dir, requests):

@@ -120,6 +120,12 @@ def test_a_late_event_rewrites_only_its_hour(spark, sample_dir, tmp_path):
     assert len({path.parent for path in files_after(2) ^ stored}) == 1
 
 
+def test_events_read_from_logs_feed_the_dashboard(spark, awkward_dir, tmp_path):
+    monitoring.ingest_logs(spark, f"{awkward_dir}/service_logs.parquet", f"{tmp_path}/logs")
+    panel = monitoring.run_dashboard(spark, f"{tmp_path}/logs/events", f"{tmp_path}/dashboard")
+    check(panel, monitoring_sql.LOGGED_DASHBOARD, awkward_dir)
+
+
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for job in (monitoring.run_dashboard, monitoring.ingest_logs, exams.profile_exams):

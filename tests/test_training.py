@@ -5,7 +5,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +14,7 @@ from riskloom.models.forest import ForestSettings
 from riskloom.models.logistic import PenalisedLogistic
 from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.preparation import ALL_ROWS, EXAM_ROLES, Preparation, Roles
-from riskloom.models.store import load_or_train
+from riskloom.models.store import load_or_train, load_pipeline
 from riskloom.models.validation import Folds
 from riskloom.operators.frames import small_table
 from riskloom.operators.sampling import stratified_split
@@ -163,7 +163,7 @@ def test_the_full_grid_agrees_with_plain_cross_validation(spark, sample_dir):
 def test_tuning_saves_the_best_cell(spark, sample_dir, tmp_path):
     cells = train.tune_forest(spark, f"{sample_dir}/exams.parquet", f"{tmp_path}/m", SMALL_GRID)
     assert cells.where("best").first().cell_no == 2
-    assert PipelineModel.load(f"{tmp_path}/m").stages[-1].settings == SMALL_GRID[1]
+    assert load_pipeline(f"{tmp_path}/m").stages[-1].settings == SMALL_GRID[1]
 
 
 def test_three_candidates_are_compared_on_the_same_rows(spark, awkward_dir):
@@ -190,7 +190,7 @@ def test_selection_saves_the_winner_and_extends_the_log(spark, sample_dir, tmp_p
     assert datetime.fromisoformat(metadata["training_date"])
 
     tested = stratified_split(exams_of(spark, sample_dir), "exam_id").where("split = 'test'")
-    tested = score(PipelineModel.load(metadata["model"]), tested).toPandas()
+    tested = score(load_pipeline(metadata["model"]), tested).toPandas()
     assert by_hand.roc_auc(tested.label, tested.score) == pytest.approx(table.roc_auc[winner])
     records = f"{sample_dir}/new_exams.parquet"
     predictions = predict.score_exams(spark, metadata["model"], records, f"{tmp_path}/predictions")
@@ -203,6 +203,8 @@ def test_selection_saves_the_winner_and_extends_the_log(spark, sample_dir, tmp_p
     assert len({row.run_id for row in log}) == 6 and len({row.session_id for row in log}) == 2
     for row in log:
         assert (row.cv_folds, len(row.metrics)) == (5, 15)
+        assert row.selected == (row.model_name == winner)
+        assert row.settings.get("max_iter") == "1000" or row.settings["seed"] == "42"
         assert row.metrics["mean_cv_roc_auc"] == pytest.approx(table.cv_roc_auc[row.model_name])
 
 
