@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job = JOBS[options.pop("job")]
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("max_files"))
+        options["pace"] = Pace(*map(options.pop, ("every", "max_files", "forget_after")))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session()
     try:
@@ -60,4 +60,5 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation is Pace:
                 command.add_argument("--every", help="keep running, e.g. every '15 seconds'")
                 command.add_argument("--max-files", type=int, help="files to take per batch")
+                command.add_argument("--forget-after", help="how long to keep ids, e.g. '2 days'")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite
-from riskloom.operators.frames import snap_zeros, stack_numbers
+from riskloom.operators.frames import snap_zeros, stack_numbers, with_every_feature
 
 # ``spread`` is a sum of squared distances from the mean, ``product`` a sum of their products.
 _PEARSON = """IF(varies, greatest(-1D, least(1D, product / (sqrt(spread_a) * sqrt(spread_b)))),
@@ -52,7 +52,8 @@ def correlation_with(rows: DataFrame, columns: Sequence[str], other: str) -> Dat
     """``(feature, r)``: each column's correlation with one other column."""
     cells = stack_numbers(rows.withColumn("_other", finite(other)), columns, ["_other"])
     return (
-        cells.groupBy("feature")
+        with_every_feature(cells, columns)
+        .groupBy("feature")
         .agg(
             F.expr("regr_sxy(_other, value) AS product"),
             F.expr("regr_sxx(_other, value) AS spread_a"),

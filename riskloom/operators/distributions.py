@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import TOLERANCE
-from riskloom.operators.frames import stack_numbers
+from riskloom.operators.frames import stack_numbers, with_every_feature
 from riskloom.operators.ordering import Ordering
 from riskloom.sources.scratch import materialize
 
@@ -36,7 +36,11 @@ class Distribution:
         cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     ) -> "Distribution":
         """Count several numeric columns in one scan; the groups are ``by`` and ``feature``."""
-        return cls.of_values(stack_numbers(rows, columns, by), [*by, "feature"])
+        groups = [*by, "feature"]
+        counts = count_values(stack_numbers(rows, columns, by), groups)
+        if not by:
+            counts = with_every_feature(counts, columns, copies=0)
+        return cls.of_counts(counts, groups)
 
     @classmethod
     def of_values(cls, rows: DataFrame, groups: Sequence[str]) -> "Distribution":

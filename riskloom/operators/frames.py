@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions.numbers import finite, finite_sql, snap_to_zero
-from riskloom.functions.sql_text import quoted
+from riskloom.functions.sql_text import literal, quoted
 
 
 def _columns_of(rows: DataFrame, *types: type) -> list[str]:
@@ -68,6 +68,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def with_every_feature(stacked: DataFrame, columns: Sequence[str], **zeros) -> DataFrame:
+    """Add a row of nulls and ``zeros`` per column, so that even an empty table reports on each."""
+    names = ", ".join(map(literal, columns))
+    blank = stacked.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode(CAST(array({names}) AS ARRAY<STRING>)) AS feature",
+        *[f"{zero} AS {name}" for name, zero in zeros.items()],
+    )
+    return stacked.unionByName(blank, allowMissingColumns=True)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.distributions import count_values
-from riskloom.operators.frames import small_table, stack_by_type, union_all
+from riskloom.operators.frames import stack_by_type, union_all, with_every_feature
 from riskloom.operators.ordering import Ordering
 from riskloom.sources.scratch import materialize
 
@@ -22,17 +22,12 @@ _SKETCH_BITS = 15
 
 def cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact ``(feature, n_distinct, has_missing)``; all missing values count as one value."""
-    found = [
+    found = union_all(
         cells.distinct().selectExpr("feature", "1L AS n_distinct", "value IS NULL AS has_missing")
         for cells in stack_by_type(rows, columns)
-    ]
-    nothing = small_table(
-        rows.sparkSession,
-        [(name, 0, False) for name in columns],
-        "feature STRING, n_distinct BIGINT, has_missing BOOLEAN",
     )
     return (
-        union_all([*found, nothing])
+        with_every_feature(found, columns, n_distinct=0, has_missing=False)
         .groupBy("feature")
         .agg(F.sum("n_distinct").alias("n_distinct"), F.max("has_missing").alias("has_missing"))
     )
@@ -55,7 +50,7 @@ def approximate_cardinality(
     large = materialize(estimates.where(F.col("n_distinct") > 2 * exact_up_to))
     settled = {row.feature for row in large.collect()}
     small = [name for name in columns if name not in settled]
-    return large.unionByName(cardinality(rows, small).drop("has_missing"))
+    return large.unionByName(cardinality(rows, small).drop("has_missing")) if small else large
 
 
 def commonest_values(rows: DataFrame, columns: Sequence[str]) -> dict:

@@ -1,4 +1,4 @@
-"""Running totals and neighbours in sorted groups of any size.
+"""Running totals in sorted groups of any size.
 
 A plain window sends a whole group to one task. Here a large table is cut into ranges of its sort
 column, the window runs inside each range, and one extra row per range carries over what it needs
@@ -20,7 +20,8 @@ _MAX_RANGES = 16384
 _SAMPLES_PER_RANGE = 20
 
 _RANGE = "_range"
-_CARRIED = "_carried"
+_OPENS = "_opens"
+_END = Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -59,66 +60,56 @@ class Ordering:
         step = max(1, len(values) // ranges)
         return cls(groups, order, descending, sorted(set(values[step::step])))
 
-    def running_totals(self, rows: DataFrame, weights: Sequence[str]) -> DataFrame:
-        """Add ``<weight>_upto``, summed up to and including the row, and ``<weight>_total``."""
+    def running_totals(
+        self, rows: DataFrame, weights: Sequence[str], look_ahead: bool = False
+    ) -> DataFrame:
+        """Add ``<weight>_upto``, summed up to and including the row, and ``<weight>_total``.
+
+        ``look_ahead`` also adds ``<weight>_next``: the following row's, null at the group's end.
+        """
+        order = [self._sorted(name) for name in self.order]
         if not self.cuts:
-            so_far = self._window().rowsBetween(Window.unboundedPreceding, 0)
-            group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return rows.withColumns(
-                {f"{name}_upto": F.sum(name).over(so_far) for name in weights}
-                | {f"{name}_total": F.sum(name).over(group) for name in weights}
-            )
+            window = Window.partitionBy(*self.groups).orderBy(*order)
+            added = {f"{name}_upto": F.sum(name).over(_up_to(window, 0)) for name in weights}
+            added |= {f"{name}_total": F.sum(name).over(_up_to(window, _END)) for name in weights}
+            if look_ahead:
+                added |= {f"{name}_next": F.lead(name).over(window) for name in weights}
+            return rows.withColumns(added)
 
         ranged = rows.withColumn(_RANGE, self._range_number())
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        group = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        opening_balances = (
-            ranged.groupBy(*self.groups, _RANGE)
-            .agg(*[F.sum(name).alias(name) for name in weights])
-            .withColumns(
-                {name: F.sum(name).over(earlier) for name in weights}
-                | {f"{name}_total": F.sum(name).over(group) for name in weights}
-            )
-        )
-        so_far = self._window(F.asc_nulls_last(_CARRIED)).rowsBetween(Window.unboundedPreceding, 0)
-        return _with_carried_rows(
-            ranged,
-            opening_balances,
-            {f"{name}_upto": F.sum(name).over(so_far) for name in weights}
-            | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in weights},
+        window = Window.partitionBy(*self.groups, _RANGE).orderBy(F.desc(_OPENS), *order)
+        so_far = _up_to(window, 0)
+        added = {f"{name}_upto": F.sum(name).over(so_far) for name in weights}
+        added |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in weights}
+        for name in weights if look_ahead else ():
+            in_next_range = F.first(f"{name}_next").over(so_far)
+            added[f"{name}_next"] = F.coalesce(F.lead(name).over(window), in_next_range)
+        openings = self._openings(ranged, weights, look_ahead)
+        return (
+            ranged.unionByName(openings, allowMissingColumns=True)
+            .withColumns(added)
+            .where(F.isnull(_OPENS))
+            .drop(_RANGE, _OPENS)
         )
 
-    def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``<column>_next``, the value in the following row; null at the end of a group."""
-        if not self.cuts:
-            window = self._window()
-            return rows.withColumns({f"{name}_next": F.lead(name).over(window) for name in columns})
-
-        ranged = rows.withColumn(_RANGE, self._range_number())
+    def _openings(self, ranged: DataFrame, weights: Sequence[str], look_ahead: bool) -> DataFrame:
+        """A row to open each range: it weighs as much as all earlier ranges together."""
+        across = Window.partitionBy(*self.groups).orderBy(self._sorted(_RANGE))
         first_by = F.max_by if self.descending else F.min_by
         place = F.struct(*self.order) if len(self.order) > 1 else self.order[0]
-        starts_of_next_range = (
-            ranged.groupBy(*self.groups, _RANGE)
-            .agg(*[first_by(name, place).alias(name) for name in columns])
-            .withColumns({name: F.lead(name).over(self._across_ranges()) for name in columns})
-        )
-        window = self._window(F.asc_nulls_first(_CARRIED))
-        return _with_carried_rows(
-            ranged,
-            starts_of_next_range,
-            {f"{name}_next": F.lead(name).over(window) for name in columns},
-        )
+        columns = [F.lit(True).alias(_OPENS)]
+        for name in weights:
+            own = F.sum(ranged[name])
+            columns.append(F.sum(own).over(_up_to(across, -1)).alias(name))
+            columns.append(F.sum(own).over(_up_to(across, _END)).alias(f"{name}_total"))
+            if look_ahead:
+                first = first_by(ranged[name], place)
+                columns.append(F.lead(first).over(across).alias(f"{name}_next"))
+        return ranged.groupBy(*self.groups, _RANGE).agg(*columns)
 
     def _sorted(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
 
-    def _window(self, *leading: Column) -> WindowSpec:
-        partition = [*self.groups, _RANGE] if self.cuts else self.groups
-        return Window.partitionBy(*partition).orderBy(*leading, *map(self._sorted, self.order))
-
-    def _across_ranges(self) -> WindowSpec:
-        return Window.partitionBy(*self.groups).orderBy(self._sorted(_RANGE))
-
     def _range_number(self) -> Column:
         """How many cuts lie at or below the row's value, by binary search."""
         value, cuts = F.col(self.order[0]), F.lit(list(self.cuts))
@@ -131,11 +122,5 @@ class Ordering:
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def _with_carried_rows(rows: DataFrame, carried: DataFrame, added: dict[str, Column]) -> DataFrame:
-    """Compute window columns with the carried rows present, then take those rows out again."""
-    return (
-        rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-        .withColumns(added)
-        .where(F.isnull(_CARRIED))
-        .drop(_RANGE, _CARRIED)
-    )
+def _up_to(window: WindowSpec, last: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last)

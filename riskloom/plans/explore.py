@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import charts, correlation, profiling
 from riskloom.operators.distributions import STATISTICS, Distribution
-from riskloom.operators.frames import numeric_columns, snap_zeros, sums
+from riskloom.operators.frames import numeric_columns, snap_zeros, sums, with_every_feature
 from riskloom.schema import KEY_MEASURES, MEASURES, TARGET
 from riskloom.session import map_concurrently
 from riskloom.sources.csv_files import read_csv_with_header
@@ -24,7 +24,7 @@ def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataF
 
     by_class = Distribution.of_columns(labelled, columns, by=["label"])
     pooled = by_class.counts.groupBy("feature", "value").agg(*sums(["copies"]))
-    overall = Distribution.of_counts(pooled, ["feature"])
+    overall = Distribution.of_counts(with_every_feature(pooled, columns, copies=0), ["feature"])
     features = overall.only([name for name in columns if name != TARGET])
     with_target = materialize(correlation.correlation_with(table, columns, TARGET))
 

@@ -11,7 +11,13 @@ from riskloom.operators.distributions import (
     approximate_quantiles,
     with_fences,
 )
-from riskloom.operators.frames import missing_as_null, numeric_columns, snap_zeros, stack_numbers
+from riskloom.operators.frames import (
+    missing_as_null,
+    numeric_columns,
+    snap_zeros,
+    stack_numbers,
+    with_every_feature,
+)
 from riskloom.operators.levels import sorted_levels
 from riskloom.plans import clean, ingest
 from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS, TARGET
@@ -80,7 +86,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and fences of each measure from a sketch, with no shuffle of values."""
     values = stack_numbers(read_table(spark, data_dir, "exams"), MEASURES)
-    quartiles = approximate_quantiles(values, ["feature"], QUARTILES)
+    quartiles = approximate_quantiles(with_every_feature(values, MEASURES), ["feature"], QUARTILES)
     return with_fences(quartiles).drop("max_value", "iqr")
 
 

@@ -7,6 +7,7 @@ from riskloom.queries.shared_sql import (
     TYPED_LINES,
     cells,
     each,
+    padded,
     snapped,
 )
 from riskloom.schema import DOCUMENTED_LEVELS, FEATURES, MEASURES, RAW_COLUMNS
@@ -67,8 +68,8 @@ judged AS (
         WHEN {CELL_AS_NUMBER.format(c="v")} IS NOT NULL THEN 'numbers'
         WHEN cell = '?' THEN 'marked'
         WHEN cell <> '' THEN 'unreadable'
-        ELSE 'blank' END AS outcome
-    FROM {cells("split_lines", RAW_COLUMNS)}),
+        WHEN real = 1 THEN 'blank' END AS outcome
+    FROM {cells(padded("split_lines"), RAW_COLUMNS, "real,")}),
 counted AS (SELECT *, count(*) AS copies FROM judged GROUP BY ALL)
 SELECT feature AS column_name,
     {each("sum(if(outcome = '{c}', copies, 0))::BIGINT AS {c}",
@@ -92,7 +93,9 @@ OUTLIER_FENCES = f"""
 WITH {LABELLED_EXAMS}
 SELECT feature, n, q1, q3, q3 - q1 AS iqr, {snapped("q1 - 1.5 * iqr")} AS lower_fence,
     {snapped("q3 + 1.5 * iqr")} AS upper_fence
-FROM (SELECT feature, count(v) AS n, {QUARTILES} FROM {cells("labelled", MEASURES)} GROUP BY ALL)"""
+FROM (
+    SELECT feature, count(v) AS n, {QUARTILES}
+    FROM {cells(padded("labelled"), MEASURES)} GROUP BY feature)"""
 
 CAPPED_MEASURES = f"WITH {LABELLED_EXAMS} SELECT exam_id, {each(_CAPPED, MEASURES)} FROM labelled"
 

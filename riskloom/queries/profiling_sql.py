@@ -8,6 +8,7 @@ from riskloom.queries.shared_sql import (
     boxes_by,
     cells,
     each,
+    padded,
     snapped,
 )
 from riskloom.schema import FEATURES, KEY_MEASURES, MEASURES, RAW_COLUMNS
@@ -38,10 +39,10 @@ _BIN_LAYOUTS = """layouts AS (
 CLEANED_PROFILE = f"""
 WITH cleaned AS ({CLEANED_EXAMS}),
 vals AS (
-    FROM (SELECT COLUMNS(*)::DOUBLE, target AS label FROM cleaned)
-    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE label))))
+    FROM (SELECT COLUMNS(*)::DOUBLE, target AS label FROM {padded("cleaned")})
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (label, real, range)))))
 SELECT * REPLACE ({_SNAPPED_STATISTICS}) FROM (
-    SELECT column_name, count(v) AS non_null, count(*) - count(v) AS missing, {STATISTICS},
+    SELECT column_name, count(v) AS non_null, count(real) - count(v) AS missing, {STATISTICS},
         {_pearson("v", "label")} AS target_corr
     FROM vals GROUP BY column_name)"""
 
@@ -68,7 +69,7 @@ WITH {LABELLED_EXAMS} SELECT * EXCLUDE (label) FROM labelled ORDER BY exam_id LI
 COLUMN_STATISTICS = f"""
 WITH {LABELLED_EXAMS}
 SELECT feature AS column_name, count(v) AS n, {STATISTICS}
-FROM {cells("labelled", RAW_COLUMNS)} GROUP BY feature"""
+FROM {cells(padded("labelled"), RAW_COLUMNS)} GROUP BY feature"""
 
 SITE_STATISTICS = f"""
 WITH {LABELLED_EXAMS}
@@ -83,10 +84,11 @@ SELECT label, count(*) AS n, n / (SELECT count(*) FROM exams) AS share,
 FROM labelled GROUP BY label"""
 
 PAIRWISE_CORRELATIONS = f"""
-WITH {LABELLED_EXAMS}, vals AS {cells("labelled", [*FEATURES, "label"], "exam_id,")}
+WITH {LABELLED_EXAMS}, vals AS {cells(padded("labelled"), [*FEATURES, "label"], "exam_id,")}
 SELECT a.feature AS column_a, b.feature AS column_b, count(a.v + b.v) AS n,
     {_pearson("a.v", "b.v")} AS r
-FROM vals a JOIN vals b USING (exam_id) GROUP BY a.feature, b.feature"""
+FROM vals a JOIN vals b ON a.exam_id IS NOT DISTINCT FROM b.exam_id
+GROUP BY a.feature, b.feature"""
 
 LABEL_CORRELATIONS = f"""
 SELECT column_a AS column_name, r,

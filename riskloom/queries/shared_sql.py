@@ -15,6 +15,11 @@ def snapped(value: str) -> str:
     return f"if(abs({value}) <= 1e-9, 0, {value})"
 
 
+def padded(table: str) -> str:
+    """The table, or one row of nulls if it is empty; ``real`` is null in that row only."""
+    return f"(FROM (SELECT *, 1 AS real FROM {table}) POSITIONAL JOIN range(1))"
+
+
 def cells(table: str, columns: Iterable[str], keep: str = "") -> str:
     """A subquery with one row ``(feature, v)`` per cell of the columns."""
     one = "SELECT " + keep + " '{c}' AS feature, {c} AS v FROM " + table

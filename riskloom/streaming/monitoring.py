@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import monitoring, service_logs
 from riskloom.operators.monitoring import REQUEST_LABELS
 from riskloom.schema import TABLE_SCHEMAS
-from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, read_stream
+from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, first_deliveries, read_stream
 from riskloom.streaming.stored_tables import StoredTable, maintain, running_totals
 
 
@@ -18,7 +18,7 @@ def ingest_logs(
     Only the lines that are events enter the stream's state.
     """
     lines = read_stream(spark, input_path, TABLE_SCHEMAS["service_logs"], pace)
-    events = service_logs.request_events(lines).dropDuplicates(list(service_logs.LINE_KEY))
+    events = first_deliveries(service_logs.request_events(lines), service_logs.LINE_KEY, pace)
     return append_stream(events, output_dir, "events", pace)
 
 
@@ -80,4 +80,4 @@ def _events(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFr
     identity = ["event_id", *service_logs.LINE_KEY]
     schema = TABLE_SCHEMAS["request_events"] + ", log_id BIGINT, line_no BIGINT"
     events = read_stream(spark, path, schema, pace).select(*identity, *columns)
-    return events.dropDuplicates(identity).drop(*identity)
+    return first_deliveries(events, identity, pace).drop(*identity)

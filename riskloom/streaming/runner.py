@@ -1,16 +1,17 @@
 """Reading a folder as a stream and running a query on it."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.session import temporary_settings
 from riskloom.sources.tables import locate, read_if_written
 
-# A record may be delivered again at any time, so no watermark may expire the ids already seen.
-# RocksDB keeps them on disk instead of on the executors' heaps.
+# The ids already seen are many, so RocksDB keeps them on disk and off the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,10 +28,14 @@ class Pace:
     By default it works through the files that are there and stops. With an ``interval`` such as
     "15 seconds" it keeps running. A batch holds up to ``max_files`` files if that is given, and
     otherwise up to ``max_bytes``.
+
+    Ids are remembered for good, so a repeat is never counted, however late. Where repeats are
+    known to come within, say, "2 days" of the first delivery, ``forget_after`` bounds that state.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    forget_after: str | None = None
     max_bytes: int = 64 * 2**30
 
 
@@ -52,6 +57,18 @@ def read_stream(spark: SparkSession, path: str, schema: str, pace: Pace) -> Data
     return reader.parquet(path)
 
 
+def first_deliveries(stream: DataFrame, identity: Sequence[str], pace: Pace) -> DataFrame:
+    """Each record once. Ids age by the clock and not by event time, so no late record is lost."""
+    if pace.forget_after is None:
+        return stream.dropDuplicates(list(identity))
+    return (
+        stream.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", pace.forget_after)
+        .dropDuplicatesWithinWatermark(list(identity))
+        .drop("_arrived")
+    )
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a query until its pace ends it, resuming from the progress kept with its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

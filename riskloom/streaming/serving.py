@@ -11,7 +11,7 @@ from riskloom.operators import requests
 from riskloom.operators.cleaning import with_label
 from riskloom.plans.ingest import ingest_files
 from riskloom.schema import TABLE_SCHEMAS
-from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, read_stream
+from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, first_deliveries, read_stream
 from riskloom.streaming.stored_tables import maintain, running_totals
 
 
@@ -73,4 +73,4 @@ def _requests(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     batch of one file over all cores.
     """
     delivered = read_stream(spark, path, TABLE_SCHEMAS["predict_requests"], pace)
-    return delivered.dropDuplicates(["request_id"])
+    return first_deliveries(delivered, ["request_id"], pace)

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,6 +59,15 @@ def assert_same_rows(actual, expected: pa.Table) -> None:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
+def assert_scalable_plan(table) -> None:
+    """No join of all pairs, no window over a whole table, and no row-by-row Python."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    plan = printed.getvalue()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def small_tasks(spark, rows: int):
     """Treat groups of a few rows as too large for a task, as much larger ones are in real use."""
     return temporary_settings(spark, {ROWS_PER_TASK: rows})

@@ -29,7 +29,7 @@ def test_running_totals_and_neighbours(spark, skewed, descending, task_rows):
     rows = spark.createDataFrame(pa.table(skewed))
     with small_tasks(spark, task_rows):
         ordering = Ordering.plan(rows, ["group"], ["value"], descending)
-    found = ordering.with_next(ordering.running_totals(rows, ["weight"]), ["weight"]).toPandas()
+    found = ordering.running_totals(rows, ["weight"], look_ahead=True).toPandas()
     found = found.sort_values("value", ascending=not descending)
 
     weights = skewed.sort_values("value", ascending=not descending).groupby("group", dropna=False)

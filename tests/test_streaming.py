@@ -68,6 +68,14 @@ def test_latency_histogram(spark, awkward_dir, tmp_path):
     check(histogram_rows(buckets), monitoring_sql.LATENCY_HISTOGRAMS, awkward_dir)
 
 
+def test_forgetting_old_ids_loses_no_late_event(spark, awkward_dir, tmp_path):
+    forgetful = Pace(max_files=1, forget_after="1 hour")
+    counts = Feed(tmp_path, awkward_dir, "request_events").run_with_a_stop(
+        lambda inbox, output, _: monitoring.count_requests(spark, inbox, output, forgetful)
+    )
+    check(counts, monitoring_sql.REQUEST_COUNTS, awkward_dir)
+
+
 def test_exam_profile(spark, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_dir, "exams", overlap=0)
     profile = feed.run_with_a_stop(lambda *where: exams.profile_exams(spark, *where))
