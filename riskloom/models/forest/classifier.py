@@ -43,10 +43,9 @@ class ForestClassifier(Estimator):
     def _fit(self, dataset: DataFrame) -> ForestModel:
         spark = dataset.sparkSession
         vectors = materialize(_distinct_vectors(dataset))
-        size = vectors.count()
+        size, width = routing.shape(vectors)
         if size == 0:
             raise ValueError("There are no rows to train on")
-        width = len(vectors.first().vector)
         branch_rows = min(rows_per_task(spark), _MAX_BRANCH_CELLS // width)
 
         parts = []
@@ -57,26 +56,26 @@ class ForestClassifier(Estimator):
             router = Router.of(spark, {tree: crown.packed() for tree, crown in crowns.items()})
             tops = [_part(tree, CROWN, top.packed(), top.gains) for tree, top in crowns.items()]
             tops = spark.createDataFrame(pa.concat_tables(tops)).coalesce(1)
-            branches = _grow_branches(vectors, size, router, self.settings, self.seed)
+            branches = _grow_branches(vectors, size, width, router, self.settings, self.seed)
             parts.append(materialize(branches.unionByName(tops)))
         return ForestModel(union_all(parts), self.settings)
 
 
 def _grow_branches(
-    vectors: DataFrame, size: int, router: Router, settings: ForestSettings, seed: int
+    vectors: DataFrame, size: int, width: int, router: Router, settings: ForestSettings, seed: int
 ) -> DataFrame:
     """Shuffle the rows to the branches that they fall in, and grow each branch there."""
 
-    def in_bag(batch: pa.RecordBatch, tree: int) -> np.ndarray:
-        return routing.tallies(batch, seed, tree)[0] > 0
+    def in_bag(records: np.ndarray, tree: int) -> np.ndarray:
+        return routing.tallies(records, seed, tree)[0] > 0
 
-    def grow(rows: pa.Table) -> pa.Table:
-        batch = rows.sort_by("hash").combine_chunks().to_batches()[0]
-        grove, branch = batch["grove"][0].as_py(), batch["branch"][0].as_py()
-        ranked = trees.RankedValues(routing.matrix(batch))
+    def grow(received: pa.Table) -> pa.Table:
+        grove, branch = received["grove"][0].as_py(), received["branch"][0].as_py()
+        records = routing.unpack(received["parcel"], routing.record_layout(width))
+        ranked = trees.RankedValues(records["vector"])
         parts = []
         for tree in router.groves()[grove]:
-            tallies, start = routing.tallies(batch, seed, tree), router.crowns.value[tree][branch]
+            tallies, start = routing.tallies(records, seed, tree), router.crowns.value[tree][branch]
             random = np.random.default_rng([seed, tree, 2, branch])
             nodes, gains = trees.grow_branch(ranked, tallies, start, settings, random)
             parts.append(_part(tree, branch, nodes, gains))
@@ -93,8 +92,8 @@ def _distinct_vectors(dataset: DataFrame) -> DataFrame:
     """Merge equal rows. No split can part them, so a mass of copies would overflow any task."""
     return (
         dataset.groupBy(vector_to_array("features", "float32").alias("vector"))
-        .agg(F.expr("count_if(label = 0) AS negatives"), F.expr("count_if(label = 1) AS positives"))
-        .withColumn("hash", F.xxhash64("vector"))
+        .agg(F.expr("array(count_if(label = 0), count_if(label = 1)) AS counts"))
+        .withColumn("key", F.xxhash64("vector"))
     )
 
 

@@ -80,10 +80,10 @@ def _tally(vectors: DataFrame, level: Broadcast, seed: int) -> DataFrame:
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = routing.matrix(batch)
+            records, values = routing.as_records(batch), routing.matrix(batch["vector"])
             ranked = trees.RankedValues(values)
             for tree, (nodes, tried) in level.value.items():
-                tallies, stops = routing.tallies(batch, seed, tree), trees.descend(nodes, values)
+                tallies, stops = routing.tallies(records, seed, tree), trees.descend(nodes, values)
                 in_bag = tallies[0] > 0
                 tallies = np.vstack([tallies, in_bag])
                 rows = np.flatnonzero(in_bag & (nodes["feature"][stops] == trees.OPEN))

@@ -1,12 +1,10 @@
 """A fitted forest: scoring, feature importance, saving and loading."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import groupby, pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,12 +17,13 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.forest import routing, trees
 from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
 from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.voting import broadcast_votes, shuffled_votes
 from riskloom.operators.frames import union_all
 from riskloom.sources.scratch import materialize
 
@@ -61,7 +60,8 @@ class ForestModel(Model, MLReadable, MLWritable):
             raise ValueError("This forest does not contain all of those asked for")
         rows = dataset.withColumn("_vector", vector_to_array("features", "float32"))
         if self.node_count <= routing.MAX_SHARED_NODES:
-            rows = rows.withColumn("_votes", _votes(self._whole_trees(), forests, "_vector"))
+            votes = broadcast_votes(self._whole_trees(), forests, "_vector")
+            rows = rows.withColumn("_votes", votes)
         else:
             rows = rows.join(self._votes_by_shuffle(rows, forests), "_vector")
         means = ", ".join(f"_votes[{at}] / {forest.n_trees}" for at, forest in enumerate(forests))
@@ -93,27 +93,21 @@ class ForestModel(Model, MLReadable, MLWritable):
     def _votes_by_shuffle(self, rows: DataFrame, forests: Sequence[ForestSettings]) -> DataFrame:
         """``(_vector, _votes)`` for each distinct vector, which visits its branch of every tree."""
         distinct = rows.selectExpr("_vector AS vector").distinct()
-        vectors = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-        size, cast = vectors.count(), []
+        vectors = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
+        cast = []
         for wave in routing.waves(self.settings.n_trees, self._largest_crown):
             parts = self.parts.where(F.col("tree").between(wave[0], wave[-1]))
-            crowns = _fetch(parts.where(f"branch = {CROWN}"))
-            router = Router.of(rows.sparkSession, {tree: crowns[tree][CROWN] for tree in wave})
-            branches = parts.where(f"branch != {CROWN}").selectExpr(
-                f"int(tree DIV {router.grove_size}) AS grove", "branch", "tree", "nodes"
-            )
-            visits = router.route(vectors).unionByName(branches, allowMissingColumns=True)
-            cast.append(
-                router.deliver(visits, size)
-                .sortWithinPartitions("grove", "branch", F.isnull("tree"))
-                .mapInArrow(lambda found: _walk(found, forests), "id BIGINT, votes ARRAY<DOUBLE>")
-            )
-            if router.grove_size == 1 or len(router.groves()) < len(wave):
-                in_crowns = _votes(router.crowns, forests, "vector")
-                cast.append(vectors.select("id", in_crowns.alias("votes")))
+            fetched = _fetch(parts.where(f"branch = {CROWN}"))
+            crowns = {tree: fetched[tree][CROWN] for tree in wave}
+            router = Router.of(rows.sparkSession, crowns)
+            cast.append(shuffled_votes(vectors, parts.where(f"branch != {CROWN}"), router, forests))
+            if any(crown["share"].any() for crown in crowns.values()):
+                in_crowns = broadcast_votes(router.crowns, forests, "vector")
+                cast.append(vectors.select("key", in_crowns.alias("votes")))
         added = ", ".join(f"sum(votes[{at}])" for at in range(len(forests)))
-        totals = union_all(cast).groupBy("id").agg(F.expr(f"array({added}) AS _votes"))
-        return vectors.join(totals, "id").selectExpr("vector AS _vector", "_votes")
+        totals = union_all(cast).groupBy("key").agg(F.expr(f"array({added}) AS _votes"))
+        # Vectors compress so well that Spark would take a large table of them for a small one.
+        return vectors.join(totals.hint("merge"), "key").selectExpr("vector AS _vector", "_votes")
 
 
 def _fetch(parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
@@ -124,51 +118,6 @@ def _fetch(parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
     return found
 
 
-def _votes(shared: Broadcast, forests: Sequence[ForestSettings], vector: str) -> Column:
-    """Each forest's sum of votes over the broadcast trees."""
-
-    @F.arrow_udf("ARRAY<DOUBLE>")
-    def forest_votes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        voters = [(nodes, trees.votes(nodes, no, forests)) for no, nodes in shared.value.items()]
-        for column in columns:
-            yield _count_votes(voters, pa.record_batch({"vector": column}))
-
-    return forest_votes(vector)
-
-
-def _walk(
-    batches: Iterator[pa.RecordBatch], forests: Sequence[ForestSettings]
-) -> Iterator[pa.RecordBatch]:
-    """Each branch's nodes arrive first, and any number of visiting rows then stream past them."""
-    for _, runs in groupby(_runs(batches), key=lambda run: (run["grove"][0], run["branch"][0])):
-        voters = []
-        for run in runs:
-            held = run.num_rows - run["tree"].null_count
-            for tree, packed in zip(run["tree"][:held].to_pylist(), run["nodes"][:held]):
-                nodes = np.frombuffer(packed.as_buffer(), trees.NODE)
-                voters.append((nodes, trees.votes(nodes, tree, forests)))
-            if held < run.num_rows:
-                visitors = run.slice(held)
-                votes = _count_votes(voters, visitors)
-                yield pa.record_batch({"id": visitors["id"], "votes": votes})
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut wherever the grove or the branch changes."""
-    for batch in batches:
-        changes = np.diff(batch["grove"].to_numpy()) | np.diff(batch["branch"].to_numpy())
-        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-
-def _count_votes(voters: list[tuple[np.ndarray, np.ndarray]], batch: pa.RecordBatch) -> pa.Array:
-    values, forests = routing.matrix(batch), voters[0][1].shape[1]
-    total = np.zeros((len(values), forests))
-    for nodes, votes in voters:
-        total += votes.take(trees.descend(nodes, values), axis=0)
-    return pa.ListArray.from_arrays(np.arange(0, total.size + 1, forests, "i4"), total.ravel())
-
-
 class _ForestWriter(MLWriter):
     def __init__(self, model: ForestModel):
         super().__init__()

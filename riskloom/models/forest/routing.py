@@ -1,4 +1,8 @@
-"""Shuffling rows to the branches that they belong to, for growing and for scoring."""
+"""Shuffling rows to the branches that they belong to, for growing and for scoring.
+
+Each row travels once per tree, so the rows of a batch that share a branch are packed into one
+parcel. Spark then moves bytes and not rows, at a fraction of the cost.
+"""
 
 import math
 from collections.abc import Callable, Iterator
@@ -7,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.forest import trees
@@ -43,7 +47,7 @@ class Router:
         return cls(context.broadcast(crowns), per_core if unsplit else 1)
 
     def groves(self) -> dict[int, list[int]]:
-        """The trees of each grove."""
+        """The trees of each grove, leaving out those that have no branch."""
         members: dict[int, list[int]] = {}
         for tree, crown in self.crowns.value.items():
             if (crown["feature"] == trees.BRANCH).any():
@@ -51,32 +55,45 @@ class Router:
         return members
 
     def route(self, rows: DataFrame, needed: Callable | None = None) -> DataFrame:
-        """Copy each row once per ``grove``, with the ``branch`` that its ``vector`` falls in.
+        """Pack a copy of each row for each ``grove``, in a ``parcel`` for the row's ``branch``.
 
-        ``needed(batch, tree)`` can leave out the rows that a lone tree has no use for.
+        The parcels of one batch share a ``sender``. ``needed(records, tree)`` can leave out the
+        rows that a lone tree has no use for.
         """
 
-        def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             groves = self.groves()
             for batch in batches:
-                values = matrix(batch)
+                records, values = as_records(batch), matrix(batch["vector"])
                 for grove, (tree, *others) in groves.items():
                     crown = self.crowns.value[tree]
-                    stops = trees.descend(crown, values).astype(np.int32)
-                    sent = crown["feature"][stops] == trees.BRANCH
+                    stops = trees.descend(crown, values)
+                    wanted = crown["feature"][stops] == trees.BRANCH
                     if needed and not others:
-                        sent &= needed(batch, tree)
-                    addressed = batch.append_column("grove", pa.array(np.full_like(stops, grove)))
-                    yield addressed.append_column("branch", pa.array(stops)).filter(sent)
-
-        return rows.mapInArrow(copies, f"{rows.schema.toDDL()}, grove INT, branch INT")
+                        wanted &= needed(records, tree)
+                    sent = np.flatnonzero(wanted)[np.argsort(stops[wanted])]
+                    branches, sizes = np.unique(stops[sent], return_counts=True)
+                    yield pa.record_batch(
+                        {
+                            "grove": np.full_like(branches, grove),
+                            "branch": branches,
+                            "sender": np.full_like(branches, records["key"][0]),
+                            "parcel": parcels(records.take(sent), sizes),
+                        }
+                    )
+
+        return rows.mapInArrow(pack, "grove BIGINT, branch BIGINT, sender BIGINT, parcel BINARY")
 
     def deliver(self, routed: DataFrame, rows: int) -> DataFrame:
-        """Shuffle the copies of that many rows so that each branch lands whole in one ``task``."""
+        """Shuffle the parcels of that many rows so that each branch lands whole in one ``task``.
+
+        Groves are dealt out in turn: hashing so few would give some tasks several and some none.
+        """
         spark = routed.sparkSession
         tasks = math.ceil(rows * len(self.groves()) / rows_per_task(spark))
         tasks = max(tasks, spark.sparkContext.defaultParallelism)
-        return routed.withColumn("task", _task(tasks)).repartitionById(tasks, "task")
+        task = F.expr(f"int(pmod(grove + hash(branch), {tasks}))")
+        return routed.withColumn("task", task).repartitionById(tasks, "task")
 
 
 def waves(n_trees: int, crown_size: int) -> list[range]:
@@ -85,17 +102,44 @@ def waves(n_trees: int, crown_size: int) -> list[range]:
     return [range(first, min(first + step, n_trees)) for first in range(0, n_trees, step)]
 
 
-def matrix(batch: pa.RecordBatch) -> np.ndarray:
-    """The ``vector`` column as a rows-by-features array."""
-    return batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+def shape(vectors: DataFrame) -> tuple[int, int]:
+    """The numbers of rows and of features in a stored table of feature vectors."""
+    first = vectors.first()
+    return (vectors.count(), len(first.vector)) if first else (0, 0)
+
+
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of feature vectors as a rows-by-features array."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def record_layout(width: int) -> np.dtype:
+    """A packed row: its key, its negatives and positives if it is for training, its features."""
+    return np.dtype([("key", "<i8"), ("counts", "<i8", (2,)), ("vector", "<f4", (width,))])
+
+
+def as_records(batch: pa.RecordBatch) -> np.ndarray:
+    """A batch with the columns of :func:`record_layout` as an array of packed rows."""
+    values = matrix(batch["vector"])
+    records = np.zeros(batch.num_rows, record_layout(values.shape[1]))
+    records["key"], records["vector"] = batch["key"].to_numpy(), values
+    if "counts" in batch.schema.names:
+        records["counts"] = matrix(batch["counts"])
+    return records
+
+
+def parcels(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The records cut into consecutive parcels of the given sizes."""
+    offsets = (np.append(0, sizes.cumsum()) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
-def tallies(batch: pa.RecordBatch, seed: int, tree: int) -> np.ndarray:
-    """The tallies of a batch of training rows under the tree's bootstrap."""
-    counts = np.stack([batch["negatives"].to_numpy(), batch["positives"].to_numpy()])
-    return trees.bootstrap(batch["hash"].to_numpy().view(np.uint64), counts, seed, tree)
+def unpack(received: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """The records of all these parcels."""
+    return np.frombuffer(b"".join(parcel.as_buffer() for parcel in received), layout)
 
 
-def _task(tasks: int) -> Column:
-    """Groves are dealt out in turn: hashing so few would give some tasks several and some none."""
-    return F.expr(f"int(pmod(grove + bigint(hash(branch)), {tasks}))")
+def tallies(records: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """The tallies of training rows under the tree's bootstrap; their keys are their hashes."""
+    return trees.bootstrap(records["key"].view(np.uint64), records["counts"].T, seed, tree)

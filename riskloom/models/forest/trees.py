@@ -71,13 +71,15 @@ class RankedValues:
     """A rows-by-features array, each value replaced by its rank among its feature's values."""
 
     def __init__(self, values: np.ndarray):
-        distinct = [np.unique(column) for column in values.T]
-        self.values = values
-        ranks = np.stack(list(map(np.searchsorted, distinct, values.T)), axis=1)
-        self._ranks = ranks.astype(np.min_scalar_type(ranks.max()))
+        self.values, columns = np.ascontiguousarray(values), np.ascontiguousarray(values.T)
+        distinct = [np.unique(column) for column in columns]
         self._distinct = np.concatenate(distinct)
         self._sizes = np.array(list(map(len, distinct)))
         self._starts = self._sizes.cumsum() - self._sizes
+        ranks = np.empty(columns.shape, np.min_scalar_type(self._sizes.max()))
+        for rank, known, column in zip(ranks, distinct, columns):
+            rank[:] = np.searchsorted(known, column)
+        self._ranks = ranks.T.ravel()
 
     def tally(self, tallies, rows, node, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Add up the tallies of ``rows`` by their ``node``, each feature it ``tried`` and value.
@@ -89,7 +91,7 @@ class RankedValues:
         row_starts, tallies = rows * len(self._sizes), tallies.take(rows, axis=1)
         bins = np.empty((tried.shape[1], len(rows)), np.intp)
         for found, feature, offset in zip(bins, tried.T, first.T):
-            np.add(offset[node], self._ranks.ravel()[row_starts + feature[node]], out=found)
+            np.add(offset[node], self._ranks[row_starts + feature[node]], out=found)
         used = _renumber(bins, sizes.sum())
         sums = np.zeros((len(tallies), len(used)))
         for found in bins:

@@ -1,0 +1,98 @@
+"""Adding up the trees' votes: with the trees sent to the rows, or the rows sent to the trees.
+
+Votes are single-precision shares summed in double precision, so the order of adding them, and
+with it the way of scoring, leaves no trace in the result.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.forest import routing, trees
+from riskloom.models.forest.routing import Router
+from riskloom.models.forest.settings import ForestSettings
+
+# The nodes of a part of a tree, and what each of them adds to each forest's sum.
+_Voter = tuple[np.ndarray, np.ndarray]
+
+
+def broadcast_votes(shared: Broadcast, forests: Sequence[ForestSettings], vector: str) -> Column:
+    """An array with each forest's sum of votes over the broadcast trees."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def forest_votes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        voters = [(nodes, trees.votes(nodes, no, forests)) for no, nodes in shared.value.items()]
+        for column in columns:
+            yield _as_lists(_count(voters, routing.matrix(column)))
+
+    return forest_votes(vector)
+
+
+def shuffled_votes(
+    vectors: DataFrame, branches: DataFrame, router: Router, forests: Sequence[ForestSettings]
+) -> DataFrame:
+    """``(key, votes)`` for each of the ``vectors``, from the branch it falls in on every tree."""
+    size, width = routing.shape(vectors)
+    visitor = routing.record_layout(width)
+    ballot = np.dtype([("key", "<i8"), ("votes", "<f8", (len(forests),))])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A branch's nodes arrive first, and any number of parcels then stream past them."""
+        for _, runs in groupby(_runs(batches), lambda run: (run["grove"][0], run["branch"][0])):
+            voters = []
+            for run in runs:
+                held = run.num_rows - run["tree"].null_count
+                for at, tree in enumerate(run["tree"][:held].to_pylist()):
+                    nodes = routing.unpack(run["parcel"][at : at + 1], trees.NODE)
+                    voters.append((nodes, trees.votes(nodes, tree, forests)))
+                visitors = routing.unpack(run["parcel"][held:], visitor)
+                ballots = np.empty(len(visitors), ballot)
+                ballots["key"] = visitors["key"]
+                ballots["votes"] = _count(voters, visitors["vector"].copy())
+                sizes = pc.binary_length(run["parcel"][held:]).to_numpy() // visitor.itemsize
+                answers = routing.parcels(ballots, sizes)
+                yield pa.record_batch({"sender": run["sender"][held:], "parcel": answers})
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        ballots = routing.unpack(answers["parcel"], ballot)
+        keys, places = np.unique(ballots["key"], return_inverse=True)
+        sums = np.stack([np.bincount(places, votes) for votes in ballots["votes"].T], axis=1)
+        return pa.table({"key": keys, "votes": _as_lists(sums)})
+
+    planted = branches.selectExpr(
+        f"tree DIV {router.grove_size} AS grove", "branch", "tree", "nodes AS parcel"
+    )
+    visits = router.route(vectors).unionByName(planted, allowMissingColumns=True)
+    return (
+        router.deliver(visits, size)
+        .sortWithinPartitions("grove", "branch", F.isnull("tree"))
+        .mapInArrow(walk, "sender BIGINT, parcel BINARY")
+        .groupBy("sender")
+        .applyInArrow(add_up, "key BIGINT, votes ARRAY<DOUBLE>")
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the grove or the branch changes."""
+    for batch in batches:
+        changes = np.diff(batch["grove"].to_numpy()) | np.diff(batch["branch"].to_numpy())
+        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _count(voters: list[_Voter], values: np.ndarray) -> np.ndarray:
+    sums = np.zeros((len(values), voters[0][1].shape[1]))
+    for nodes, votes in voters:
+        sums += votes.take(trees.descend(nodes, values), axis=0)
+    return sums
+
+
+def _as_lists(sums: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, sums.size + 1, sums.shape[1], np.int32)
+    return pa.ListArray.from_arrays(offsets, sums.ravel())
