@@ -1,0 +1,145 @@
+"""Growing the subtrees whose rows fit in a task, each where its rows are shuffled to."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.models.forest.routing import Router, Vectors, record_layout, unpack
+from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.tallies import RankedValues, bootstrap, draw_features, gini_decrease
+from riskloom.models.forest.trees import LEAF, NODE, PARTS_SCHEMA, part_row
+
+# Nodes are given up as inseparable once each feature has been drawn this often in vain.
+_PATIENCE = 30
+
+
+class _Level(NamedTuple):
+    """The nodes being grown, their summed tallies, and each row's place among them, or -1."""
+
+    ids: np.ndarray
+    totals: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    def only(self, kept: np.ndarray) -> "_Level":
+        new_places = np.append(np.where(kept, kept.cumsum() - 1, -1), -1)[self.places]
+        stay = np.flatnonzero(new_places >= 0)
+        return _Level(self.ids[kept], self.totals[:, kept], self.rows[stay], new_places[stay])
+
+
+class _Splits(NamedTuple):
+    """The best split at some places of a level; ``left`` is the left side's summed tallies."""
+
+    places: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+
+
+def grow_branches(
+    vectors: Vectors, router: Router, settings: ForestSettings, seed: int
+) -> DataFrame:
+    """The table of all branches below the router's crowns."""
+    layout = record_layout(vectors.width)
+
+    def in_bag(records: np.ndarray, tree: int) -> np.ndarray:
+        return bootstrap(records, seed, tree)[0] > 0
+
+    def grow(received: pa.Table) -> pa.Table:
+        grove, branch = received["grove"][0].as_py(), received["branch"][0].as_py()
+        records = unpack(received["parcel"], layout)
+        ranked = RankedValues(records["vector"])
+        parts = []
+        for tree in router.groves()[grove]:
+            tallies, start = bootstrap(records, seed, tree), router.crowns.value[tree][branch]
+            random = np.random.default_rng([seed, tree, 2, branch])
+            parts.append(part_row(tree, branch, *_grow(ranked, tallies, start, settings, random)))
+        return pa.concat_tables(parts)
+
+    return (
+        router.deliver(router.route(vectors.rows, in_bag), vectors.size)
+        .groupBy("task", "grove", "branch")
+        .applyInArrow(grow, PARTS_SCHEMA)
+    )
+
+
+def _grow(
+    ranked: RankedValues,
+    tallies: np.ndarray,
+    start: np.void,
+    settings: ForestSettings,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """One subtree, a level at a time: its nodes, and the impurity that each feature removed."""
+    rows, width = np.flatnonzero(tallies[0]), ranked.values.shape[1]
+    nodes, gains = np.zeros(2 * len(rows) + 1, NODE), np.zeros(width)
+    nodes[0], nodes["feature"] = start, LEAF
+    level = _Level(np.array([0]), tallies.sum(axis=1, keepdims=True), rows, np.zeros_like(rows))
+    size, idle_draws = 1, 0
+    while True:
+        nodes["share"][level.ids] = level.totals[1] / np.maximum(level.totals[0], 1)
+        level = level.only(settings.may_split(nodes["depth"][level.ids], *level.totals))
+        if not len(level.ids) or idle_draws > _PATIENCE * width:
+            return nodes[:size], gains
+
+        tried = draw_features(random, len(level.ids), width)
+        splits, constant = _best_splits(ranked, tallies, level, tried, settings.min_leaf)
+        gains += np.bincount(splits.feature, splits.gain, width)
+        idle_draws = 0 if len(splits.places) else idle_draws + tried.shape[1]
+
+        parents, children = level.ids[splits.places], size + np.arange(2 * len(splits.places))
+        nodes["feature"][parents], nodes["threshold"][parents] = splits.feature, splits.threshold
+        nodes["left"][parents] = children[::2]
+        nodes["depth"][children] = np.repeat(nodes["depth"][parents] + 1, 2)
+        nodes["parent_rows"][children] = np.repeat(level.totals[2, splits.places], 2)
+        size += len(children)
+        level = _next_level(ranked.values, level, splits, children, constant)
+
+
+def _best_splits(
+    ranked: RankedValues, tallies: np.ndarray, level: _Level, tried: np.ndarray, min_leaf: int
+) -> tuple[_Splits, np.ndarray]:
+    """The best allowed split of each node that has one, and where no tried feature varies."""
+    attempt, value, sums = ranked.tally(tallies, level.rows, level.places, tried)
+    per_attempt = np.repeat(level.totals, tried.shape[1], axis=1)
+    earlier_attempts = per_attempt.cumsum(axis=1) - per_attempt
+
+    cut = np.flatnonzero(attempt[1:] == attempt[:-1])
+    place = attempt[cut] // tried.shape[1]
+    left = sums.cumsum(axis=1).take(cut, axis=1) - earlier_attempts.take(attempt[cut], axis=1)
+    whole = level.totals.take(place, axis=1)
+    allowed = np.minimum(left[2], whole[2] - left[2]) >= min_leaf
+    gain = np.where(allowed, gini_decrease(left[0], left[1], whole[0], whole[1]), -1.0)
+
+    highest = np.zeros(len(tried))
+    np.maximum.at(highest, place, gain)
+    tied = np.flatnonzero(gain == highest[place])
+    best = tied[np.diff(place[tied], prepend=-1) > 0]
+    low, high = value[cut[best]], value[cut[best] + 1]
+    middle = low / 2 + high / 2
+    feature, threshold = tried.take(attempt[cut[best]]), np.where(middle < high, middle, low)
+    constant = np.flatnonzero(np.bincount(place, minlength=len(tried)) == 0)
+    return _Splits(place[best], feature, threshold, left[:, best], gain[best]), constant
+
+
+def _next_level(
+    values: np.ndarray, level: _Level, splits: _Splits, children: np.ndarray, again: np.ndarray
+) -> _Level:
+    """The children of the split nodes, followed by the nodes that draw their features again."""
+    moves_to = np.full(len(level.ids), -1)
+    moves_to[splits.places] = np.arange(0, len(children), 2)
+    moves_to[again] = len(children) + np.arange(len(again))
+    feature, threshold = np.zeros_like(moves_to), np.full(len(moves_to), np.inf, np.float32)
+    feature[splits.places], threshold[splits.places] = splits.feature, splits.threshold
+    compared = values.take(level.rows * values.shape[1] + feature[level.places])
+
+    sides = np.stack([splits.left, level.totals[:, splits.places] - splits.left], axis=2)
+    return _Level(
+        np.append(children, level.ids[again]),
+        np.hstack([sides.reshape(len(level.totals), -1), level.totals[:, again]]),
+        level.rows,
+        moves_to[level.places] + (compared > threshold[level.places]),
+    )

@@ -3,18 +3,18 @@
 import math
 from dataclasses import asdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.forest import routing, trees
-from riskloom.models.forest.crowns import Crown, grow_crowns
+from riskloom.models.forest.branches import grow_branches
+from riskloom.models.forest.crowns import grow_crowns
 from riskloom.models.forest.model import ForestModel
-from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
+from riskloom.models.forest.routing import Router, Vectors, waves
 from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.trees import CROWN, part_row
 from riskloom.operators.frames import union_all
 from riskloom.operators.sampling import SEED
 from riskloom.session import rows_per_task
@@ -23,6 +23,9 @@ from riskloom.sources.scratch import materialize
 # The feature values that one task may hold while it grows a branch.
 _MAX_BRANCH_CELLS = 2**24
 
+# Splits are uneven, so a crown has several nodes for each task's worth of rows.
+_CROWN_NODES_PER_TASK = 8
+
 
 class ForestClassifier(Estimator):
     """Bootstrapped Gini trees over ``features`` for a 0/1 ``label``.
@@ -41,65 +44,27 @@ class ForestClassifier(Estimator):
         return asdict(self.settings) | {"seed": self.seed}
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
-        spark = dataset.sparkSession
-        vectors = materialize(_distinct_vectors(dataset))
-        size, width = routing.shape(vectors)
-        if size == 0:
-            raise ValueError("There are no rows to train on")
-        branch_rows = min(rows_per_task(spark), _MAX_BRANCH_CELLS // width)
+        spark, vectors = dataset.sparkSession, Vectors.store(_merge_copies(dataset))
+        if not vectors.size or not vectors.width:
+            raise ValueError("There are no rows or no features to train on")
+        branch_rows = min(rows_per_task(spark), _MAX_BRANCH_CELLS // vectors.width)
+        crown_size = _CROWN_NODES_PER_TASK * math.ceil(vectors.size / branch_rows)
 
         parts = []
-        start = trees.OPEN if size > branch_rows else trees.BRANCH
-        for wave in routing.waves(self.settings.n_trees, 8 * math.ceil(size / branch_rows)):
-            crowns = {tree: Crown(list(trees.root(start)), np.zeros(width)) for tree in wave}
-            grow_crowns(vectors, crowns, self.settings, self.seed, branch_rows)
+        for wave in waves(self.settings.n_trees, crown_size):
+            crowns = grow_crowns(vectors, wave, self.settings, self.seed, branch_rows)
             router = Router.of(spark, {tree: crown.packed() for tree, crown in crowns.items()})
-            tops = [_part(tree, CROWN, top.packed(), top.gains) for tree, top in crowns.items()]
+            tops = [part_row(tree, CROWN, top.packed(), top.gains) for tree, top in crowns.items()]
             tops = spark.createDataFrame(pa.concat_tables(tops)).coalesce(1)
-            branches = _grow_branches(vectors, size, width, router, self.settings, self.seed)
+            branches = grow_branches(vectors, router, self.settings, self.seed)
             parts.append(materialize(branches.unionByName(tops)))
         return ForestModel(union_all(parts), self.settings)
 
 
-def _grow_branches(
-    vectors: DataFrame, size: int, width: int, router: Router, settings: ForestSettings, seed: int
-) -> DataFrame:
-    """Shuffle the rows to the branches that they fall in, and grow each branch there."""
-
-    def in_bag(records: np.ndarray, tree: int) -> np.ndarray:
-        return routing.tallies(records, seed, tree)[0] > 0
-
-    def grow(received: pa.Table) -> pa.Table:
-        grove, branch = received["grove"][0].as_py(), received["branch"][0].as_py()
-        records = routing.unpack(received["parcel"], routing.record_layout(width))
-        ranked = trees.RankedValues(records["vector"])
-        parts = []
-        for tree in router.groves()[grove]:
-            tallies, start = routing.tallies(records, seed, tree), router.crowns.value[tree][branch]
-            random = np.random.default_rng([seed, tree, 2, branch])
-            nodes, gains = trees.grow_branch(ranked, tallies, start, settings, random)
-            parts.append(_part(tree, branch, nodes, gains))
-        return pa.concat_tables(parts)
-
-    return (
-        router.deliver(router.route(vectors, in_bag), size)
-        .groupBy("task", "grove", "branch")
-        .applyInArrow(grow, PARTS_SCHEMA)
-    )
-
-
-def _distinct_vectors(dataset: DataFrame) -> DataFrame:
-    """Merge equal rows. No split can part them, so a mass of copies would overflow any task."""
+def _merge_copies(dataset: DataFrame) -> DataFrame:
+    """One row per distinct vector. No split can part copies, so they could overflow any task."""
     return (
         dataset.groupBy(vector_to_array("features", "float32").alias("vector"))
         .agg(F.expr("array(count_if(label = 0), count_if(label = 1)) AS counts"))
         .withColumn("key", F.xxhash64("vector"))
     )
-
-
-def _part(tree: int, branch: int, nodes: np.ndarray, gains: np.ndarray) -> pa.Table:
-    numbers = {"tree": tree, "branch": branch, "size": len(nodes)}
-    return pa.table(
-        {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
-        | {"nodes": [nodes.tobytes()], "gains": [gains]}
-    )

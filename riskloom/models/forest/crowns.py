@@ -13,8 +13,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.models.forest import routing, trees
+from riskloom.models.forest.routing import Vectors, as_records, matrix
 from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.tallies import RankedValues, bootstrap, draw_features, gini_decrease
+from riskloom.models.forest.trees import BRANCH, LEAF, NODE, OPEN, descend, new_node
 from riskloom.operators.frames import sums
 from riskloom.operators.ordering import Ordering
 from riskloom.sources.scratch import materialize
@@ -32,45 +34,43 @@ class Crown:
 
     def packed(self) -> np.ndarray:
         """The nodes as one array."""
-        return np.array(self.nodes, trees.NODE)
+        return np.array(self.nodes, NODE)
 
     def settle(self, found: Row, settings: ForestSettings, branch_rows: int) -> None:
         """Split or close an open node. It stays open if all its drawn features were constant."""
         node, total = self.nodes[found.node], np.array(found.total)
         node["share"] = total[1] / total[0]
         if not settings.may_split(node["depth"], *total[:3]) or (found.varies and not found.best):
-            node["feature"] = trees.LEAF
+            node["feature"] = LEAF
         elif found.best:
             node["feature"], node["threshold"] = found.best.feature, found.best.value
             node["left"], depth = len(self.nodes), node["depth"] + 1
             self.gains[found.best.feature] += found.best.gain
             for weight, positives, drawn, vectors in (found.best.left, total - found.best.left):
                 if settings.may_split(depth, weight, positives, drawn):
-                    state, share = trees.OPEN if vectors > branch_rows else trees.BRANCH, 0
+                    state, share = OPEN if vectors > branch_rows else BRANCH, 0
                 else:
-                    state, share = trees.LEAF, positives / weight
-                self.nodes.append(np.void((state, 0, 0, depth, total[2], share), trees.NODE))
+                    state, share = LEAF, positives / weight
+                self.nodes.append(new_node(state, depth, total[2], share))
 
 
 def grow_crowns(
-    vectors: DataFrame,
-    crowns: dict[int, Crown],
-    settings: ForestSettings,
-    seed: int,
-    branch_rows: int,
-) -> None:
-    """Split the crowns' open nodes until each is final or fits in a task."""
+    vectors: Vectors, trees: range, settings: ForestSettings, seed: int, branch_rows: int
+) -> dict[int, Crown]:
+    """Split the trees' top nodes until each is final or has at most ``branch_rows`` vectors."""
+    root = OPEN if vectors.size > branch_rows else BRANCH
+    crowns = {tree: Crown([new_node(root)], np.zeros(vectors.width)) for tree in trees}
     randoms = {tree: np.random.default_rng([seed, tree, 1]) for tree in crowns}
     while True:
         level = {}
         for tree, crown in crowns.items():
             nodes = crown.packed()
-            if waiting := np.count_nonzero(nodes["feature"] == trees.OPEN):
-                level[tree] = nodes, trees.draw_features(randoms[tree], waiting, len(crown.gains))
+            if waiting := np.count_nonzero(nodes["feature"] == OPEN):
+                level[tree] = nodes, draw_features(randoms[tree], waiting, len(crown.gains))
         if not level:
-            return
-        shared = vectors.sparkSession.sparkContext.broadcast(level)
-        for found in _best_splits(_tally(vectors, shared, seed), settings.min_leaf):
+            return crowns
+        shared = vectors.rows.sparkSession.sparkContext.broadcast(level)
+        for found in _best_splits(_tally(vectors.rows, shared, seed), settings.min_leaf):
             crowns[found.tree].settle(found, settings, branch_rows)
         shared.unpersist()
 
@@ -80,38 +80,40 @@ def _tally(vectors: DataFrame, level: Broadcast, seed: int) -> DataFrame:
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records, values = routing.as_records(batch), routing.matrix(batch["vector"])
-            ranked = trees.RankedValues(values)
+            records, ranked = as_records(batch), RankedValues(matrix(batch["vector"]))
             for tree, (nodes, tried) in level.value.items():
-                tallies, stops = routing.tallies(records, seed, tree), trees.descend(nodes, values)
-                in_bag = tallies[0] > 0
-                tallies = np.vstack([tallies, in_bag])
-                rows = np.flatnonzero(in_bag & (nodes["feature"][stops] == trees.OPEN))
-                if len(rows):
-                    waiting = np.flatnonzero(nodes["feature"] == trees.OPEN)
-                    node = np.searchsorted(waiting, stops[rows])
-                    place, value, added = ranked.tally(tallies, rows, node, tried)
-                    yield pa.record_batch(
-                        {
-                            "tree": np.full_like(place, tree),
-                            "node": waiting[place // tried.shape[1]],
-                            "feature": tried.take(place),
-                            **dict(zip(_TALLIES, added.astype(np.int64))),
-                            "value": value.astype(float),
-                        }
-                    )
+                yield _tally_tree(ranked, bootstrap(records, seed, tree), tree, nodes, tried)
 
     schema = ", ".join(f"{name} BIGINT" for name in (*_FEATURE_OF_NODE, *_TALLIES))
     partial = vectors.mapInArrow(tally_batches, f"{schema}, value DOUBLE")
     return partial.groupBy(*_FEATURE_OF_NODE, "value").agg(*sums(_TALLIES))
 
 
+def _tally_tree(
+    ranked: RankedValues, tallies: np.ndarray, tree: int, nodes: np.ndarray, tried: np.ndarray
+) -> pa.RecordBatch:
+    is_open, in_bag = nodes["feature"] == OPEN, tallies[0] > 0
+    waiting, stops = np.flatnonzero(is_open), descend(nodes, ranked.values)
+    rows = np.flatnonzero(in_bag & is_open[stops])
+    places = np.searchsorted(waiting, stops[rows])
+    attempt, value, added = ranked.tally(np.vstack([tallies, in_bag]), rows, places, tried)
+    return pa.record_batch(
+        {
+            "tree": np.full_like(attempt, tree),
+            "node": waiting[attempt // tried.shape[1]],
+            "feature": tried.take(attempt),
+            **dict(zip(_TALLIES, added.astype(np.int64))),
+            "value": value.astype(float),
+        }
+    )
+
+
 def _best_splits(tallied: DataFrame, min_leaf: int) -> list[Row]:
     """Per open node: its ``total``, whether any feature ``varies``, and the ``best`` split."""
     tallied = materialize(tallied)
     left = [F.col(f"{name}_upto") for name in _TALLIES]
     total = [F.col(f"{name}_total") for name in _TALLIES]
-    gain = trees.gini_decrease(*left[:2], *total[:2])
+    gain = gini_decrease(*left[:2], *total[:2])
     split = F.struct(gain.alias("gain"), "feature", "value", F.struct(*left).alias("left"))
     allowed = F.expr(f"least(drawn_upto, drawn_total - drawn_upto) >= {min_leaf}")
     found = (

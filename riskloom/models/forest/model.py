@@ -1,6 +1,5 @@
 """A fitted forest: scoring, feature importance, saving and loading."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -20,12 +19,13 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.forest import routing, trees
-from riskloom.models.forest.routing import CROWN, PARTS_SCHEMA, Router
+from riskloom.models.forest import routing
+from riskloom.models.forest.routing import Router, Vectors
 from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.trees import CROWN, PARTS_SCHEMA, fetch_trees
 from riskloom.models.forest.voting import broadcast_votes, shuffled_votes
 from riskloom.operators.frames import union_all
-from riskloom.sources.scratch import materialize
+from riskloom.sources.sinks import write_parquet
 
 
 class ForestModel(Model, MLReadable, MLWritable):
@@ -63,7 +63,8 @@ class ForestModel(Model, MLReadable, MLWritable):
             votes = broadcast_votes(self._whole_trees(), forests, "_vector")
             rows = rows.withColumn("_votes", votes)
         else:
-            rows = rows.join(self._votes_by_shuffle(rows, forests), "_vector")
+            # Vectors compress so well that Spark would broadcast a large table of them unhinted.
+            rows = rows.join(self._votes_by_shuffle(rows, forests).hint("merge"), "_vector")
         means = ", ".join(f"_votes[{at}] / {forest.n_trees}" for at, forest in enumerate(forests))
         return rows.withColumn("scores", F.expr(f"array({means})")).drop("_vector", "_votes")
 
@@ -85,37 +86,27 @@ class ForestModel(Model, MLReadable, MLWritable):
 
     def _whole_trees(self) -> Broadcast:
         if self._shared_trees is None:
-            parts = _fetch(self.parts)
-            whole = {tree: trees.graft(found.pop(CROWN), found) for tree, found in parts.items()}
-            self._shared_trees = self.parts.sparkSession.sparkContext.broadcast(whole)
+            context = self.parts.sparkSession.sparkContext
+            self._shared_trees = context.broadcast(fetch_trees(self.parts))
         return self._shared_trees
 
     def _votes_by_shuffle(self, rows: DataFrame, forests: Sequence[ForestSettings]) -> DataFrame:
         """``(_vector, _votes)`` for each distinct vector, which visits its branch of every tree."""
         distinct = rows.selectExpr("_vector AS vector").distinct()
-        vectors = materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
+        vectors = Vectors.store(distinct.withColumn("key", F.monotonically_increasing_id()))
         cast = []
         for wave in routing.waves(self.settings.n_trees, self._largest_crown):
             parts = self.parts.where(F.col("tree").between(wave[0], wave[-1]))
-            fetched = _fetch(parts.where(f"branch = {CROWN}"))
-            crowns = {tree: fetched[tree][CROWN] for tree in wave}
+            crowns = fetch_trees(parts.where(f"branch = {CROWN}"))
             router = Router.of(rows.sparkSession, crowns)
             cast.append(shuffled_votes(vectors, parts.where(f"branch != {CROWN}"), router, forests))
             if any(crown["share"].any() for crown in crowns.values()):
                 in_crowns = broadcast_votes(router.crowns, forests, "vector")
-                cast.append(vectors.select("key", in_crowns.alias("votes")))
+                cast.append(vectors.rows.select("key", in_crowns.alias("votes")))
         added = ", ".join(f"sum(votes[{at}])" for at in range(len(forests)))
         totals = union_all(cast).groupBy("key").agg(F.expr(f"array({added}) AS _votes"))
-        # Vectors compress so well that Spark would take a large table of them for a small one.
-        return vectors.join(totals.hint("merge"), "key").selectExpr("vector AS _vector", "_votes")
-
-
-def _fetch(parts: DataFrame) -> dict[int, dict[int, np.ndarray]]:
-    """The nodes by tree and branch, of parts that are known to be few enough."""
-    found = defaultdict(dict)
-    for tree, branch, nodes in parts.select("tree", "branch", "nodes").collect():
-        found[tree][branch] = np.frombuffer(nodes, trees.NODE)
-    return found
+        voted = vectors.rows.join(totals.hint("merge"), "key")
+        return voted.selectExpr("vector AS _vector", "_votes")
 
 
 class _ForestWriter(MLWriter):
@@ -124,7 +115,7 @@ class _ForestWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        self.model.parts.write.parquet(f"{path}/parts")
+        write_parquet(self.model.parts, f"{path}/parts")
         facts = {"settings": asdict(self.model.settings), "nodes": self.model.node_count}
         DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, facts)
 

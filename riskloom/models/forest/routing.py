@@ -14,19 +14,33 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.forest import trees
+from riskloom.models.forest.trees import BRANCH, descend
 from riskloom.session import rows_per_task
-
-# The table that holds a forest: one row per crown and per branch, with its packed nodes.
-PARTS_SCHEMA = "tree INT, branch INT, size INT, nodes BINARY, gains ARRAY<DOUBLE>"
-CROWN = -1
+from riskloom.sources.scratch import materialize
 
 # At most this many nodes (48 MB) are broadcast at a time.
 MAX_SHARED_NODES = 2_000_000
 
+# A task holds the nodes of a whole grove.
 _MAX_GROVE = 25
 
 
+@dataclass(frozen=True)
+class Vectors:
+    """A stored table of distinct feature vectors, with its numbers of rows and features."""
+
+    rows: DataFrame
+    size: int
+    width: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Vectors":
+        """Store rows with the columns of :func:`record_layout`."""
+        rows = materialize(rows)
+        first = rows.first()
+        return cls(rows, rows.count(), len(first.vector)) if first else cls(rows, 0, 0)
+
+
 @dataclass(frozen=True)
 class Router:
     """The crowns of some trees, by tree number, and the groves that these trees form.
@@ -50,7 +64,7 @@ class Router:
         """The trees of each grove, leaving out those that have no branch."""
         members: dict[int, list[int]] = {}
         for tree, crown in self.crowns.value.items():
-            if (crown["feature"] == trees.BRANCH).any():
+            if (crown["feature"] == BRANCH).any():
                 members.setdefault(tree // self.grove_size, []).append(tree)
         return members
 
@@ -67,8 +81,8 @@ class Router:
                 records, values = as_records(batch), matrix(batch["vector"])
                 for grove, (tree, *others) in groves.items():
                     crown = self.crowns.value[tree]
-                    stops = trees.descend(crown, values)
-                    wanted = crown["feature"][stops] == trees.BRANCH
+                    stops = descend(crown, values)
+                    wanted = crown["feature"][stops] == BRANCH
                     if needed and not others:
                         wanted &= needed(records, tree)
                     sent = np.flatnonzero(wanted)[np.argsort(stops[wanted])]
@@ -102,12 +116,6 @@ def waves(n_trees: int, crown_size: int) -> list[range]:
     return [range(first, min(first + step, n_trees)) for first in range(0, n_trees, step)]
 
 
-def shape(vectors: DataFrame) -> tuple[int, int]:
-    """The numbers of rows and of features in a stored table of feature vectors."""
-    first = vectors.first()
-    return (vectors.count(), len(first.vector)) if first else (0, 0)
-
-
 def matrix(vectors: pa.Array) -> np.ndarray:
     """A column of feature vectors as a rows-by-features array."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -138,8 +146,3 @@ def parcels(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
 def unpack(received: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """The records of all these parcels."""
     return np.frombuffer(b"".join(parcel.as_buffer() for parcel in received), layout)
-
-
-def tallies(records: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """The tallies of training rows under the tree's bootstrap; their keys are their hashes."""
-    return trees.bootstrap(records["key"].view(np.uint64), records["counts"].T, seed, tree)

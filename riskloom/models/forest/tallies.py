@@ -1,0 +1,101 @@
+"""Weighing a task's training rows for a tree, and adding the weights up by node and value.
+
+A row is a distinct feature vector with its counts of negatives and positives. Under a tree's
+bootstrap it has three tallies: its whole weight, the weight of its positives, and the number of
+training rows drawn, which is what ``min_split`` and ``min_leaf`` count.
+"""
+
+import math
+
+import numpy as np
+
+# Up to this mean, Poisson draws are made for all rows at once by inverting the distribution.
+_FEW_COPIES = 100
+
+
+def bootstrap(records: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """The rows' tallies under a Poisson bootstrap that any task can repeat from their keys."""
+    hashes, counts = records["key"].view(np.uint64), records["counts"].T
+    keys = hashes ^ np.random.default_rng([seed, tree]).integers(2**63, size=(2, 1), dtype="u8")
+    keys, means = keys.ravel(), counts.ravel()
+    # The mixing constants of SplitMix64 (Steele, Lea and Flood, 2014).
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ (keys >> shift)) * factor
+
+    draws = np.zeros(len(means), np.int64)
+    for at in np.flatnonzero(means > _FEW_COPIES):
+        draws[at] = np.random.default_rng(keys[at]).poisson(means[at])
+    rising = np.flatnonzero((means > 0) & (means <= _FEW_COPIES))
+    chance, left_over = np.exp(-means[rising]), (keys[rising] >> 24) / 2**40
+    while len(rising):
+        more = left_over >= chance
+        rising, left_over = rising[more], (left_over - chance)[more]
+        draws[rising] += 1
+        chance = chance[more] * means[rising] / draws[rising]
+
+    draws = draws.reshape(counts.shape)
+    drawn = np.minimum(draws, counts).sum(axis=0)
+    return np.stack([draws.sum(axis=0), draws[1], drawn], dtype=float)
+
+
+def draw_features(random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
+    """For each node, the square root of ``width`` features that its split may use."""
+    return random.random((nodes, width)).argsort(axis=1)[:, : math.isqrt(width)]
+
+
+class RankedValues:
+    """A rows-by-features array, each value replaced by its rank among its feature's values."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, columns = np.ascontiguousarray(values), np.ascontiguousarray(values.T)
+        distinct = [np.unique(column) for column in columns]
+        self._distinct = np.concatenate(distinct)
+        self._sizes = np.array(list(map(len, distinct)))
+        self._starts = self._sizes.cumsum() - self._sizes
+        ranks = np.empty(columns.shape, np.min_scalar_type(self._sizes.max()))
+        for rank, known, column in zip(ranks, distinct, columns):
+            rank[:] = np.searchsorted(known, column)
+        self._ranks = ranks.T.ravel()
+
+    def tally(
+        self, tallies: np.ndarray, rows: np.ndarray, node: np.ndarray, tried: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add up the tallies of ``rows`` by their ``node``, each feature it ``tried`` and value.
+
+        Returns, in that order, each sum's attempt (an index into ``tried.flat``), its value, and
+        the sums themselves.
+        """
+        sizes = self._sizes[tried]
+        first = sizes.cumsum().reshape(tried.shape) - sizes
+        row_starts, tallies = rows * len(self._sizes), tallies.take(rows, axis=1)
+        bins = np.empty((tried.shape[1], len(rows)), np.intp)
+        for found, feature, offset in zip(bins, tried.T, first.T):
+            np.add(offset[node], self._ranks[row_starts + feature[node]], out=found)
+        used = _renumber(bins, sizes.sum())
+        sums = np.zeros((len(tallies), len(used)))
+        for found in bins:
+            for total, weights in zip(sums, tallies):
+                np.add.at(total, found, weights)
+        per_attempt = np.diff(np.searchsorted(used, first.ravel()), append=len(used))
+        attempt = np.repeat(np.arange(tried.size), per_attempt)
+        return attempt, self._distinct[used + (self._starts[tried] - first).take(attempt)], sums
+
+
+def _renumber(bins: np.ndarray, possible: int) -> np.ndarray:
+    """Return the distinct bins, and replace each bin by its place among them."""
+    if possible > 32 * bins.size:
+        used, bins[:] = np.unique(bins, return_inverse=True)
+        return used
+    seen, places = np.zeros(possible, bool), np.empty(possible, np.int32)
+    seen[bins] = True
+    used = np.flatnonzero(seen)
+    places[used] = np.arange(len(used))
+    bins[:] = places[bins]
+    return used
+
+
+def gini_decrease(left_weight, left_positives, weight, positives):
+    """The weighted Gini impurity that a split removes; for arrays and Spark columns alike."""
+    right_share = (positives - left_positives) / (weight - left_weight)
+    gap = left_positives / left_weight - right_share
+    return 2 * gap * gap * left_weight * (weight - left_weight) / weight

@@ -1,17 +1,17 @@
-"""What one task does with its share of the rows: weigh them, split them and walk them down.
+"""How trees are stored: a table with one row per crown and per branch, holding its packed nodes."""
 
-Rows are distinct feature vectors with their numbers of negatives and positives. Under a tree's
-bootstrap each has three tallies: its total ``weight``, that of its ``positives``, and the training
-``rows`` drawn. A part of a tree is an array of nodes in which the right child follows the left.
-"""
-
-import math
-from collections.abc import Sequence
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from riskloom.models.forest.settings import ForestSettings
+# ``branch`` is the crown node that a part hangs from, ``gains`` the impurity each feature removed.
+PARTS_SCHEMA = "tree INT, branch INT, size INT, nodes BINARY, gains ARRAY<DOUBLE>"
+CROWN = -1
 
+# A row goes to node ``left`` if its feature is at most the threshold, and else to ``left + 1``.
+# ``share`` is that of label 1; ``depth`` and ``parent_rows`` tell which smaller forests have it.
 NODE = np.dtype(
     [
         ("feature", "<i4"),
@@ -26,173 +26,31 @@ NODE = np.dtype(
 # In place of a feature: a final node, one where a branch is attached, and one yet to be split.
 LEAF, BRANCH, OPEN = -1, -2, -3
 
-# Up to this mean, Poisson draws are made for all rows at once by inverting the distribution.
-_FEW_COPIES = 100
-
-# Nodes are given up as inseparable once each feature has been drawn this often in vain.
-_PATIENCE = 30
-
-
-def root(feature: int) -> np.ndarray:
-    """A tree of one node."""
-    return np.array([(feature, 0, 0, 0, np.inf, 0)], NODE)
-
-
-def bootstrap(hashes: np.ndarray, counts: np.ndarray, seed: int, tree: int) -> np.ndarray:
-    """The rows' tallies under a Poisson bootstrap that any task can repeat from their hashes."""
-    keys = hashes ^ np.random.default_rng([seed, tree]).integers(2**63, size=(2, 1), dtype="u8")
-    keys, means = keys.ravel(), counts.ravel()
-    # The mixing constants of SplitMix64 (Steele, Lea and Flood, 2014).
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        keys = (keys ^ (keys >> shift)) * factor
-
-    draws = np.zeros(len(means), np.int64)
-    for at in np.flatnonzero(means > _FEW_COPIES):
-        draws[at] = np.random.default_rng(keys[at]).poisson(means[at])
-    rising = np.flatnonzero((means > 0) & (means <= _FEW_COPIES))
-    chance, left_over = np.exp(-means[rising]), (keys[rising] >> 24) / 2**40
-    while len(rising):
-        more = left_over >= chance
-        rising, left_over = rising[more], (left_over - chance)[more]
-        draws[rising] += 1
-        chance = chance[more] * means[rising] / draws[rising]
-
-    draws = draws.reshape(counts.shape)
-    drawn = np.minimum(draws, counts).sum(axis=0)
-    return np.stack([draws.sum(axis=0), draws[1], drawn], dtype=float)
-
-
-def draw_features(random: np.random.Generator, nodes: int, width: int) -> np.ndarray:
-    """For each node, the square root of ``width`` features that its split may use."""
-    return random.random((nodes, width)).argsort(axis=1)[:, : math.isqrt(width)]
-
-
-class RankedValues:
-    """A rows-by-features array, each value replaced by its rank among its feature's values."""
-
-    def __init__(self, values: np.ndarray):
-        self.values, columns = np.ascontiguousarray(values), np.ascontiguousarray(values.T)
-        distinct = [np.unique(column) for column in columns]
-        self._distinct = np.concatenate(distinct)
-        self._sizes = np.array(list(map(len, distinct)))
-        self._starts = self._sizes.cumsum() - self._sizes
-        ranks = np.empty(columns.shape, np.min_scalar_type(self._sizes.max()))
-        for rank, known, column in zip(ranks, distinct, columns):
-            rank[:] = np.searchsorted(known, column)
-        self._ranks = ranks.T.ravel()
 
-    def tally(self, tallies, rows, node, tried) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Add up the tallies of ``rows`` by their ``node``, each feature it ``tried`` and value.
+def new_node(state: int, depth: int = 0, parent_rows: float = np.inf, share: float = 0) -> np.void:
+    """A node without children; by default a root."""
+    return np.void((state, 0, 0, depth, parent_rows, share), NODE)
 
-        Returns, in that order, each sum's place in ``tried.flat``, its value, and the sums.
-        """
-        sizes = self._sizes[tried]
-        first = sizes.cumsum().reshape(tried.shape) - sizes
-        row_starts, tallies = rows * len(self._sizes), tallies.take(rows, axis=1)
-        bins = np.empty((tried.shape[1], len(rows)), np.intp)
-        for found, feature, offset in zip(bins, tried.T, first.T):
-            np.add(offset[node], self._ranks[row_starts + feature[node]], out=found)
-        used = _renumber(bins, sizes.sum())
-        sums = np.zeros((len(tallies), len(used)))
-        for found in bins:
-            for total, weights in zip(sums, tallies):
-                np.add.at(total, found, weights)
-        per_place = np.diff(np.searchsorted(used, first.ravel()), append=len(used))
-        place = np.repeat(np.arange(tried.size), per_place)
-        return place, self._distinct[used + (self._starts[tried] - first).take(place)], sums
 
+def part_row(tree: int, branch: int, nodes: np.ndarray, gains: np.ndarray) -> pa.Table:
+    """One row of the table of parts."""
+    numbers = {"tree": tree, "branch": branch, "size": len(nodes)}
+    return pa.table(
+        {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
+        | {"nodes": [nodes.tobytes()], "gains": [gains]}
+    )
 
-def _renumber(bins: np.ndarray, possible: int) -> np.ndarray:
-    """Return the distinct bins, and replace each bin by its place among them."""
-    if possible > 32 * bins.size:
-        used, bins[:] = np.unique(bins, return_inverse=True)
-        return used
-    seen, places = np.zeros(possible, bool), np.empty(possible, np.int32)
-    seen[bins] = True
-    used = np.flatnonzero(seen)
-    places[used] = np.arange(len(used))
-    bins[:] = places[bins]
-    return used
 
-
-def gini_decrease(left_weight, left_positives, weight, positives):
-    """The weighted Gini impurity that a split removes; for arrays and Spark columns alike."""
-    right_share = (positives - left_positives) / (weight - left_weight)
-    gap = left_positives / left_weight - right_share
-    return 2 * gap * gap * left_weight * (weight - left_weight) / weight
-
-
-def grow_branch(ranked, tallies, start, settings, random) -> tuple[np.ndarray, np.ndarray]:
-    """Grow the subtree below the node ``start``, all nodes of a level at once.
-
-    Returns its nodes and the impurity that each feature removed. A node whose drawn features are
-    all constant draws again.
-    """
-    values, rows = ranked.values, np.flatnonzero(tallies[0])
-    nodes, size = np.zeros(2 * len(rows) + 1, NODE), 1
-    nodes[0], nodes["feature"] = start, LEAF
-    gains = np.zeros(values.shape[1])
-    ids, node = np.zeros(1, np.int64), np.zeros(len(rows), np.int64)
-    totals, idle_draws = tallies.sum(axis=1, keepdims=True), 0
-    while True:
-        nodes["share"][ids] = totals[1] / np.maximum(totals[0], 1)
-        growing = np.append(settings.may_split(nodes["depth"][ids], *totals), False)
-        if not growing.any() or idle_draws > _PATIENCE * values.shape[1]:
-            return nodes[:size], gains
-        staying = np.flatnonzero(growing[node])
-        rows, node = rows[staying], (growing.cumsum() - 1)[node[staying]]
-        ids, totals = ids[growing[:-1]], totals[:, growing[:-1]]
-
-        tried = draw_features(random, len(ids), values.shape[1])
-        tallied = ranked.tally(tallies, rows, node, tried)
-        constant = np.flatnonzero(np.bincount(tallied[0] // tried.shape[1]) == tried.shape[1])
-        best = _best_splits(tried, tallied, totals, settings.min_leaf)
-        split, feature, threshold, left, gain = best
-        gains += np.bincount(feature, gain, len(gains))
-        idle_draws = 0 if len(split) else idle_draws + tried.shape[1]
-
-        parents, children = ids[split], size + np.arange(2 * len(split))
-        nodes["feature"][parents], nodes["threshold"][parents] = feature, threshold
-        nodes["left"][parents] = children[::2]
-        nodes["depth"][children] = np.repeat(nodes["depth"][parents] + 1, 2)
-        nodes["parent_rows"][children] = np.repeat(totals[2, split], 2)
-        size += len(children)
-
-        # Rows move on to a child, stay with a node that draws again, or end at place -1.
-        place = np.full(len(ids), -1)
-        place[split] = 2 * np.arange(len(split))
-        place[constant] = len(children) + np.arange(len(constant))
-        column, limit = np.zeros(len(ids), np.intp), np.full(len(ids), np.inf, np.float32)
-        column[split], limit[split] = feature, threshold
-        node = place[node] + (values.take(rows * values.shape[1] + column[node]) > limit[node])
-        sides = np.stack([left, totals[:, split] - left], axis=2).reshape(len(totals), -1)
-        ids, totals = np.append(children, ids[constant]), np.hstack([sides, totals[:, constant]])
-
-
-def _best_splits(tried, tallied, totals, min_leaf):
-    """For each node that has an allowed split: feature, threshold, left tallies and gain."""
-    place, value, sums = tallied
-    repeated = np.repeat(totals, tried.shape[1], axis=1)
-    before = repeated.cumsum(axis=1) - repeated
-    cut = np.flatnonzero(place[1:] == place[:-1])
-    node = place[cut] // tried.shape[1]
-    left = sums.cumsum(axis=1).take(cut, axis=1) - before.take(place[cut], axis=1)
-    whole = totals.take(node, axis=1)
-    allowed = np.minimum(left[2], whole[2] - left[2]) >= min_leaf
-    gain = np.where(allowed, gini_decrease(left[0], left[1], whole[0], whole[1]), -1.0)
-
-    highest = np.zeros(len(tried))
-    np.maximum.at(highest, node, gain)
-    best = np.flatnonzero(gain == highest[node])
-    best = best[np.diff(node[best], prepend=-1) > 0]
-    low, high = value[cut[best]], value[cut[best] + 1]
-    middle = low / 2 + high / 2
-    threshold = np.where(middle < high, middle, low)
-    return node[best], tried.take(place[cut[best]]), threshold, left[:, best], gain[best]
+def fetch_trees(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Each tree's crown with the given branches grafted on; the caller has checked their size."""
+    found = defaultdict(dict)
+    for tree, branch, nodes in parts.select("tree", "branch", "nodes").collect():
+        found[tree][branch] = np.frombuffer(nodes, NODE).copy()
+    return {tree: _graft(found[tree].pop(CROWN), found[tree]) for tree in sorted(found)}
 
 
 def descend(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The node at which each row stops."""
+    """The node at which each row of a rows-by-features array stops."""
     feature, threshold, left = (nodes[field].copy() for field in ("feature", "threshold", "left"))
     stops = np.zeros(len(values), np.int64)
     rows, at = np.arange(len(values)), stops
@@ -203,36 +61,10 @@ def descend(nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return stops
 
 
-def votes(nodes: np.ndarray, tree: int, forests: Sequence[ForestSettings]) -> np.ndarray:
-    """What a row that stops at each node adds to each forest's sum of shares.
-
-    A node that a smaller forest lacks votes like its lowest ancestor that the forest has. If that
-    lies in another part of the tree, the vote is cast there.
-    """
-    own = np.arange(len(nodes))
-    inner = np.flatnonzero(nodes["feature"] >= 0)
-    parent = np.full(len(nodes), -1)
-    parent[nodes["left"][inner]] = parent[nodes["left"][inner] + 1] = inner
-    shares = np.append(nodes["share"], np.float32(0))
-    found = np.zeros((len(nodes), len(forests)), np.float32)
-    for column, forest in enumerate(forests):
-        if tree < forest.n_trees:
-            has = nodes["depth"] <= forest.depth_limit
-            has &= nodes["parent_rows"] >= forest.min_split
-            voter = np.append(np.where(has, own, parent), -1)
-            while not np.array_equal(voter, higher := voter[voter]):
-                voter = higher
-            found[:, column] = shares[voter[:-1]]
-    return found
-
-
-def graft(crown: np.ndarray, branches: dict[int, np.ndarray]) -> np.ndarray:
-    """One tree from a crown and the branches at its nodes."""
-    parts, size = [crown.copy()], len(crown)
+def _graft(crown: np.ndarray, branches: dict[int, np.ndarray]) -> np.ndarray:
+    size = len(crown)
     for at, branch in branches.items():
-        branch = branch.copy()
         branch["left"] += size - 1
-        parts[0][at] = branch[0]
-        parts.append(branch[1:])
+        crown[at] = branch[0]
         size += len(branch) - 1
-    return np.concatenate(parts)
+    return np.concatenate([crown, *[branch[1:] for branch in branches.values()]])

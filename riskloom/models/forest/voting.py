@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.forest import routing, trees
-from riskloom.models.forest.routing import Router
+from riskloom.models.forest.routing import Router, Vectors, matrix, parcels, record_layout, unpack
 from riskloom.models.forest.settings import ForestSettings
+from riskloom.models.forest.trees import NODE, descend
 
 # The nodes of a part of a tree, and what each of them adds to each forest's sum.
 _Voter = tuple[np.ndarray, np.ndarray]
@@ -27,19 +27,18 @@ def broadcast_votes(shared: Broadcast, forests: Sequence[ForestSettings], vector
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def forest_votes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        voters = [(nodes, trees.votes(nodes, no, forests)) for no, nodes in shared.value.items()]
+        voters = [_voter(nodes, tree, forests) for tree, nodes in shared.value.items()]
         for column in columns:
-            yield _as_lists(_count(voters, routing.matrix(column)))
+            yield _as_lists(_count(voters, matrix(column)))
 
     return forest_votes(vector)
 
 
 def shuffled_votes(
-    vectors: DataFrame, branches: DataFrame, router: Router, forests: Sequence[ForestSettings]
+    vectors: Vectors, branches: DataFrame, router: Router, forests: Sequence[ForestSettings]
 ) -> DataFrame:
     """``(key, votes)`` for each of the ``vectors``, from the branch it falls in on every tree."""
-    size, width = routing.shape(vectors)
-    visitor = routing.record_layout(width)
+    visitor = record_layout(vectors.width)
     ballot = np.dtype([("key", "<i8"), ("votes", "<f8", (len(forests),))])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,18 +48,18 @@ def shuffled_votes(
             for run in runs:
                 held = run.num_rows - run["tree"].null_count
                 for at, tree in enumerate(run["tree"][:held].to_pylist()):
-                    nodes = routing.unpack(run["parcel"][at : at + 1], trees.NODE)
-                    voters.append((nodes, trees.votes(nodes, tree, forests)))
-                visitors = routing.unpack(run["parcel"][held:], visitor)
+                    nodes = unpack(run["parcel"][at : at + 1], NODE)
+                    voters.append(_voter(nodes, tree, forests))
+                visitors = unpack(run["parcel"][held:], visitor)
                 ballots = np.empty(len(visitors), ballot)
                 ballots["key"] = visitors["key"]
                 ballots["votes"] = _count(voters, visitors["vector"].copy())
                 sizes = pc.binary_length(run["parcel"][held:]).to_numpy() // visitor.itemsize
-                answers = routing.parcels(ballots, sizes)
+                answers = parcels(ballots, sizes)
                 yield pa.record_batch({"sender": run["sender"][held:], "parcel": answers})
 
     def add_up(answers: pa.Table) -> pa.Table:
-        ballots = routing.unpack(answers["parcel"], ballot)
+        ballots = unpack(answers["parcel"], ballot)
         keys, places = np.unique(ballots["key"], return_inverse=True)
         sums = np.stack([np.bincount(places, votes) for votes in ballots["votes"].T], axis=1)
         return pa.table({"key": keys, "votes": _as_lists(sums)})
@@ -68,9 +67,9 @@ def shuffled_votes(
     planted = branches.selectExpr(
         f"tree DIV {router.grove_size} AS grove", "branch", "tree", "nodes AS parcel"
     )
-    visits = router.route(vectors).unionByName(planted, allowMissingColumns=True)
+    visits = router.route(vectors.rows).unionByName(planted, allowMissingColumns=True)
     return (
-        router.deliver(visits, size)
+        router.deliver(visits, vectors.size)
         .sortWithinPartitions("grove", "branch", F.isnull("tree"))
         .mapInArrow(walk, "sender BIGINT, parcel BINARY")
         .groupBy("sender")
@@ -78,6 +77,29 @@ def shuffled_votes(
     )
 
 
+def _voter(nodes: np.ndarray, tree: int, forests: Sequence[ForestSettings]) -> _Voter:
+    """Work out what a row that stops at each node adds to each forest's sum of shares.
+
+    A node that a smaller forest lacks votes like its lowest ancestor that the forest has. If that
+    lies in another part of the tree, the vote is cast there.
+    """
+    own = np.arange(len(nodes))
+    inner = np.flatnonzero(nodes["feature"] >= 0)
+    parent = np.full(len(nodes), -1)
+    parent[nodes["left"][inner]] = parent[nodes["left"][inner] + 1] = inner
+    shares = np.append(nodes["share"], np.float32(0))
+    found = np.zeros((len(nodes), len(forests)), np.float32)
+    for column, forest in enumerate(forests):
+        if tree < forest.n_trees:
+            has = nodes["depth"] <= forest.depth_limit
+            has &= nodes["parent_rows"] >= forest.min_split
+            voter = np.append(np.where(has, own, parent), -1)
+            while not np.array_equal(voter, higher := voter[voter]):
+                voter = higher
+            found[:, column] = shares[voter[:-1]]
+    return nodes, found
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut wherever the grove or the branch changes."""
     for batch in batches:
@@ -89,7 +111,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count(voters: list[_Voter], values: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(values), voters[0][1].shape[1]))
     for nodes, votes in voters:
-        sums += votes.take(trees.descend(nodes, values), axis=0)
+        sums += votes.take(descend(nodes, values), axis=0)
     return sums
 
 

@@ -8,8 +8,8 @@ from riskloom.operators.frames import numeric_columns, snap_zeros, sums, with_ev
 from riskloom.schema import KEY_MEASURES, MEASURES, TARGET
 from riskloom.session import map_concurrently
 from riskloom.sources.csv_files import read_csv_with_header
-from riskloom.sources.scratch import materialize, new_folder
-from riskloom.sources.sinks import write_csv, write_parquet
+from riskloom.sources.scratch import materialize
+from riskloom.sources.sinks import write_csv
 
 
 def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataF
     Returns ``column_profile``. The text is parsed once into a columnar copy, and all quantiles,
     histograms, densities and boxes come from one count of its values.
     """
-    table = write_parquet(read_csv_with_header(spark, input_dir), new_folder(spark, "explored"))
+    table = materialize(read_csv_with_header(spark, input_dir))
     columns = numeric_columns(table)
     labelled = table.withColumn("label", table[TARGET])
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import monitoring, service_logs
-from riskloom.operators.monitoring import REQUEST_LABELS
+from riskloom.operators.monitoring import REQUEST_LABELS, with_rate, with_rate_and_p95
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, first_deliveries, read_stream
-from riskloom.streaming.stored_tables import StoredTable, maintain, running_totals
+from riskloom.streaming.stored_tables import StoredTable, maintain, totals_table
 
 
 def ingest_logs(
@@ -26,7 +26,7 @@ def count_requests(
     spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the number of requests per method, endpoint and status in ``request_counts``."""
-    table = running_totals("request_counts", monitoring.request_counts, REQUEST_LABELS)
+    table = totals_table("request_counts", monitoring.request_counts, REQUEST_LABELS)
     return maintain(_events(spark, input_path, pace, *REQUEST_LABELS), [table], output_dir, pace)
 
 
@@ -34,7 +34,7 @@ def track_latencies(
     spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each endpoint's cumulative latency histogram in ``latency_buckets``."""
-    table = running_totals("latency_buckets", monitoring.latency_buckets, ["endpoint"])
+    table = totals_table("latency_buckets", monitoring.latency_buckets, ["endpoint"])
     events = _events(spark, input_path, pace, "endpoint", "latency_s")
     return maintain(events, [table], output_dir, pace)
 
@@ -55,11 +55,11 @@ def run_dashboard(
     Maintains ``request_rates``, by method, endpoint and status, and ``latencies``, by endpoint,
     which is returned.
     """
-    latencies = running_totals(
+    latencies = totals_table(
         "latencies",
         monitoring.latency_windows,
         ["window_end", "endpoint"],
-        finish=monitoring.with_rate_and_p95,
+        finish=with_rate_and_p95,
     )
     events = _events(spark, input_path, pace, "ts", *REQUEST_LABELS, "latency_s")
     return maintain(events, [latencies, _request_rates()], output_dir, pace)
@@ -67,9 +67,7 @@ def run_dashboard(
 
 def _request_rates() -> StoredTable:
     keys = ["window_end", *REQUEST_LABELS]
-    return running_totals(
-        "request_rates", monitoring.request_windows, keys, finish=monitoring.with_rate
-    )
+    return totals_table("request_rates", monitoring.request_windows, keys, finish=with_rate)
 
 
 def _events(spark: SparkSession, path: str, pace: Pace, *columns: str) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.operators.cleaning import with_label
 from riskloom.plans.ingest import ingest_files
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, first_deliveries, read_stream
-from riskloom.streaming.stored_tables import maintain, running_totals
+from riskloom.streaming.stored_tables import maintain, totals_table
 
 
 def serve_requests(
@@ -55,7 +55,7 @@ def count_rejections(
 
     validated = requests.validate(_requests(spark, input_path, pace))
     extremes = {"first_ts": "min", "last_ts": "max"}
-    table = running_totals("outcomes", count, ["site_id", "outcome"], extremes)
+    table = totals_table("outcomes", count, ["site_id", "outcome"], extremes)
     return maintain(validated.select("site_id", "outcome", "ts"), [table], output_dir, pace)
 
 

@@ -76,7 +76,7 @@ class StoredTable:
             )
 
 
-def running_totals(
+def totals_table(
     name: str,
     aggregate: Step,
     keys: Sequence[str],
