@@ -74,7 +74,19 @@ def compare_candidates(
         .withColumn("settings", F.struct(*settings))
         .join(held_out(results).drop("fold"), "run_id", "left")
         .fillna(0, ["n"])
-        .withColumn("selected", F.isnotnull("roc_auc") & (_rank_in_session("roc_auc") == 1))
+        .withColumn("selected", _wins_session("roc_auc"))
+    )
+
+
+def compare_by_folds(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Like :func:`compare_candidates`, but ``selected`` by the mean ROC AUC of the folds.
+
+    The test rows then play no part in the choice, so the winner's test metrics are unbiased.
+    """
+    return (
+        compare_candidates(runs, results)
+        .join(fold_averages(cross_validated(results), ["run_id"]), "run_id", "left")
+        .withColumn("selected", _wins_session("mean_roc_auc"))
     )
 
 
@@ -128,6 +140,10 @@ def run_records(comparison: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _wins_session(measure: str) -> Column:
+    return F.isnotnull(measure) & (_rank_in_session(measure) == 1)
+
+
 def _rank_in_session(measure: str) -> Column:
     """Highest first, and the earlier run among values that differ only by summation order."""
     best_first = [F.round(measure, 12).desc_nulls_last(), "run_id"]

@@ -1,11 +1,14 @@
 """Batch scoring of exams, and bulk validation of stored requests."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.store import load_scorer
 from riskloom.operators import requests
 from riskloom.schema import FEATURES
+from riskloom.sources.json_files import records_table
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_parquet
 from riskloom.sources.tables import read_as, spread
@@ -20,6 +23,14 @@ def score_exams(
     return write_parquet(score(records).drop(*FEATURES), f"{output_dir}/predictions")
 
 
+def predict_records(
+    spark: SparkSession, model_path: str, records: Mapping | Sequence[Mapping]
+) -> list[int]:
+    """The predicted class of one record or of each of a few, for trying a model out."""
+    scored = load_scorer(spark, model_path)(records_table(spark, records))
+    return [row.prediction for row in scored.orderBy("item_no").collect()]
+
+
 def validate_stored_requests(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Sort stored requests into those that can be scored and those that cannot.
 

@@ -84,6 +84,14 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.write_comparison(_comparison(spark, data_dir), new_folder(spark, "reports"))
 
 
+def select_by_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's candidates, the winner chosen on the folds so that its test score is fair."""
+    results = materialize(run_results(_scored(spark, data_dir)))
+    return experiments.compare_by_folds(_runs(spark, data_dir), results).selectExpr(
+        "run_id", "session_id", "model_name", "mean_roc_auc AS cv_roc_auc", "roc_auc", "selected"
+    )
+
+
 def best_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON record for each session's winner, and return it flat as it reads back."""
     records = report.write_metadata(_comparison(spark, data_dir), new_folder(spark, "reports"))

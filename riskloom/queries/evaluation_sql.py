@@ -93,11 +93,13 @@ WITH {_SCORED}, vals AS (SELECT run_id, label, score AS v FROM scored)
 SELECT * EXCLUDE (outliers_low, outliers_high), outliers_low + outliers_high AS outliers
 FROM {boxes_by("run_id, label", "vals")}"""
 
-RANKED_GRID_CELLS = f"""
-WITH averages AS (
+_FOLD_AVERAGES = f"""averages AS (
     SELECT run_id, avg(accuracy) AS mean_accuracy,
         if(count(roc_auc) = count(*), avg(roc_auc), NULL) AS mean_roc_auc
-    FROM ({FOLD_METRICS}) GROUP BY run_id)
+    FROM ({FOLD_METRICS}) GROUP BY run_id)"""
+
+RANKED_GRID_CELLS = f"""
+WITH {_FOLD_AVERAGES}
 SELECT run_id, session_id, {_SETTINGS}, mean_accuracy, mean_roc_auc,
     row_number() OVER (PARTITION BY session_id
         ORDER BY round(mean_roc_auc, 12) DESC NULLS LAST, run_id)::INT AS cell_rank
@@ -109,6 +111,13 @@ SELECT run_id, session_id, model_name, coalesce(n, 0) AS n, {_METRICS},
         ORDER BY round(roc_auc, 12) DESC NULLS LAST, run_id) = 1 AS selected
 FROM model_runs LEFT JOIN ({HOLDOUT_METRICS}) USING (run_id) WHERE model_name <> 'grid_cell'"""
 
+CANDIDATES_BY_FOLDS = f"""
+WITH {_FOLD_AVERAGES}
+SELECT run_id, session_id, model_name, mean_roc_auc AS cv_roc_auc, roc_auc,
+    cv_roc_auc IS NOT NULL AND row_number() OVER (PARTITION BY session_id
+        ORDER BY round(cv_roc_auc, 12) DESC NULLS LAST, run_id) = 1 AS selected
+FROM ({COMPARED_CANDIDATES}) LEFT JOIN averages USING (run_id)"""
+
 WINNER_METADATA = f"""
 SELECT session_id, run_id,
     if(model_name = 'logistic_regression', 'Logistic Regression', 'Random Forest') AS algorithm,

@@ -1,6 +1,7 @@
 """Reading a folder as a stream and running a query on it."""
 
 import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -73,9 +77,10 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, p
     """Run a query until its pace ends it, resuming from the progress kept with its output."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(**trigger)
-    unless_chosen = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
-    with temporary_settings(spark, unless_chosen):
-        query = writer.start()
+    with _starting:
+        unless_set = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        with temporary_settings(spark, unless_set):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -7,8 +7,6 @@ from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import build_session
 from tests import awkward_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +15,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            # The tables are tiny, so quick compilation beats good compilation.
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.

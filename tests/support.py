@@ -48,7 +48,7 @@ def rows_of(table) -> list[tuple]:
 
 def assert_same_rows(actual, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ in their last digits."""
-    actual = actual.toArrow()
+    actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for name, ours, theirs in zip(actual.column_names, _sorted(actual), _sorted(expected)):

@@ -1,5 +1,6 @@
 """JSON requests, compared with Python's own JSON parser."""
 
+import json
 import random
 from collections import defaultdict
 
@@ -9,9 +10,10 @@ import pytest
 
 from riskloom.operators.frames import small_table
 from riskloom.operators.requests import scan_records, validate
-from riskloom.plans.predict import validate_stored_requests
+from riskloom.plans.predict import predict_records, validate_stored_requests
 from riskloom.queries import cleaning_sql, serving, streams
 from riskloom.schema import FEATURES
+from riskloom.sources.json_files import read_record_files
 from tests import awkward_tables, by_hand
 from tests.support import read_pandas, rows_of, run_sql
 
@@ -43,6 +45,22 @@ def test_records_are_read_by_field_name(spark, data_dir, requests):
     assert rows_of(serving.json_records_scan(spark, data_dir)) == expected
 
 
+def test_records_from_files_and_from_python(spark, data_dir, models, tmp_path):
+    # Made-up exams: one with codes that no model knows, one at high risk, one nearly empty.
+    unseen = awkward_tables.RECORD | {"slope": 44, "thal": 55}
+    at_risk = awkward_tables.RECORD | {"cp": 4, "ca": 3, "thal": 7, "oldpeak": 5, "exang": True}
+    records = [unseen, at_risk, {"age": "70", "remark": "new"}]
+    (tmp_path / "exams.json").write_text(f"{json.dumps(records)}\n\n{json.dumps(unseen)}\n")
+    features = [row[1:] for row in by_hand.records(json.dumps(records))]
+    found = read_record_files(spark, str(tmp_path)).select(*FEATURES).collect()
+    assert list(map(tuple, found)) == [*features, features[0]]
+
+    path = f"{data_dir}/saved_models.parquet"
+    expected = [answer(models[-1], dict(zip(FEATURES, row)))[0] for row in features]
+    assert predict_records(spark, path, records) == expected
+    assert predict_records(spark, path, unseen) == expected[:1]
+
+
 def test_validation_names_the_first_fault(spark, data_dir, requests):
     expected = [(row["request_id"], *by_hand.validate(row["payload"])[:2]) for row in requests]
     assert {outcome for _, outcome, _ in expected} == set(STATUS)
