@@ -12,8 +12,10 @@ from riskloom.operators.frames import missing_as_null, snap_zeros, stack_numbers
 
 
 def head_rows(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
-    """The rows with the lowest keys, found without sorting the table."""
-    return missing_as_null(rows).orderBy(quoted(key)).limit(count)
+    """The rows with the lowest keys. Only the key column is read in full."""
+    column = F.col(quoted(key))
+    lowest = [row[0] for row in rows.select(column).orderBy(column).take(count)]
+    return missing_as_null(rows.where(column.isin(lowest))).orderBy(column).limit(count)
 
 
 def table_shape(rows: DataFrame) -> DataFrame:

@@ -78,17 +78,21 @@ def _deal(rows: DataFrame, key: str, salt: str, part_sizes: _PartSizes) -> Colum
     before = list(accumulate((counted.get(number, 0) for number in range(2 * _SLICES)), initial=0))
     negatives = before[_SLICES]
     sizes = part_sizes(negatives, before[-1] - negatives)
-    ends = [(of, taken) for of in (0, 1) for taken in accumulate(sizes[of][:-1])]
-    last_rows = _ranked_rows(drawn, before, {of * negatives + taken for of, taken in ends if taken})
-
-    part = F.lit(0)
-    for of, taken in ends:
-        beyond = label == of
-        if taken:
-            last = last_rows[of * negatives + taken]
-            beyond &= draw > F.when(row_key > last.key, last.draw - 1).otherwise(last.draw)
-        part += beyond.cast("int")
-    return part
+    ends = [
+        {part: first + taken for part, taken in enumerate(accumulate(own[:-1])) if taken}
+        for first, own in zip((0, negatives), sizes)
+    ]
+    last_rows = _ranked_rows(drawn, before, {rank for own in ends for rank in own.values()})
+
+    def part_in_class(of: int) -> Column:
+        found = F.lit(len(sizes[of]) - 1)
+        for part, rank in reversed(ends[of].items()):
+            last = last_rows[rank]
+            highest_draw = F.when(row_key > last.key, last.draw - 1).otherwise(last.draw)
+            found = F.when(draw <= highest_draw, part).otherwise(found)
+        return found
+
+    return F.when(label == 0, part_in_class(0)).otherwise(part_in_class(1))
 
 
 def _ranked_rows(drawn: DataFrame, before: list[int], ranks: set[int]) -> dict[int, Row]:

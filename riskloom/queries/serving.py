@@ -7,6 +7,7 @@ from riskloom.models.saved import SavedModel, score_with_every_model
 from riskloom.operators import requests
 from riskloom.operators.cleaning import with_label
 from riskloom.operators.metrics import CELLS, evaluate, mark_best
+from riskloom.operators.ordering import Ordering
 from riskloom.plans import predict
 from riskloom.schema import FEATURES
 from riskloom.sources.scratch import new_folder
@@ -30,8 +31,8 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     exams = read_table(spark, data_dir, "exams")
     models = read_table(spark, data_dir, "saved_models")
     scored = score_with_every_model(with_label(spread(exams)), models)
-    results = evaluate(scored, ["model_id"], size=exams.count() * models.count())
-    return mark_best(results.drop(*CELLS), "roc_auc", "model_id")
+    ordering = Ordering.plan(scored, ["model_id"], ["score"], size=exams.count() * models.count())
+    return mark_best(evaluate(scored, ["model_id"], ordering).drop(*CELLS), "roc_auc", "model_id")
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
