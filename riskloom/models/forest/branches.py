@@ -11,9 +11,6 @@ from riskloom.models.forest.settings import ForestSettings
 from riskloom.models.forest.tallies import RankedValues, bootstrap, draw_features, gini_decrease
 from riskloom.models.forest.trees import LEAF, NODE, PARTS_SCHEMA, part_row
 
-# Nodes are given up as inseparable once each feature has been drawn this often in vain.
-_PATIENCE = 30
-
 
 class _Level(NamedTuple):
     """The nodes being grown, their summed tallies, and each row's place among them, or -1."""
@@ -73,22 +70,25 @@ def _grow(
     settings: ForestSettings,
     random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One subtree, a level at a time: its nodes, and the impurity that each feature removed."""
+    """One subtree, a level at a time: its nodes, and the impurity that each feature removed.
+
+    A node whose drawn features are all constant draws again; its vectors differ somewhere.
+    """
     rows, width = np.flatnonzero(tallies[0]), ranked.values.shape[1]
     nodes, gains = np.zeros(2 * len(rows) + 1, NODE), np.zeros(width)
     nodes[0], nodes["feature"] = start, LEAF
     level = _Level(np.array([0]), tallies.sum(axis=1, keepdims=True), rows, np.zeros_like(rows))
-    size, idle_draws = 1, 0
+    size = 1
     while True:
         nodes["share"][level.ids] = level.totals[1] / np.maximum(level.totals[0], 1)
-        level = level.only(settings.may_split(nodes["depth"][level.ids], *level.totals))
-        if not len(level.ids) or idle_draws > _PATIENCE * width:
+        separable = np.bincount(level.places + 1, minlength=len(level.ids) + 1)[1:] > 1
+        level = level.only(separable & settings.may_split(nodes["depth"][level.ids], *level.totals))
+        if not len(level.ids):
             return nodes[:size], gains
 
         tried = draw_features(random, len(level.ids), width)
         splits, constant = _best_splits(ranked, tallies, level, tried, settings.min_leaf)
         gains += np.bincount(splits.feature, splits.gain, width)
-        idle_draws = 0 if len(splits.places) else idle_draws + tried.shape[1]
 
         parents, children = level.ids[splits.places], size + np.arange(2 * len(splits.places))
         nodes["feature"][parents], nodes["threshold"][parents] = splits.feature, splits.threshold

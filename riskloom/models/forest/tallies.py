@@ -47,6 +47,8 @@ class RankedValues:
     """A rows-by-features array, each value replaced by its rank among its feature's values."""
 
     def __init__(self, values: np.ndarray):
+        if np.isnan(values).any():
+            raise ValueError("Features must not be NaN; fill them before training")
         self.values, columns = np.ascontiguousarray(values), np.ascontiguousarray(values.T)
         distinct = [np.unique(column) for column in columns]
         self._distinct = np.concatenate(distinct)

@@ -53,7 +53,6 @@ def tune_forest(
     Returns the cells with their mean metrics.
     """
     folds = Folds.deal(read_training_exams(spark, input_path), KEY)
-    cells = rank_cells(grid, folds.search_forests(grid))
-    best = grid[cells.where("best").first().cell_no - 1]
+    cells, best = rank_cells(grid, folds.search_forests(grid))
     save_pipeline(folds.fit(ForestClassifier(best)), model_dir)
     return cells
