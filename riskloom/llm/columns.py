@@ -1,0 +1,30 @@
+"""Column helpers for operators that pass a caller's own columns through."""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def private_name(purpose: str) -> str:
+    """A name for a working column that no table has."""
+    return f"_{purpose}_{uuid.uuid4().int % 10**12}"
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array constant that takes one call to build, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"ARRAY<{element_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys``, null being equal to null. The columns of ``rows`` keep their order."""
+    renamed = {key: private_name("key") for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
