@@ -1,9 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import json
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,11 +57,14 @@ def assert_same_rows(actual, expected: pa.Table) -> None:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
+def plan_of(table) -> str:
+    """The physical plan as text."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_scalable_plan(table) -> None:
     """No join of all pairs, no window over a whole table, and no row-by-row Python."""
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    plan = printed.getvalue()
+    plan = plan_of(table)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
