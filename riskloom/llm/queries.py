@@ -1,10 +1,13 @@
 """The corpus operators, with production settings, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import mixing, packing, repetition, sharding, token_store
+from riskloom.llm import language, mixing, packing, pii, repetition, sharding, token_store
 from riskloom.llm.batches import whole_text
+from riskloom.llm.embedding_duplicates import embedding_duplicates
+from riskloom.llm.language_model import LanguageModel
+from riskloom.llm.near_duplicates import near_duplicate_groups
 from riskloom.llm.tokens import Vocabulary
 from riskloom.sources.scratch import new_folder
 from riskloom.sources.tables import spread, table_path
@@ -27,6 +30,19 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
 
 
+def personal_data_model(spark: SparkSession) -> pii.SpanModel:
+    """The production span model. No spans of the corpus are labelled, so it learns made-up ones."""
+    return pii.SpanModel.train(pii.made_up_examples(spark))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page; a row has a ``doc_id`` or a ``page_id``."""
+    docs = read_corpus_table(spark, data_dir)
+    pages = language.page_evidence(spread(read_corpus_table(spark, data_dir, "pages")))
+    evidence = language.document_evidence(spread(docs)).unionByName(pages, allowMissingColumns=True)
+    return language.identify_languages(evidence, ["doc_id", "page_id"], LanguageModel.train(docs))
+
+
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shards of equal bytes, and list what each shard holds."""
     docs = read_corpus_table(spark, data_dir)
@@ -41,6 +57,26 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of the verified ones."""
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(verified, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(read_corpus_table(spark, data_dir), personal_data_model(spark))
+    verified = F.filter("spans", lambda span: span.verified)
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(verified), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.cut_pieces(spread(read_corpus_table(spark, data_dir)), Vocabulary.load())
@@ -53,6 +89,11 @@ def repetition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.repetition_rules(spread(read_corpus_table(spark, data_dir)))
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.93 or more, and its component."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a token store, and give the checksum of each as it reads back."""
     docs, folder = spread(read_corpus_table(spark, data_dir)), new_folder(spark, "tokens")
@@ -65,3 +106,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
     return training_mix(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts whose five-word shingles are at least 0.8 similar."""
+    return near_duplicate_groups(spread(read_corpus_table(spark, data_dir)))

@@ -120,7 +120,7 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     with open_file(f"{address}/dictionary") as stream:
         dictionary = stream.read()
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
-        raise ValueError(f"The dictionary in {folder} is not the one that its frames were made with")
+        raise ValueError(f"The dictionary in {folder} is not the one that made its frames")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = _read_frames(records_of(batches), address, dictionary, manifest["id_type"])

@@ -44,7 +44,7 @@ class Vocabulary:
     def encode(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For each slice of the batches: its rows, the ids of their ``text``, and each one's bounds.
+        """For each slice of the batches: its rows, the ids of their ``text``, and their bounds.
 
         No special token is added except ``end_id``, so an empty text is that id alone.
         """
