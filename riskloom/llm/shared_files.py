@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -12,13 +13,13 @@ from riskloom.sources.tables import locate
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """The URI that Spark takes the path to mean, which is the same on every machine."""
+    """The path with the scheme and folder that Spark assumes, so the same on every machine."""
     files, location = locate(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return files.makeQualified(location).toString()
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
-    """Create an output folder and return its URI. A folder that holds anything is refused."""
+    """Create an output folder and return its full address. One that holds anything is refused."""
     files, location = locate(spark, folder)
     if files.exists(location) and files.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{folder} is not empty")
@@ -53,4 +54,4 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
 def _resolve(address: str) -> tuple[FileSystem, str]:
     scheme, _, rest = address.partition(":")
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else address)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
