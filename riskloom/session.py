@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
+FOREST_ROWS = "spark.riskloom.forestRows"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -29,6 +31,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """The number of independent jobs that are submitted at once."""
+    return int(spark.conf.get(CONCURRENT_JOBS, "6"))
+
+
+def forest_rows(spark: SparkSession) -> int:
+    """The labelled rows that a forest of unlimited depth, or one in a grid search, is fitted on."""
+    return int(spark.conf.get(FOREST_ROWS, "10000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Change settings of the session, and put back afterwards what it had."""
@@ -45,10 +62,15 @@ def temporary_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def map_concurrently(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int | None = None
+) -> list:
     """Run a Spark action per item, several at a time, so that short stages fill the cluster."""
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS, "6"))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(at_once or concurrent_jobs(spark)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [job.result() for job in running]
 
 

@@ -4,7 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"riskloom-{uuid.uuid4().hex}"
 
+# The tables that the running operator has made, if it is one that frees them.
+_interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this process's part of the shared scratch folder."""
@@ -26,7 +31,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table can be read column by column and tells the planner its true size.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, "table"))
+    folder = new_folder(rows.sparkSession, "table")
+    _interim_tables.get([]).append(folder)
+    return write_parquet(rows, folder)
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator store its result, and then delete the tables that it made on the way."""
+
+    @wraps(operator)
+    def tidy(*arguments, **options) -> DataFrame:
+        scope = _interim_tables.set(folders := [])
+        try:
+            lazy = operator(*arguments, **options)
+        finally:
+            _interim_tables.reset(scope)
+        result = materialize(lazy)
+        for folder in folders:
+            files, location = locate(result.sparkSession, folder)
+            files.delete(location, True)
+        return result
+
+    return tidy
 
 
 def discard_scratch(spark: SparkSession) -> None:

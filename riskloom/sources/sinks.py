@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.sources.tables import exists
 
-# Parquet otherwise buffers 100 rows before it looks at their size, too many if they hold trees.
+# Parquet otherwise buffers 100 rows before it looks at their size, too many if they are texts.
 _PARQUET_FORMAT = {"parquet.page.size.row.check.min": "1"}
 
 # Spark's text formats stop at milliseconds unless told otherwise.

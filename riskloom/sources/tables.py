@@ -38,6 +38,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder, which need not exist."""
+    files, location = locate(spark, folder)
+    entries = files.listStatus(location) if files.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
