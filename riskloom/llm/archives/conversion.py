@@ -22,7 +22,8 @@ from riskloom.llm.archives.streams import digest_of, open_archive, split_http
 from riskloom.llm.archives.warc import HTTP_RESPONSE, IDENTICAL_PAYLOAD, format_record
 from riskloom.llm.batches import batches_of, records_of
 from riskloom.llm.shared_files import claim_folder, create_file, list_files
-from riskloom.llm.skew import lookup, task_count
+from riskloom.operators.joins import lookup
+from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import materialize
 
 _CAPTURE_SCHEMA = (
@@ -71,7 +72,7 @@ def convert_archives(
     captures = files.mapInArrow(list_captures, _CAPTURE_SCHEMA)
     revisits = _revisits(materialize(captures.where(F.col("payload_bytes") >= min_revisit_bytes)))
     work = files.unionByName(revisits, allowMissingColumns=True)
-    by_file = work.repartition(task_count(work), "path").groupBy("path")
+    by_file = work.repartition(shuffle_partitions(spark), "path").groupBy("path")
     return materialize(by_file.applyInArrow(rewrite, _REPORT_SCHEMA))
 
 

@@ -10,7 +10,7 @@ from riskloom.llm.archives.streams import digest_of, open_archive, split_http
 from riskloom.llm.archives.warc import parse_records
 from riskloom.llm.batches import batches_of, records_of
 from riskloom.llm.shared_files import list_files
-from riskloom.llm.skew import lookup
+from riskloom.operators.joins import lookup
 from riskloom.sources.scratch import materialize
 
 # The columns that are read straight from a record's fields.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.skew import lookup
+from riskloom.operators.joins import lookup
 from riskloom.sources.scratch import materialize
 
 LINK_SCHEMA = "high LONG, low LONG"

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import let
 from riskloom.llm.batches import bounds_of
-from riskloom.llm.columns import let
 from riskloom.llm.components import connected_components, merge, with_component
 from riskloom.llm.cover_tree import SLACK, CoverTree, chord, close_nodes
-from riskloom.llm.skew import lookup, task_count
+from riskloom.operators.joins import lookup
+from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import materialize
 
 _MOST_CHILDREN = 16
@@ -171,7 +172,7 @@ def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFram
     def meet(pair: pa.Table) -> pa.Table:
         return _meet([CoverTree.from_bytes(tree) for tree in pair["tree"].to_pylist()], threshold)
 
-    tasks = task_count(points)
+    tasks = shuffle_partitions(points.sparkSession)
     by_cell = points.select("cell", "point", "copies", "unit").repartition(tasks, "cell")
     trees = by_cell.groupBy("cell").applyInArrow(build, "cell LONG, tree BINARY")
     return (

@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array, let, private_name
 from riskloom.llm.batches import slices, whole_text
-from riskloom.llm.columns import constant_array, join_null_safe, let, private_name
 from riskloom.llm.language_model import SLICE_BYTES, UNDETERMINED, LanguageModel
-from riskloom.llm.skew import lookup
+from riskloom.operators.joins import join_null_safe, lookup
 from riskloom.sources.scratch import materialize
 
 _NOT_TEXT = (

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array
 from riskloom.llm.batches import bounds_of, slices, whole_text
-from riskloom.llm.columns import constant_array
 
 # The ISO 639 code for an undetermined language. Under it all trigrams are equally likely, so it
 # wins where a text resembles none of the trained languages.

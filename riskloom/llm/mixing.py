@@ -7,10 +7,10 @@ rate is its quality, and taking documents by rising key is weighted sampling wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array, private_name
 from riskloom.llm.batches import whole_text
-from riskloom.llm.columns import constant_array, join_null_safe, private_name
 from riskloom.llm.prefix_sums import with_prefix_sum
-from riskloom.llm.skew import lookup
+from riskloom.operators.joins import join_null_safe, lookup
 from riskloom.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import private_name
 from riskloom.functions.sql_text import quoted
 from riskloom.llm.batches import binary_rows, id_and_text, slices, whole_text
-from riskloom.llm.columns import private_name
 from riskloom.llm.components import LINK_SCHEMA, connected_components, with_component
 from riskloom.llm.probminhash import REGISTER_TYPE, Shingles, group_similar, least_agreement, sketch
-from riskloom.llm.skew import lookup, task_count
+from riskloom.operators.joins import lookup
+from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import materialize
 
 _SLICE_BYTES = 1 << 18
@@ -214,7 +215,7 @@ def _verify(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             "doc_id",
             "text",
         )
-        .repartition(task_count(pools), "tile")
+        .repartition(shuffle_partitions(pools.sparkSession), "tile")
         .groupBy("tile")
         .applyInArrow(link, LINK_SCHEMA)
     )

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import private_name
 from riskloom.llm.batches import binary_rows, id_and_text, unroll
-from riskloom.llm.columns import private_name
 from riskloom.llm.prefix_sums import with_prefix_sum
 from riskloom.llm.tokens import ID_TYPE, Vocabulary
 from riskloom.operators.frames import small_table

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import let
+from riskloom.functions.columns import let
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
 

@@ -5,8 +5,8 @@ import codecs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import let
 from riskloom.llm.batches import whole_text
-from riskloom.llm.columns import let
 from riskloom.llm.pii.candidates import KINDS, candidates, running
 from riskloom.llm.pii.features import features
 from riskloom.llm.pii.model import SpanModel

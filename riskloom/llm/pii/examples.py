@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import constant_array, let
+from riskloom.functions.columns import constant_array, let
 from riskloom.llm.pii.candidates import digits_of, luhn_remainder
 from riskloom.llm.pii.features import CUES, HARMLESS_CUES
 

@@ -7,8 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import constant_array, private_name
-from riskloom.llm.skew import draw, task_count
+from riskloom.functions.columns import constant_array, private_name
+from riskloom.operators.joins import draw
+from riskloom.session import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 32
 
@@ -28,7 +29,7 @@ class Ranges:
     @classmethod
     def of(cls, rows: DataFrame, column: str, count: int | None = None) -> "Ranges":
         """Cut the column into at most ``count`` ranges, by default one per shuffle partition."""
-        count = count or task_count(rows)
+        count = count or shuffle_partitions(rows.sparkSession)
         sample = draw(rows.select(column), count * _SAMPLES_PER_RANGE).dropna().collect()
         values = sorted(row[0] for row in sample)
         cuts = {values[len(values) * step // count] for step in range(1, count) if values}

@@ -26,8 +26,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import constant_array
 from riskloom.llm.batches import batches_of, id_and_text, records_of
-from riskloom.llm.columns import constant_array
 from riskloom.llm.prefix_sums import Ranges
 from riskloom.llm.shared_files import claim_folder, create_file, full_address, open_file
 from riskloom.llm.tokens import ID_TYPE, Vocabulary

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.components import LINK_SCHEMA, connected_components, merge
 from riskloom.llm.prefix_sums import with_prefix_sum
-from riskloom.llm.skew import lookup
 from riskloom.operators.frames import small_table
+from riskloom.operators.joins import lookup
 from riskloom.session import temporary_settings
 
 LIKE_A_CLUSTER = {
