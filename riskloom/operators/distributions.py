@@ -33,11 +33,15 @@ class Distribution:
 
     @classmethod
     def of_columns(
-        cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        by: Sequence[str] = (),
+        weight: str | None = None,
     ) -> "Distribution":
         """Count several numeric columns in one scan; the groups are ``by`` and ``feature``."""
-        groups = [*by, "feature"]
-        counts = count_values(stack_numbers(rows, columns, by), groups)
+        groups, carried = [*by, "feature"], [*by, weight] if weight else by
+        counts = count_values(stack_numbers(rows, columns, carried), groups, weight)
         if not by:
             counts = with_every_feature(counts, columns, copies=0)
         return cls.of_counts(counts, groups)
@@ -87,7 +91,11 @@ class Distribution:
         )
 
     def boxes(self) -> DataFrame:
-        """The box plot of each group with values; whiskers end at the last values inside."""
+        """The box plot of each group with values; whiskers end at the last values inside.
+
+        The fences are stored first. Spark then knows their size, and broadcasts those of a few
+        groups instead of sending all values of a group to one task.
+        """
         key = F.struct(*self.groups).alias("_group")
         box = ["n", *QUARTILES]
         fences = self.summary().select(key, *self.groups, *box, "lower_fence", "upper_fence")
@@ -96,7 +104,7 @@ class Distribution:
         return (
             self.counts.where("value IS NOT NULL")
             .select(key, "value", "copies")
-            .join(fences, "_group")
+            .join(materialize(fences), "_group")
             .groupBy(*self.groups, *box)
             .agg(
                 F.min(inside).alias("whisker_low"),
@@ -107,9 +115,13 @@ class Distribution:
         )
 
 
-def count_values(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``(*groups, value, copies)``; hot values are added up before they are shuffled."""
-    return rows.groupBy(*groups, "value").agg(F.expr("count(*) AS copies"))
+def count_values(rows: DataFrame, groups: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``(*groups, value, copies)``; hot values are added up before they are shuffled.
+
+    A row counts as many copies as its ``weight`` column says, or else as one.
+    """
+    copies = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(*groups, "value").agg(copies.alias("copies"))
 
 
 def with_fences(quartiles: DataFrame) -> DataFrame:

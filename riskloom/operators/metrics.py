@@ -36,18 +36,17 @@ def confusion_matrix(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame
     )
 
 
-def evaluate(
-    scored: DataFrame, groups: Sequence[str] = (), ordering: Ordering | None = None
-) -> DataFrame:
+def evaluate(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """``n``, the confusion counts and the five metrics per group, with class 1 as positive.
 
     Precision, recall and F1 are 0 where undefined. ``roc_auc`` is the exact share of
     positive-negative pairs in the right order, ties counting half, from a running count of
     negatives over the distinct scores. It is null with one label only or without scores.
-    Where ``scored`` is costly to read, pass an ``ordering`` by score that was planned more cheaply.
+    ``scored`` is read once: all else works on the stored counts per score.
     """
-    ordering = ordering or Ordering.plan(scored, groups, ["score"])
-    per_score = confusion_counts(scored, [*groups, "score"]).selectExpr("*", "tn + fp AS negatives")
+    counts = materialize(confusion_counts(scored, [*groups, "score"]))
+    ordering = Ordering.plan(counts, groups, ["score"])
+    per_score = counts.selectExpr("*", "tn + fp AS negatives")
     ordered_pairs = "nvl2(score, (tp + fn) * (negatives_upto - negatives / 2), NULL)"
     return (
         ordering.running_totals(per_score, ["negatives"])

@@ -6,7 +6,6 @@ from riskloom.operators import curves, experiments, metrics
 from riskloom.operators.distributions import Distribution
 from riskloom.operators.experiments import cross_validated, held_out, run_results
 from riskloom.operators.metrics import CELLS
-from riskloom.operators.ordering import Ordering
 from riskloom.plans import report
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.tables import read_table
@@ -38,8 +37,7 @@ def metrics_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's metrics per sending site, to find where a model does badly."""
     scored, groups = _scored(spark, data_dir), ["run_id", "site_id"]
     sites = read_table(spark, data_dir, "exams").select("exam_id", "site_id").dropna()
-    ordering = Ordering.plan(scored, groups, ["score"])
-    return metrics.evaluate(scored.join(sites, "exam_id"), groups, ordering).drop(*CELLS)
+    return metrics.evaluate(scored.join(sites, "exam_id"), groups).drop(*CELLS)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import json
 import re
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 from riskloom.session import ROWS_PER_TASK, temporary_settings
 
@@ -64,11 +67,34 @@ def plan_of(table) -> str:
 
 def assert_scalable_plan(table) -> None:
     """No join of all pairs, no window over a whole table, and no row-by-row Python."""
-    plan = plan_of(table)
+    plan = table if isinstance(table, str) else plan_of(table)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@contextmanager
+def watching_plans(spark):
+    """Gives a function that runs a query, and returns its result and every plan that it ran.
+
+    The plan of a result that was written and read back says nothing, so each table's plan is taken
+    just before it is written or collected.
+    """
+    plans, frame = ContextVar("plans"), type(spark.range(0))
+
+    def watched(action):
+        return lambda table: plans.get([]).append(plan_of(table)) or action(table)
+
+    def run(query, *arguments):
+        plans.set(seen := [])
+        result = query(*arguments)
+        return result, [*seen, plan_of(result)]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(watched(frame.write.fget)))
+        patch.setattr(frame, "collect", watched(frame.collect))
+        yield run
+
+
 def small_tasks(spark, rows: int):
     """Treat groups of a few rows as too large for a task, as much larger ones are in real use."""
     return temporary_settings(spark, {ROWS_PER_TASK: rows})
