@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import TOLERANCE
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.operators.distributions import Distribution
-from riskloom.operators.frames import missing_as_null, snap_zeros
+from riskloom.operators.frames import missing_as_null, repeat_rows, snap_zeros
 from riskloom.sources.scratch import materialize
 
 CURVE_POINTS = 200
 PAIR_BINS = 32
 
 # The finer of Sturges' rule and the Freedman-Diaconis rule.
-_BIN_COUNT = f"""int(ceil(greatest(
-    log2(n) + 1, try_divide(max_value - min_value, 2 * iqr * pow(n, -1D / 3))) - {TOLERANCE}))"""
+_BINS_WANTED = f"""(greatest(
+    log2(n) + 1, try_divide(max_value - min_value, 2 * iqr * pow(n, -1D / 3))) - {TOLERANCE})"""
+
+# One wild reading can ask for more bins than any integer holds, so the count is a double.
+_BIN_COUNT = f"greatest(double(ceil({_BINS_WANTED})), {_BINS_WANTED})"
 
 # Scott's rule.
 _BANDWIDTH = "std * pow(n, -0.2D)"
@@ -35,7 +38,7 @@ def histograms(distribution: Distribution) -> DataFrame:
     layouts = materialize(
         distribution.summary()
         .where("n > 0")
-        .selectExpr("*", "n_distinct = 1 AS flat", f"IF(n_distinct = 1, 1, {_BIN_COUNT}) AS bins")
+        .selectExpr("*", "n_distinct = 1 AS flat", f"int(IF(flat, 1, {_BIN_COUNT})) AS bins")
         .selectExpr(
             "feature",
             "bins",
@@ -48,7 +51,7 @@ def histograms(distribution: Distribution) -> DataFrame:
         .join(F.broadcast(layouts), "feature")
         .withColumn("bin", F.expr(f"least(int((value - start) / width + {TOLERANCE}), bins - 1)"))
     )
-    empty = layouts.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin", "0L AS copies")
+    empty = repeat_rows(layouts, "bins", "bin").selectExpr("*", "0L AS copies")
     return (
         filled.drop("value")
         .unionByName(empty)

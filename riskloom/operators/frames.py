@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions.numbers import finite, finite_sql, snap_to_zero
 from riskloom.functions.sql_text import literal, quoted
+from riskloom.session import shuffle_partitions
+
+_REPEATS_PER_BLOCK = 1 << 16
 
 
 def _columns_of(rows: DataFrame, *types: type) -> list[str]:
@@ -78,6 +81,18 @@ def with_every_feature(stacked: DataFrame, columns: Sequence[str], **zeros) -> D
     return stacked.unionByName(blank, allowMissingColumns=True)
 
 
+def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its positive ``times`` says, with a ``number`` that counts from 0.
+
+    Repeats are dealt out in blocks, so no task has to make all those of one row.
+    """
+    size = _REPEATS_PER_BLOCK
+    blocks = rows.withColumn(number, F.expr(f"explode(sequence(0, {times} - 1, {size}))"))
+    in_block = f"sequence({number}, {number} + least({size}, {times} - {number}) - 1)"
+    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, blocks.columns))
+    return dealt.withColumn(number, F.explode(F.expr(in_block)))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
