@@ -25,7 +25,8 @@ def fit_prepared(
 ) -> PipelineModel:
     """Fit the classifier behind a preparation that was already learned from the same rows."""
     stages = preparation.stages()
-    prepared = PipelineModel(stages).transform(training).select("features", "label")
+    kept = map(quoted, [*training.columns, "features"])
+    prepared = PipelineModel(stages).transform(training).select(*kept)
     return PipelineModel([*stages, _without_summary(classifier.fit(prepared))])
 
 

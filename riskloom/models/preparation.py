@@ -8,10 +8,11 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite_sql, indicator_name
@@ -24,7 +25,7 @@ from riskloom.operators.frames import (
     sums,
     text_columns,
 )
-from riskloom.operators.levels import LOW_CARDINALITY, approximate_cardinality, collect_levels
+from riskloom.operators.levels import LOW_CARDINALITY, approximate_cardinality
 from riskloom.schema import CODES, MEASURES
 from riskloom.session import run_concurrently
 
@@ -63,13 +64,17 @@ EXAM_ROLES = Roles(MEASURES, tuple(sorted(CODES)))
 
 @dataclass(frozen=True)
 class Slot:
-    """One position of the feature vector: a scaled number, or the indicator of ``level``."""
+    """One position of the feature vector: a scaled number, or the indicator of ``level``.
+
+    Levels of any type are looked up as text, and ``spelling`` is that text as Spark writes it.
+    """
 
     feature: str
     fill: Level
     mean: float | None = None
     std: float | None = None
     level: Level | None = None
+    spelling: str | None = None
 
     @property
     def name(self) -> str:
@@ -77,18 +82,16 @@ class Slot:
         return self.feature if self.level is None else indicator_name(self.feature, self.level)
 
     @property
-    def filled_sql(self) -> str:
-        """SQL for the feature of a raw row, or the fill if it is missing."""
+    def sql(self) -> str:
+        """SQL for a raw row's feature, filled: the scaled number, or the spelling of its level."""
         value = quoted(self.feature)
         if not isinstance(self.fill, (str, bool)):
-            value = finite_sql(f"double({value})")
-        return f"coalesce({value}, {literal(self.fill)})"
-
-    def sql(self, filled: str) -> str:
-        """SQL for the slot, given SQL for the filled feature."""
+            # Adding zero makes -0.0 the level 0.0.
+            value = f"{finite_sql(f'double({value})')} + 0D"
+        filled = f"coalesce({value}, {literal(self.fill)})"
         if self.level is None:
             return f"({filled} - {literal(self.mean)}) / {literal(self.std)}"
-        return f"double({filled} = {literal(self.level)})"
+        return _spelled(filled)
 
 
 @dataclass(frozen=True)
@@ -123,15 +126,24 @@ class Preparation:
         }
 
     def stages(self) -> list[Transformer]:
-        """Stock pipeline stages that add ``features``, and so load in any Spark installation."""
-        fills, slots = {}, {}
-        for place, slot in enumerate(self.slots):
-            filled = quoted(f"_filled_{slot.feature}")
-            fills[filled], slots[f"_slot_{place}"] = slot.filled_sql, slot.sql(filled)
-        statement = _select_also(slots, f"({_select_also(fills, '__THIS__')})")
+        """Stock pipeline stages that add ``features``, and so load in any Spark installation.
+
+        A level is looked up in a hash table and set in a sparse vector, so the work per row
+        doesn't grow with the number of levels.
+        """
+        features = {slot.feature: slot for slot in self.slots}.values()
+        inputs = {f"_input_{place}": slot for place, slot in enumerate(features)}
+        spellings = {
+            name: [slot.spelling for slot in self.slots if slot.feature == last.feature]
+            for name, last in inputs.items()
+            if last.level is not None
+        }
+        added = "".join(f", {slot.sql} AS {name}" for name, slot in inputs.items())
+        parts = [f"{name}_hot" if name in spellings else name for name in inputs]
         return [
-            SQLTransformer(statement=statement),
-            VectorAssembler(inputCols=list(slots), outputCol="features"),
+            SQLTransformer(statement=f"SELECT *{added} FROM __THIS__"),
+            *(_one_hot_stages(spellings) if spellings else ()),
+            VectorAssembler(inputCols=parts, outputCol="features"),
         ]
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -140,9 +152,31 @@ class Preparation:
         return prepared.select(*map(quoted, rows.columns), "features")
 
 
-def _select_also(columns: dict[str, str], source: str) -> str:
-    added = "".join(f", {sql} AS {name}" for name, sql in columns.items())
-    return f"SELECT *{added} FROM {source}"
+def _spelled(level: str) -> str:
+    """SQL for a level as text. The prefix keeps it from being empty, which Spark would refuse."""
+    return f"concat('=', string({level}))"
+
+
+def _one_hot_stages(spellings: dict[str, list[str]]) -> list[Transformer]:
+    """Add ``<column>_hot``. An unseen level gets the last index, which the encoder drops."""
+    indexes, vectors = ([f"{name}_{step}" for name in spellings] for step in ("index", "hot"))
+    spark = SparkSession.active()
+    indexer = _indexer(spark, list(spellings.values())).setHandleInvalid("keep")
+    indexer.setInputCols(list(spellings)).setOutputCols(indexes)
+    no_rows = spark.range(0).selectExpr(*[f"'' AS {name}" for name in spellings])
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True)
+    return [indexer, encoder.fit(indexer.transform(no_rows))]
+
+
+def _indexer(spark: SparkSession, labels: list[list[str]]) -> StringIndexerModel:
+    """Like ``from_arrays_of_labels``, which pads lists of different lengths with nulls."""
+    strings = partial(spark.sparkContext._gateway.new_array, spark._jvm.java.lang.String)
+    arrays = strings(len(labels), 0)
+    for column, own in enumerate(labels):
+        arrays[column] = array = strings(len(own))
+        for place, label in enumerate(own):
+            array[place] = label
+    return StringIndexerModel(spark._jvm.org.apache.spark.ml.feature.StringIndexerModel(arrays))
 
 
 def _training_counts(cells: DataFrame, held_out: list[int]) -> DataFrame:
@@ -178,11 +212,12 @@ def _scaled_slot(seen: Row) -> Slot:
 def _indicator_slots(training: DataFrame, roles: Roles, held_out: list[int]) -> dict:
     copies = defaultdict(dict)
     for cells in stack_by_type(training, roles.categorical, ["fold"]):
-        for row in collect_levels(_training_counts(cells.dropna(), held_out), len(held_out)):
-            copies[row.held_out, row.feature][row.value] = row.copies
+        counted = _training_counts(cells.dropna(), held_out)
+        for row in counted.selectExpr("*", f"{_spelled('value')} AS spelling").collect():
+            copies[row.held_out, row.feature][row.value, row.spelling] = row.copies
     slots = {}
     for (fold, feature), counts in copies.items():
         levels = sorted(counts)
-        commonest = max(levels, key=counts.get)
-        slots[fold, feature] = [Slot(feature, commonest, level=level) for level in levels]
+        commonest, _ = max(levels, key=counts.get)
+        slots[fold, feature] = [Slot(feature, commonest, None, None, *level) for level in levels]
     return slots

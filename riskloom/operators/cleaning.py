@@ -1,5 +1,6 @@
 """Cleaning steps. Statistics are learned in one scan and applied as constants, without a join."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import binary_label, finite, indicator_name, parse_number_sql
 from riskloom.functions.sql_text import literal, quoted
 from riskloom.operators.distributions import Distribution
-from riskloom.operators.frames import missing_as_null, numeric_columns
+from riskloom.operators.frames import missing_as_null, numeric_columns, repeat_rows
 from riskloom.operators.levels import commonest_values
 from riskloom.schema import TARGET
 
@@ -24,15 +25,21 @@ def with_label(rows: DataFrame, grade: str = TARGET) -> DataFrame:
     return rows.withColumn("label", binary_label(grade))
 
 
-def learn_fills(rows: DataFrame, medians: Sequence[str] = (), modes: Sequence[str] = ()) -> dict:
+def learn_fills(
+    rows: DataFrame,
+    medians: Sequence[str] = (),
+    modes: Sequence[str] = (),
+    weight: str | None = None,
+) -> dict:
     """The value for each column's gaps: its exact median, or its commonest value.
 
-    A column without any value gets no entry, so its gaps stay.
+    A column without any value gets no entry, so its gaps stay. If equal rows are already merged,
+    ``weight`` names the column that counts them.
     """
     numeric = [name for name in numeric_columns(rows) if name in (*medians, *modes)]
-    fills = commonest_values(rows, [name for name in modes if name not in numeric])
+    fills = commonest_values(rows, [name for name in modes if name not in numeric], weight)
     if numeric:
-        summary = Distribution.of_columns(rows, numeric).summary().where("n > 0")
+        summary = Distribution.of_columns(rows, numeric, weight=weight).summary().where("n > 0")
         for row in summary.select("feature", "median", "mode").collect():
             fills[row.feature] = row.median if row.feature in medians else row.mode
     return fills
@@ -57,6 +64,13 @@ def drop_duplicate_rows(rows: DataFrame, columns: Sequence[str], key: str) -> Da
     )
 
 
+def with_row_key(rows: DataFrame, key: str) -> DataFrame:
+    """Add a 64-bit key that tells equal rows apart, and doesn't depend on how rows are stored."""
+    copies = rows.select(F.struct("*").alias("row")).groupBy("row").count()
+    numbered = repeat_rows(copies, "count", "copy")
+    return numbered.select(F.xxhash64(F.to_json("row"), "copy").alias(key), "row.*")
+
+
 def learn_fences(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The exact lower and upper outlier fence of each column that has values."""
     summary = Distribution.of_columns(rows, columns).summary().where("n > 0")
@@ -96,12 +110,12 @@ def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def dummy_encode(rows: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
     """Replace each column by a 0/1 column for every level but its first; missing sets none."""
     indicators = [
-        (indicator_name(name, level), F.expr(f"int({quoted(name)} <=> {literal(level)})"))
+        (indicator_name(name, level), f"int({quoted(name)} <=> {literal(level)})")
         for name, values in levels.items()
         for level in values[1:]
     ]
-    names = [name.lower() for name in rows.columns] + [name.lower() for name, _ in indicators]
-    if len(set(names)) < len(names):
-        clashes = sorted({name for name in names if names.count(name) > 1})
+    uses = Counter(name.lower() for name in [*rows.columns, *(name for name, _ in indicators)])
+    if clashes := sorted(name for name, count in uses.items() if count > 1):
         raise ValueError(f"Indicator columns would share their names with others: {clashes}")
-    return rows.withColumns(dict(indicators)).drop(*levels)
+    kept = [quoted(name) for name in rows.columns if name not in levels]
+    return rows.selectExpr(*kept, *[f"{sql} AS {quoted(name)}" for name, sql in indicators])

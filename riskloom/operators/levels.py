@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.distributions import count_values
 from riskloom.operators.frames import stack_by_type, union_all, with_every_feature
+from riskloom.operators.joins import lookup
 from riskloom.operators.ordering import Ordering
 from riskloom.sources.scratch import materialize
 
 # A numeric column with at most this many distinct values is taken for a category.
 LOW_CARDINALITY = 10
 
-# Levels become columns of a table or slots of a vector, so their number needs a bound.
-MAX_INDICATORS = 4096
-
 # 2^15 registers give the distinct-count sketch a standard error near 0.5%.
 _SKETCH_BITS = 15
 
@@ -53,12 +51,12 @@ def approximate_cardinality(
     return large.unionByName(cardinality(rows, small).drop("has_missing")) if small else large
 
 
-def commonest_values(rows: DataFrame, columns: Sequence[str]) -> dict:
+def commonest_values(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> dict:
     """Each column's commonest value, the smallest on ties; columns without values are left out."""
     return {
         row.feature: row.commonest
-        for cells in stack_by_type(rows, columns)
-        for row in _commonest(count_values(cells.dropna(), ["feature"])).collect()
+        for cells in stack_by_type(rows, columns, [weight] if weight else [])
+        for row in _commonest(count_values(cells.dropna(), ["feature"], weight)).collect()
     }
 
 
@@ -66,23 +64,11 @@ def sorted_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Each column's distinct values in ascending order, without the missing ones."""
     levels = {name: [] for name in columns}
     for cells in stack_by_type(rows, columns):
-        for row in collect_levels(cells.dropna().distinct()):
+        for row in cells.dropna().distinct().collect():
             levels[row.feature].append(row.value)
     return {name: sorted(values) for name, values in levels.items()}
 
 
-def collect_levels(levels: DataFrame, repeats: int = 1) -> list:
-    """Fetch a table that lists each level up to ``repeats`` times, refusing an oversized one."""
-    allowed = MAX_INDICATORS * repeats
-    found = levels.orderBy("feature", "value").limit(allowed + 1).collect()
-    if len(found) > allowed:
-        raise ValueError(
-            f"More than {MAX_INDICATORS} levels cannot each get an indicator; "
-            "treat the column as numeric, or encode it with hot_levels"
-        )
-    return found
-
-
 def hot_levels(
     training: DataFrame, records: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:
@@ -104,11 +90,10 @@ def _hot_levels_of_type(known: DataFrame, cells: DataFrame, key: str) -> DataFra
     ordering = Ordering.plan(counts, ["feature"], ["value"])
     places = ordering.running_totals(counts.withColumn("level", F.lit(1)), ["level"])
     places = materialize(places.select("feature", "value", "level_upto"))
-    return (
-        cells.join(F.broadcast(_commonest(counts)), "feature")
-        .withColumn("value", F.coalesce("value", "commonest"))
-        .join(places, ["feature", "value"], "left")
-        .select(key, "feature", "n_levels", F.expr("int(coalesce(level_upto, 0)) AS hot_level"))
+    cells = cells.join(F.broadcast(_commonest(counts)), "feature")
+    filled = cells.withColumn("value", F.coalesce("value", "commonest"))
+    return lookup(filled, places, ["feature", "value"], key).select(
+        key, "feature", "n_levels", F.expr("int(coalesce(level_upto, 0)) AS hot_level")
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.session import build_session
 from tests import awkward_tables
+from tests.support import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,17 @@ def empty_dir(tmp_path_factory, sample_dir):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def stray_codes_dir(tmp_path_factory, sample_dir):
+    """Six copies of the sample exams, in five of which every ``thal`` is a code of its own."""
+    folder = tmp_path_factory.mktemp("stray")
+    copied = """SELECT exams.* REPLACE (row_number() OVER () AS exam_id,
+                    IF(copy = 0, thal, 10 + row_number() OVER () / 2) AS thal)
+                FROM exams, range(6) AS copies(copy)"""
+    pq.write_table(run_sql(copied, sample_dir), folder / "exams.parquet")
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
