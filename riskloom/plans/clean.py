@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import binary_label
 from riskloom.operators import cleaning
 from riskloom.operators.exam_lines import BLANK, EXAM, QUARANTINED, of_kind, parse_lines
+from riskloom.operators.frames import sums
+from riskloom.operators.levels import sorted_levels
 from riskloom.schema import DOCUMENTED_LEVELS, FEATURES, MEASURES, RAW_COLUMNS, TARGET
+from riskloom.session import run_concurrently
 from riskloom.sources.csv_files import read_lines
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_csv, write_json
@@ -23,43 +26,58 @@ MODE_FILLED = ("thal",)
 def clean_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean raw exam files for exploration.
 
-    Writes ``cleaned``, CSV with a header, which is returned, and ``audit``, a JSON record of the
-    shape before and after, the duplicates removed and the nulls left.
+    Writes ``cleaned``, CSV with a header and with an indicator for every level found but each
+    column's smallest, and ``audit``, a JSON record of the shape before and after, the duplicates
+    removed and the nulls left. Returns the same rows with the indicators of the documented levels,
+    a layout that doesn't depend on the files.
     """
     tallies = materialize(tally_lines(read_lines(spark, input_dir)))
-    cleaned = clean_distinct(of_kind(tallies, EXAM).select(*RAW_COLUMNS))
+    exams = rescale(of_kind(tallies, EXAM).select(*RAW_COLUMNS))
+    cleaned = encode_found_levels(exams)
     widths = {"columns_before": len(RAW_COLUMNS), "columns_after": len(cleaned.columns)}
     report = audit(tallies).withColumns({name: F.lit(width) for name, width in widths.items()})
-    write_json(report, f"{output_dir}/audit")
-    return write_csv(cleaned, f"{output_dir}/cleaned")
+    run_concurrently(
+        spark,
+        lambda: write_json(report, f"{output_dir}/audit"),
+        lambda: write_csv(cleaned, f"{output_dir}/cleaned"),
+    )
+    return cleaning.dummy_encode(exams, DOCUMENTED_LEVELS)
 
 
-def fill_usual_gaps(exams: DataFrame) -> DataFrame:
+def fill_usual_gaps(exams: DataFrame, weight: str | None = None) -> DataFrame:
     """Fill the columns that are often left blank, marking the cells in ``<column>_filled``."""
-    fills = cleaning.learn_fills(exams, MEDIAN_FILLED, MODE_FILLED)
+    fills = cleaning.learn_fills(exams, MEDIAN_FILLED, MODE_FILLED, weight)
     return cleaning.fill_missing(exams, fills, flag=(*MEDIAN_FILLED, *MODE_FILLED))
 
 
 def tally_lines(lines: DataFrame) -> DataFrame:
-    """Parse and fill the lines, then merge equal ones, counting lines and filled cells."""
+    """Parse and fill the lines, then merge equal ones, counting lines and filled cells.
+
+    The text is parsed once: the fills are learned from the counts of the parsed lines.
+    """
     filled = [f"{name}_filled" for name in (*MEDIAN_FILLED, *MODE_FILLED)]
+    parsed = parse_lines(lines.select("line")).groupBy("kind", *RAW_COLUMNS)
     return (
-        fill_usual_gaps(parse_lines(lines.select("line")))
+        fill_usual_gaps(materialize(parsed.agg(F.count("*").alias("lines"))), "lines")
         .groupBy("kind", *RAW_COLUMNS)
-        .agg(F.count("*").alias("lines"), *[F.count_if(name).alias(name) for name in filled])
+        .agg(*sums(["lines"]), *[F.expr(f"sum(int({flag}) * lines) AS {flag}") for flag in filled])
     )
 
 
-def clean_distinct(exams: DataFrame, levels: dict = DOCUMENTED_LEVELS) -> DataFrame:
-    """Label, cap, encode and scale exams that are already filled and free of duplicates."""
+def rescale(exams: DataFrame) -> DataFrame:
+    """Label, cap and scale exams that are already filled and free of duplicates."""
     return (
         exams.withColumn(TARGET, binary_label(TARGET))
         .transform(cleaning.cap_outliers, MEASURES)
-        .transform(cleaning.dummy_encode, levels)
         .transform(cleaning.standardize, MEASURES)
     )
 
 
+def encode_found_levels(exams: DataFrame) -> DataFrame:
+    """Replace the codes with several levels by indicators of the levels that they have here."""
+    return cleaning.dummy_encode(exams, sorted_levels(exams, list(DOCUMENTED_LEVELS)))
+
+
 def audit(tallies: DataFrame) -> DataFrame:
     """One row that accounts for every line; it ``passed`` if exams remain and none has a gap."""
 

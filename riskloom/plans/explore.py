@@ -7,7 +7,7 @@ from riskloom.operators.distributions import STATISTICS, Distribution
 from riskloom.operators.frames import numeric_columns, snap_zeros, sums, with_every_feature
 from riskloom.schema import KEY_MEASURES, MEASURES, TARGET
 from riskloom.session import map_concurrently
-from riskloom.sources.csv_files import read_csv_with_header
+from riskloom.sources.csv_files import first_rows, read_csv_with_header
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_csv
 
@@ -18,7 +18,8 @@ def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataF
     Returns ``column_profile``. The text is parsed once into a columnar copy, and all quantiles,
     histograms, densities and boxes come from one count of its values.
     """
-    table = materialize(read_csv_with_header(spark, input_dir))
+    scanned = read_csv_with_header(spark, input_dir)
+    table = materialize(scanned)
     columns = numeric_columns(table)
     labelled = table.withColumn("label", table[TARGET])
 
@@ -41,7 +42,7 @@ def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataF
         "column_overview": lambda: profiling.column_overview(table),
         "class_counts": lambda: profiling.class_distribution(table, TARGET),
         "shape": lambda: profiling.table_shape(table),
-        "first_rows": lambda: table.limit(5),
+        "first_rows": lambda: first_rows(scanned, 5),
     }
     written = map_concurrently(
         spark, lambda name: write_csv(reports[name](), f"{report_dir}/{name}"), reports

@@ -1,18 +1,25 @@
 """Raw exam files to a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators.exam_lines import QUARANTINED, of_kind, split_lines
-from riskloom.sources.csv_files import read_exam_files, read_lines
-from riskloom.sources.sinks import write_parquet
+from riskloom.operators.exam_lines import BLANK, EXAM, QUARANTINED, parse_lines
+from riskloom.schema import RAW_COLUMNS
+from riskloom.sources.csv_files import read_lines
+from riskloom.sources.tables import read_if_written
 
 
 def ingest_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Read raw exam files into a typed table, setting malformed lines aside.
 
-    Writes ``exams``, which is returned, and ``quarantine``, the lines with too many fields and
-    the files they came from. Blank lines are skipped.
+    One pass writes both parts of the table ``lines``: ``kind=exam``, which is returned, and
+    ``kind=quarantined``, the lines with too many fields and the files they came from. Blank lines
+    are skipped.
     """
-    malformed = of_kind(split_lines(read_lines(spark, input_dir)), QUARANTINED)
-    write_parquet(malformed.select("source_file", "line"), f"{output_dir}/quarantine")
-    return write_parquet(read_exam_files(spark, input_dir), f"{output_dir}/exams")
+    kind = F.col("kind")
+    evidence = {name: F.when(kind == QUARANTINED, F.col(name)) for name in ("source_file", "line")}
+    lines = parse_lines(read_lines(spark, input_dir)).where(kind != BLANK).withColumns(evidence)
+    writer = lines.write.partitionBy("kind").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{output_dir}/lines", mode="overwrite")
+    schema = lines.select(*RAW_COLUMNS).schema
+    return read_if_written(spark, f"{output_dir}/lines/kind={EXAM}", schema)

@@ -18,9 +18,8 @@ from riskloom.operators.frames import (
     stack_numbers,
     with_every_feature,
 )
-from riskloom.operators.levels import sorted_levels
 from riskloom.plans import clean, ingest
-from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS, TARGET
+from riskloom.schema import MEASURES, RAW_COLUMNS, TARGET
 from riskloom.sources.csv_files import write_lines
 from riskloom.sources.scratch import materialize, new_folder
 from riskloom.sources.sinks import write_parquet
@@ -50,8 +49,7 @@ def clean_exam_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed exams cleaned like the files, but with their ids and stray codes encoded too."""
     exams = clean.fill_usual_gaps(read_table(spark, data_dir, "exams"))
     distinct = materialize(cleaning.drop_duplicate_rows(exams, RAW_COLUMNS, "exam_id"))
-    levels = sorted_levels(distinct, list(DOCUMENTED_LEVELS))
-    return clean.clean_distinct(distinct.drop("copies"), levels)
+    return clean.encode_found_levels(clean.rescale(distinct.drop("copies")))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +101,14 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exams with indicators for the levels found, and list each exam's set ones."""
     exams = read_table(spark, data_dir, "exams")
-    encoded = cleaning.dummy_encode(exams, sorted_levels(exams, list(DOCUMENTED_LEVELS)))
-    indicators = [name for name in encoded.columns if name not in exams.columns]
-    ones = [F.expr(f"IF({quoted(name)} = 1, {literal(name)}, NULL)") for name in indicators]
+    encoded = clean.encode_found_levels(exams)
+    given = set(exams.columns)
+    indicators = [name for name in encoded.columns if name not in given]
+    ones = "".join(f", IF({quoted(name)} = 1, {literal(name)}, NULL)" for name in indicators)
     return write_parquet(encoded, new_folder(spark, "encoded")).select(
         "exam_id",
         F.lit(len(indicators)).alias("n_indicators"),
-        F.concat_ws(",", *ones).alias("ones"),
+        F.expr(f"concat_ws(','{ones})").alias("ones"),
     )
 
 

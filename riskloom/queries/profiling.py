@@ -11,14 +11,16 @@ from riskloom.plans.explore import explore_table
 from riskloom.queries.cleaning import restore_exam_files
 from riskloom.schema import FEATURES, KEY_MEASURES, MEASURES, RAW_COLUMNS, TARGET
 from riskloom.sources.scratch import new_folder
+from riskloom.sources.sinks import write_csv
 from riskloom.sources.tables import read_table
 
 
 def profile_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw files, explore the resulting CSV, and return its column profile."""
     folder = new_folder(spark, "exploration")
-    clean_files(spark, restore_exam_files(spark, data_dir), folder)
-    return explore_table(spark, f"{folder}/cleaned", f"{folder}/reports")
+    cleaned = clean_files(spark, restore_exam_files(spark, data_dir), folder)
+    write_csv(cleaned, f"{folder}/documented")
+    return explore_table(spark, f"{folder}/documented", f"{folder}/reports")
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

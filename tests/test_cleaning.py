@@ -3,15 +3,27 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, correlation, levels, profiling
-from riskloom.operators.frames import numeric_columns, small_table, text_columns
+from riskloom.operators import charts, cleaning, correlation, levels, profiling
+from riskloom.operators.distributions import Distribution
+from riskloom.operators.frames import numeric_columns, repeat_rows, small_table, text_columns
 from riskloom.plans.clean import clean_files
 from riskloom.plans.explore import explore_table
 from riskloom.plans.ingest import ingest_files
-from riskloom.queries.cleaning import clean_exam_table
+from riskloom.queries import cleaning_sql
+from riskloom.queries.cleaning import clean_exam_table, dummy_encode
 from riskloom.schema import DOCUMENTED_LEVELS, MEASURES, RAW_COLUMNS
-from tests.support import read_csv_folder, read_json_folder, read_pandas, rows_of
+from riskloom.sources.csv_files import first_rows, read_csv_with_header, write_lines
+from riskloom.sources.sinks import write_csv
+from tests.support import (
+    assert_same_rows,
+    read_csv_folder,
+    read_json_folder,
+    read_pandas,
+    rows_of,
+    run_sql,
+)
 
 # Made up for the tests: a repeat, a repeat but for the grade, a gap, a blank and a wide line.
 LINES = [
@@ -66,11 +78,55 @@ def test_levels_sort_as_numbers_and_the_first_is_dropped(spark):
     assert [tuple(row) for row in encoded.collect()] == [(0, 1), (1, 0), (0, 0), (0, 0)]
 
 
-def test_indicators_must_be_few_and_distinctly_named(spark):
+def test_indicators_must_be_distinctly_named(spark):
     with pytest.raises(ValueError, match="share their names"):
         cleaning.dummy_encode(spark.sql("SELECT 1 AS x, 1 AS x_2"), {"x": [1, 2]})
-    with pytest.raises(ValueError, match="levels"):
-        levels.sorted_levels(spark.range(levels.MAX_INDICATORS + 1), ["id"])
+
+
+def test_thousands_of_stray_codes_each_get_an_indicator(spark, stray_codes_dir):
+    expected = run_sql(cleaning_sql.SET_INDICATORS, stray_codes_dir)
+    assert expected["n_indicators"][0].as_py() > 5000
+    assert_same_rows(dummy_encode(spark, stray_codes_dir), expected)
+
+
+def test_row_keys_are_unique_and_ignore_how_rows_are_stored(spark):
+    rows = spark.range(70_000).selectExpr("IF(id < 3, 1, NULL) AS a", "IF(id < 3, NULL, 1) AS b")
+    keyed = cleaning.with_row_key(rows, "key")
+    assert keyed.select("key").distinct().count() == keyed.count() == 70_000
+    assert keyed.exceptAll(cleaning.with_row_key(rows.repartition(3), "key")).isEmpty()
+
+
+@pytest.mark.parametrize("wild", [1e11, 1e30])
+def test_one_wild_reading_does_not_overflow_a_density(spark, wild):
+    rows = spark.range(1000).selectExpr(f"IF(id = 0, {wild}D, id % 100) AS x")
+    curve = charts.density_curves(Distribution.of_columns(rows, ["x"])).toPandas()
+    quartiles = rows.toPandas().x.quantile([0.25, 0.75])
+    assert sorted(curve.point_no) == list(range(200))
+    np.testing.assert_allclose(curve.curve_count, curve.density * 200 * np.ptp(quartiles), atol=0.02)
+
+
+def test_millions_of_bins_are_made_by_many_tasks(spark):
+    rows = spark.range(1000).selectExpr("IF(id = 0, 3e7, id % 100) AS x")
+    bins = charts.histograms(Distribution.of_columns(rows, ["x"]))
+    found = bins.selectExpr("count(*)", "max(bin) + 1", "sum(n_values)", "max(right_edge)").first()
+    assert found[0] == found[1] > 2_900_000 and found[2:] == (1000, pytest.approx(3e7))
+    repeats = repeat_rows(spark.sql("SELECT 3000000 AS times"), "times", "number")
+    per_task = repeats.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 1_000_000
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_byte_order_mark_is_unreadable_wherever_its_line_lands(spark, tmp_path, files):
+    lines = small_table(spark, [("\ufeff63,1",)] * 12 + [("\ufeff",)], "line STRING")
+    write_lines(lines.repartition(files), f"{tmp_path}/raw")
+    exams = ingest_files(spark, f"{tmp_path}/raw", f"{tmp_path}/out")
+    assert rows_of(exams.select("age", "sex")) == [(None, None)] + [(None, 1)] * 12
+
+
+def test_first_rows_follow_the_names_of_the_files(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("x\n9\n8\n")
+    (tmp_path / "c.csv").write_text("x\n" + "\n".join(map(str, range(1000))))
+    assert values_of(first_rows(read_csv_with_header(spark, str(tmp_path)), 5)) == [9, 8, 0, 1, 2]
 
 
 def test_joins_encode_any_number_of_levels(spark):
@@ -131,24 +187,27 @@ def test_ingest_sets_wide_lines_aside_and_replaces_its_table(spark, raw_dir, tmp
     for _ in range(2):
         exams = ingest_files(spark, raw_dir, f"{tmp_path}/out")
     assert exams.count() == 5
-    (set_aside,) = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    (set_aside,) = spark.read.parquet(f"{tmp_path}/out/lines/kind=quarantined").collect()
     assert set_aside.line == LINES[-1] and set_aside.source_file.endswith("second.csv")
 
 
 def test_clean_then_explore(spark, raw_dir, tmp_path):
     for _ in range(2):
-        clean_files(spark, raw_dir, f"{tmp_path}/out")
+        documented = clean_files(spark, raw_dir, f"{tmp_path}/out")
     cleaned = read_csv_folder(tmp_path / "out/cleaned")
-    assert cleaned.shape == (4, 19) and cleaned.notna().all(axis=None)
+    assert cleaned.shape == (4, 16) and cleaned.notna().all(axis=None)
+    assert list(cleaned)[10:] == ["cp_3", "cp_4", "restecg_1", "restecg_2", "slope_2", "thal_7"]
+    assert sorted(values_of(documented.select("cp_2"))) == [0, 0, 0, 1]
     assert sorted(cleaned.target) == [0, 0, 1, 1]
     (audit,) = read_json_folder(tmp_path / "out/audit")
     assert audit == {
         **{"lines_read": 7, "lines_blank": 1, "lines_quarantined": 1, "rows_before": 5},
         **{"ca_filled": 1, "thal_filled": 1, "duplicates_removed": 1, "rows_after": 4},
-        **{"nulls_left": 0, "passed": True, "columns_before": 14, "columns_after": 19},
+        **{"nulls_left": 0, "passed": True, "columns_before": 14, "columns_after": 16},
     }
 
-    explore_table(spark, f"{tmp_path}/out/cleaned", f"{tmp_path}/reports")
+    write_csv(documented, f"{tmp_path}/documented")
+    explore_table(spark, f"{tmp_path}/documented", f"{tmp_path}/reports")
     reports = {path.name: read_csv_folder(path) for path in (tmp_path / "reports").iterdir()}
     assert len(reports) == 13 and not any(report.empty for report in reports.values())
     assert reports["shape"].values.tolist() == [[4, 19]]
