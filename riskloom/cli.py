@@ -17,6 +17,7 @@ JOBS: dict[str, Callable] = {
     "explore": explore.explore_table,
     "tune": train.tune_forest,
     "train": selection.train_and_select,
+    "train-from-files": selection.train_from_files,
     "report": report.report_runs,
     "predict": predict.score_exams,
     "validate": predict.validate_stored_requests,
@@ -55,8 +56,9 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation is str:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", required=True)
+            if parameter.annotation in (str, str | None):
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, required=parameter.annotation is str)
             elif parameter.annotation is Pace:
                 command.add_argument("--every", help="keep running, e.g. every '15 seconds'")
                 command.add_argument("--max-files", type=int, help="files to take per batch")

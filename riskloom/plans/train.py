@@ -10,19 +10,25 @@ from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.store import save_pipeline
 from riskloom.models.validation import FOREST_GRID, Folds, rank_cells
 from riskloom.operators import metrics
-from riskloom.operators.cleaning import with_label
+from riskloom.operators.cleaning import with_label, with_row_key
 from riskloom.operators.sampling import stratified_split
-from riskloom.schema import FEATURES
+from riskloom.schema import FEATURES, RAW_COLUMNS
 from riskloom.sources.scratch import materialize
 from riskloom.sources.sinks import write_csv
-from riskloom.sources.tables import read_as
 
 KEY = "exam_id"
 
 
 def read_training_exams(spark: SparkSession, input_path: str) -> DataFrame:
-    """The key, features and label of the exams. Training reads them raw, not cleaned."""
-    return with_label(read_as(spark, input_path, "exams")).select(KEY, *FEATURES, "label")
+    """:func:`training_exams` of a Parquet table. Training reads exams raw, not cleaned."""
+    return training_exams(spark.read.parquet(input_path))
+
+
+def training_exams(exams: DataFrame) -> DataFrame:
+    """The key, features and label of the exams. Those from raw files have no key, and get one."""
+    if KEY not in exams.columns:
+        exams = materialize(with_row_key(exams.select(*RAW_COLUMNS), KEY))
+    return with_label(exams).select(KEY, *FEATURES, "label")
 
 
 def score_holdout(exams: DataFrame, classifier: Estimator, report_dir: str) -> DataFrame:

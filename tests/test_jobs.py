@@ -7,10 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom import cli
+from riskloom.models.forest import ForestSettings
 from riskloom.plans.backfill import backfill_dashboard
 from riskloom.plans.report import report_runs
 from riskloom.queries import evaluation_sql, monitoring_sql
+from riskloom.queries.cleaning import restore_exam_files
+from riskloom.session import run_concurrently
 from riskloom.sources import scratch
+from riskloom.sources.tables import exists
 from tests.support import assert_same_rows, read_csv_folder, read_json_folder, run_sql
 
 
@@ -74,6 +78,28 @@ def test_the_command_line_runs_jobs_and_clears_only_its_own_scratch(
     assert others.count() == 3
 
 
+def test_raw_files_are_ingested_trained_on_predicted_with_and_served(spark, sample_dir, tmp_path):
+    model, typed = f"{tmp_path}/model", f"{tmp_path}/lines/kind=exam"
+    cli.JOBS["ingest"](spark, restore_exam_files(spark, sample_dir), str(tmp_path))
+    cli.JOBS["train"](spark, typed, model, f"{tmp_path}/reports", [ForestSettings()])
+    for job, table in (("predict", "new_exams"), ("serve", "predict_requests")):
+        answers = cli.JOBS[job](spark, model, f"{sample_dir}/{table}.parquet", f"{tmp_path}/{job}")
+        assert answers.count() == run_sql(f"SELECT DISTINCT * FROM {table}", sample_dir).num_rows
+        assert {0, 1} <= {row.prediction for row in answers.collect()}
+
+
+def test_an_operator_frees_its_own_tables_and_keeps_its_result(spark):
+    earlier, interim = scratch.materialize(spark.range(3)), []
+
+    @scratch.frees_scratch
+    def doubled(rows):
+        interim.extend(run_concurrently(spark, lambda: scratch.materialize(rows)))
+        return interim[0].union(rows)
+
+    assert (doubled(earlier).count(), earlier.count()) == (6, 3)
+    assert not any(exists(spark, file) for file in interim[0].inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

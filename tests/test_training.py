@@ -5,7 +5,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -14,16 +14,18 @@ from riskloom.models.forest import ForestSettings
 from riskloom.models.logistic import PenalisedLogistic
 from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.preparation import ALL_ROWS, EXAM_ROLES, Preparation, Roles
-from riskloom.models.store import load_or_train, load_pipeline
+from riskloom.models.store import load_or_train, load_pipeline, save_pipeline
 from riskloom.models.validation import Folds
 from riskloom.operators.frames import small_table
 from riskloom.operators.sampling import stratified_split
 from riskloom.plans import predict, selection, train
 from riskloom.queries import training
+from riskloom.queries.cleaning_sql import TYPED_EXAMS
 from riskloom.schema import FEATURES
 from tests import by_hand
-from tests.support import read_csv_folder, read_json_folder, read_pandas
+from tests.support import assert_same_rows, read_csv_folder, read_json_folder, read_pandas, run_sql
 
+CANDIDATES = ["logistic_regression", "random_forest_pre_tuning", "random_forest_tuned"]
 SMALL_GRID = [ForestSettings(10, 1, 2, 1), ForestSettings(20, 6, 4, 1)]
 
 
@@ -46,6 +48,16 @@ def test_weights_minimise_the_penalised_loss(spark, data_dir):
     assert by_hand.logistic_objective(matrix, labels, found) == pytest.approx(lowest, rel=1e-8)
 
 
+def test_thousands_of_stray_codes_each_get_a_weight(spark, stray_codes_dir):
+    exams = read_pandas(stray_codes_dir, "exams")
+    matrix = by_hand.design_matrix(exams, exams)
+    found = pd.Series(dict(training.logistic_weights(spark, stray_codes_dir).collect()))
+    assert len(found) > 5000 and set(found.index) == set(matrix.columns)
+    errors = by_hand.sigmoid(matrix @ found) - (exams.target > 0)
+    gradient = matrix.T @ errors + found.where(found.index != "intercept", 0)
+    assert np.linalg.norm(gradient) < 0.05
+
+
 def test_holdout_scores_come_from_the_training_rows_alone(spark, data_dir):
     rows = with_exams(training.logistic_holdout(spark, data_dir), data_dir)
     expected = by_hand.logistic_scores(rows[rows.split == "train"], rows)
@@ -163,13 +175,13 @@ def test_the_full_grid_agrees_with_plain_cross_validation(spark, sample_dir):
 def test_tuning_saves_the_best_cell(spark, sample_dir, tmp_path):
     cells = train.tune_forest(spark, f"{sample_dir}/exams.parquet", f"{tmp_path}/m", SMALL_GRID)
     assert cells.where("best").first().cell_no == 2
-    assert load_pipeline(f"{tmp_path}/m").stages[-1].settings == SMALL_GRID[1]
+    forest = load_pipeline(f"{tmp_path}/m").stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (20, 6, 1)
 
 
 def test_three_candidates_are_compared_on_the_same_rows(spark, awkward_dir):
     table = training.train_and_select(spark, awkward_dir).toPandas()
-    names = ["logistic_regression", "random_forest_pre_tuning", "random_forest_tuned"]
-    assert table.model_name.tolist() == names
+    assert table.model_name.tolist() == CANDIDATES
     assert (table.test_rows == -(-len(read_pandas(awkward_dir, "exams")) // 5)).all()
     assert (table[["tn", "fp", "fn", "tp"]].sum(axis=1) == table.test_rows).all()
     assert (table.tp + table.fn == table.test_positives).all()
@@ -196,12 +208,18 @@ def test_selection_saves_the_winner_and_extends_the_log(spark, sample_dir, tmp_p
     predictions = predict.score_exams(spark, metadata["model"], records, f"{tmp_path}/predictions")
     assert {row.prediction for row in predictions.collect()} == {0, 1}
 
-    for report in metadata["files"]:
-        assert set(read_csv_folder(report).model_name) == set(table.index)
     assert len(read_csv_folder(tmp_path / "reports/feature_importance")) == 20
     log = spark.read.parquet(f"{tmp_path}/reports/run_log").collect()
     assert len({row.run_id for row in log}) == 6 and len({row.session_id for row in log}) == 2
+    assert len({row.artifacts[0] for row in log}) == 6
+    assert metadata["files"] in [row.artifacts for row in log]
     for row in log:
+        model, *reports = row.artifacts
+        assert ("Forest" in load_pipeline(model).stages[-1].uid) == ("forest" in row.model_name)
+        assert len(reports) == (7 if row.model_name == "random_forest_tuned" else 5)
+        for report in reports[:5]:
+            assert str(row.session_id) in report
+            assert set(read_csv_folder(report).model_name) == set(table.index)
         assert (row.cv_folds, len(row.metrics)) == (5, 15)
         assert row.selected == (row.model_name == winner)
         assert row.settings.get("max_iter") == "1000" or row.settings["seed"] == "42"
@@ -218,9 +236,45 @@ def test_a_model_is_trained_only_when_none_can_be_loaded(spark, sample_dir, tmp_
         return failure, {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
     failure, files = start()
-    assert "metadata" in failure and len(trained) == 1
+    assert "No model" in failure and len(trained) == 1
     assert start() == (None, files) and len(trained) == 1
     for weights in folder.rglob("*.parquet"):
         weights.write_text("damaged on purpose for this test")
     assert start()[0] and len(trained) == 2
     assert start()[0] is None
+
+
+def test_saving_never_endangers_the_earlier_model(spark, sample_dir, tmp_path, monkeypatch):
+    exams, folder = exams_of(spark, sample_dir), str(tmp_path)
+    fitted = fit_pipeline(exams, DecisionTreeClassifier())
+    save_pipeline(fitted, folder)
+    save_pipeline(load_pipeline(folder), folder)
+
+    def crash(_, path):
+        fitted.stages[0].save(f"{path}/stages/0")
+        raise OSError("The machine went down")
+
+    monkeypatch.setattr(PipelineModel, "save", crash)
+    with pytest.raises(OSError, match="went down"):
+        save_pipeline(fitted, folder)
+    loaded, original = (score(model, exams) for model in (load_pipeline(folder), fitted))
+    assert loaded.select("score").collect() == original.select("score").collect()
+
+
+def test_training_from_raw_files_predicts_with_the_reloaded_winner(spark, sample_dir):
+    found = training.train_from_exam_files(spark, sample_dir)
+    label = "coalesce(target > 0, false)::INT AS label"
+    labelled = f"SELECT * EXCLUDE (target), {label} FROM ({TYPED_EXAMS})"
+    assert_same_rows(found.select(*FEATURES, "label"), run_sql(labelled, sample_dir))
+
+    rows = found.toPandas().assign(target=lambda table: table.label)
+    seen, unseen = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert len(unseen) == -(-len(rows) // 5)
+    assert seen.filter(regex="score|prediction").isna().all(axis=None)
+    expected = by_hand.logistic_scores(seen, unseen)
+    np.testing.assert_allclose(unseen.score_logistic, expected, atol=1e-4)
+    columns = dict(zip(CANDIDATES, ["score_logistic", "score_forest", "score_tuned"]))
+    winner = max(columns, key=lambda name: by_hand.roc_auc(unseen.label, unseen[columns[name]]))
+    assert set(rows.winner) == {winner} and rows.tuned_cell.nunique() == 1
+    assert (unseen.score_saved == unseen[columns[winner]]).all()
+    assert (unseen.prediction == (unseen.score_saved > 0.5)).all()
