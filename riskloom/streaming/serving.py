@@ -1,28 +1,48 @@
 """Answering a stream of scoring requests."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.forest import ForestSettings
 from riskloom.models.logistic import PenalisedLogistic
 from riskloom.models.pipelines import fit_pipeline
-from riskloom.models.store import Scorer, load_or_train, load_scorer, scorer_of
+from riskloom.models.store import Scorer, load_or_restore, load_or_train, load_scorer, scorer_of
+from riskloom.models.validation import FOREST_GRID
 from riskloom.operators import requests
 from riskloom.operators.cleaning import with_label
 from riskloom.plans.ingest import ingest_files
+from riskloom.plans.selection import train_from_files
 from riskloom.schema import TABLE_SCHEMAS
 from riskloom.streaming.runner import CATCH_UP, Pace, append_stream, first_deliveries, read_stream
 from riskloom.streaming.stored_tables import maintain, totals_table
 
 
 def serve_requests(
-    spark: SparkSession, model_path: str, input_path: str, output_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_dir: str,
+    pace: Pace = CATCH_UP,
+    exam_dir: str | None = None,
+    grid: Sequence[ForestSettings] = FOREST_GRID,
 ) -> DataFrame:
     """Validate and score each arriving request with a saved model, loaded once.
 
     Appends one reply per request, refusals included, to ``replies`` and returns that table.
+
+    Given a folder of raw exam files, the service starts even if its model is absent or damaged. It
+    logs why, reruns the whole selection, saves the winner to the model's folder, and writes its
+    ``reports`` beside the replies.
     """
-    return _serve(spark, load_scorer(spark, model_path), input_path, output_dir, pace)
+    if exam_dir is None:
+        return _serve(spark, load_scorer(spark, model_path), input_path, output_dir, pace)
+    select = partial(train_from_files, spark, exam_dir, model_path, f"{output_dir}/reports", grid)
+    model, _ = load_or_restore(model_path, select)
+    return _serve(spark, scorer_of(model), input_path, output_dir, pace)
 
 
 def train_then_serve(

@@ -4,6 +4,7 @@ Totals live in the table and not in the stream's state. However late a record is
 partition that it belongs to, and partitions that nothing touches cost nothing.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import hour_number
 from riskloom.session import map_concurrently, temporary_settings
 from riskloom.sources.sinks import replace_partitions, touched_partitions
-from riskloom.sources.tables import exists, read_if_written
+from riskloom.sources.tables import exists, names_in, read_if_written
 from riskloom.streaming.runner import Pace, run_stream
 
 Step = Callable[[DataFrame], DataFrame]
 
 _PARTITION = "part"
-_HASH_PARTITIONS = 8
+_BATCHES_PER_COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -67,13 +68,47 @@ class StoredTable:
         with _cached(changes):
             stored = touched_partitions(changes, path, _PARTITION, changes.schema)
             merged = self.finish(self.combine(stored.unionByName(changes).drop(_PARTITION)))
-            (
-                merged.withColumns({_PARTITION: self.partition, "batch": F.lit(batch_id)})
-                .write.partitionBy("batch")
-                .option("partitionOverwriteMode", "static")
-                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .parquet(staging, mode="overwrite")
-            )
+            _write_batch(merged.withColumn(_PARTITION, self.partition), batch_id, staging)
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals over keys that any batch may touch, so that no partitioning would spare a rewrite.
+
+    Each batch stores only its own sums, and now and then one stores the totals so far instead. The
+    table is the last such batch combined with those after it. Batches take turns in a ring of
+    folders twice that long, so files don't pile up and none is replaced while it still counts.
+    """
+
+    name: str
+    changes: Step
+    combine: Step
+    finish: Step
+
+    def apply(self, batch: DataFrame, batch_id: int, output_dir: str) -> None:
+        """Store one batch; applying the latest batch again changes nothing."""
+        rows = self.changes(batch)
+        if batch_id > 0 and batch_id % _BATCHES_PER_COMPACTION == 0:
+            rows = self.combine(self._stored(rows, output_dir, batch_id).unionByName(rows))
+        turn = batch_id % (2 * _BATCHES_PER_COMPACTION)
+        _write_batch(rows, batch_id, f"{output_dir}/{self.name}/turn={turn}")
+
+    def read(self, source: DataFrame, output_dir: str) -> DataFrame:
+        """The totals; ``source`` is the stream, which gives even an empty table its schema."""
+        return self.finish(self.combine(self._stored(self.changes(source), output_dir, math.inf)))
+
+    def _stored(self, like: DataFrame, output_dir: str, before: float) -> DataFrame:
+        spark, path = like.sparkSession, f"{output_dir}/{self.name}"
+        batches = {}
+        for turn in names_in(spark, path):
+            names = names_in(spark, f"{path}/{turn}")
+            for name in names if "_SUCCESS" in names else ():
+                if name.startswith("batch=") and (number := int(name.partition("=")[2])) < before:
+                    batches[number] = f"{path}/{turn}/{name}"
+        newest = max(batches, default=0)
+        compacted = newest - newest % _BATCHES_PER_COMPACTION
+        folders = [folder for number, folder in batches.items() if number >= compacted]
+        return spark.read.schema(like.schema).parquet(*folders)
 
 
 def totals_table(
@@ -82,11 +117,11 @@ def totals_table(
     keys: Sequence[str],
     merge_by: Mapping[str, str] | None = None,
     finish: Step = lambda rows: rows,
-) -> StoredTable:
+) -> StoredTable | RunningTotals:
     """A table of ``aggregate``'s results over all batches.
 
     Its columns beyond the keys are summed, unless ``merge_by`` names another SQL aggregate for
-    them. Windows are partitioned by hour, other keys by their hash.
+    them. Windows are partitioned by hour.
     """
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -95,14 +130,12 @@ def totals_table(
         return rows.groupBy(*keys).agg(*merged)
 
     if "window_end" in keys:
-        partition = hour_number("window_end")
-    else:
-        partition = F.pmod(F.hash(*keys), F.lit(_HASH_PARTITIONS))
-    return StoredTable(name, aggregate, partition, combine, finish)
+        return StoredTable(name, aggregate, hour_number("window_end"), combine, finish)
+    return RunningTotals(name, aggregate, combine, finish)
 
 
 def maintain(
-    stream: DataFrame, tables: Sequence[StoredTable], output_dir: str, pace: Pace
+    stream: DataFrame, tables: Sequence[StoredTable | RunningTotals], output_dir: str, pace: Pace
 ) -> DataFrame:
     """Keep the tables up to date from one pass over the stream, and return the first."""
 
@@ -117,6 +150,17 @@ def maintain(
     return tables[0].read(stream, output_dir)
 
 
+def _write_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Fill the folder with the rows under ``batch=N``, and with ``_SUCCESS`` once all are there."""
+    (
+        rows.withColumn("batch", F.lit(batch_id))
+        .write.partitionBy("batch")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(folder, mode="overwrite")
+    )
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[None]:
     rows.persist()

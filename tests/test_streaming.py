@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.models.forest import ForestSettings
 from riskloom.operators.exam_lines import EXAM, QUARANTINED, of_kind
 from riskloom.operators.monitoring import histogram_rows
 from riskloom.queries import monitoring_sql, streams, streams_sql
@@ -128,6 +129,30 @@ def test_a_late_event_rewrites_only_its_hour(spark, sample_dir, tmp_path):
     assert len({path.parent for path in files_after(2) ^ stored}) == 1
 
 
+def test_running_totals_leave_old_files_alone_and_survive_a_crash_in_compaction(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored_tables, "_BATCHES_PER_COMPACTION", 2)
+    feed, write_batch = Feed(tmp_path, awkward_dir, "request_events"), stored_tables._write_batch
+    feed.pieces = [half for piece in feed.pieces for half in (piece[:20], piece[20:])]
+
+    def counts_after(*pieces):
+        feed.deliver(*pieces)
+        return feed.run(lambda *where: monitoring.count_requests(spark, *where))
+
+    def crash(*arguments):
+        write_batch(*arguments)
+        raise OSError("The machine went down")
+
+    stored = set(counts_after(0).inputFiles())
+    assert stored < set(counts_after(1).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(stored_tables, "_write_batch", crash)
+        counts_after(2)
+    check(counts_after(3, 4, 5), monitoring_sql.REQUEST_COUNTS, awkward_dir)
+    assert len(list(tmp_path.glob("output/request_counts/*/batch=*"))) == 4
+
+
 def test_events_read_from_logs_feed_the_dashboard(spark, awkward_dir, tmp_path):
     monitoring.ingest_logs(spark, f"{awkward_dir}/service_logs.parquet", f"{tmp_path}/logs")
     panel = monitoring.run_dashboard(spark, f"{tmp_path}/logs/events", f"{tmp_path}/dashboard")
@@ -169,3 +194,19 @@ def test_a_restarted_service_does_not_train_again(spark, sample_dir, tmp_path):
         lambda *where: serving.train_then_serve(spark, next(exam_dirs), *where)
     )
     check(replies, "SELECT DISTINCT request_id FROM predict_requests", sample_dir)
+
+
+def test_a_damaged_model_is_selected_anew_and_only_once(spark, sample_dir, tmp_path, caplog):
+    feed, model = Feed(tmp_path, sample_dir, "predict_requests"), tmp_path / "model"
+    model.mkdir()
+    (model / "pipeline-000007").write_text("damaged on purpose for this test")
+    exam_dirs = iter([restore_exam_files(spark, sample_dir), "/absent", "/absent"])
+
+    def serve(*where):
+        grid = [ForestSettings()]
+        return serving.serve_requests(spark, str(model), *where, next(exam_dirs), grid)
+
+    replies = feed.run_with_a_stop(serve)
+    check(replies, "SELECT DISTINCT request_id FROM predict_requests", sample_dir)
+    assert caplog.text.count("No usable model") == 1
+    assert spark.read.parquet(f"{feed.output}/reports/run_log").count() == 3
