@@ -1,15 +1,18 @@
 """Texts to token ids, with a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.batches import Words, bounds_of, slices
 
@@ -21,7 +24,16 @@ ID_TYPE = "<u4"
 _SLICE_BYTES = 1 << 22
 _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 512
-_SPACING_PROBE = " One  two's\tthree,\n4 5\r\nété\x0b-\x0c- end. "
+_SEPARATOR = "\n"
+
+# The letters of Latin-1, and a text that puts them, punctuation and white space to every use.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = " ".join(
+    [" One  two's\t3,\n45\r\nété\x0b-\x0c-", _LETTERS, *(f"End{m}{m}" for m in string.punctuation)]
+)
+
+# The ids of some texts, end to end, and the bounds of each text's.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,11 +61,12 @@ class Vocabulary:
         No special token is added except ``end_id``, so an empty text is that id alone.
         """
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = self._tokenizer()
-        encoder = _WordEncoder(tokenizer) if _ignores_spacing(tokenizer) else _Encoder(tokenizer)
+        encode = _fastest_encoder(self._tokenizer())
+        end = np.array([self.end_id], ID_TYPE)
         for batch in slices(batches, _SLICE_BYTES):
-            ids, bounds = encoder.encode(batch["text"])
-            yield batch, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            ids, bounds = encode(batch["text"])
+            parts = [part for start, stop in pairwise(bounds) for part in (ids[start:stop], end)]
+            yield batch, np.concatenate(parts, dtype=ID_TYPE), bounds + np.arange(len(bounds))
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
@@ -62,66 +75,80 @@ class Vocabulary:
         return tokenizer
 
 
-class _Encoder:
-    """Encodes each text as a whole."""
+def _fastest_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], _Encoded]:
+    """Encoding word by word if that gives this tokenizer's own ids, and else text by text."""
+    whole = partial(_encode_whole, tokenizer)
+    probe = pa.array([_PROBE])
+    by_word = _WordEncoder(tokenizer).encode
+    return by_word if np.array_equal(by_word(probe)[0], whole(probe)[0]) else whole
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the bounds of each text's."""
-        encoded = [np.array(_ids(self.tokenizer, text), ID_TYPE) for text in texts.to_pylist()]
-        return np.concatenate([np.empty(0, ID_TYPE), *encoded]), bounds_of(list(map(len, encoded)))
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> _Encoded:
+    encoded = [
+        np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        for text in texts.to_pylist()
+    ]
+    return np.concatenate([np.empty(0, np.uint32), *encoded]), bounds_of(list(map(len, encoded)))
 
 
-class _WordEncoder(_Encoder):
-    """Encodes each distinct word once, for tokenizers to which white space is only a boundary.
+class _WordEncoder:
+    """For tokenizers that ignore case and white space, and that part letters from punctuation.
 
-    The ids are the same, and looking a word up costs a small part of encoding it. The memory of
-    words is bounded: when it is full, the half that came last and so is rarer makes room.
+    Most words are Latin letters and then perhaps punctuation. Their letters need no normalising or
+    splitting beyond lower case, so they go straight to the tokenizer's model, many per call. All
+    else goes through the whole tokenizer. Either way each distinct part is encoded once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
-        tokenizer.add_special_tokens(["\n"])
-        self.separator = tokenizer.token_to_id("\n")
-        self.words = pa.array([], pa.string())
-        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+        bare = Tokenizer(tokenizer.model)
+        bare.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.add_special_tokens([_SEPARATOR])
+        self.stems = _Memory(partial(_encode_stems, bare))
+        self.rests = _Memory(partial(_encode_whole, tokenizer))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> _Encoded:
         words = Words.of(texts)
-        spelled = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
-        bounds = spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
-        return spelled.values.to_numpy().astype(ID_TYPE, copy=False), bounds
+        distinct = words.vocabulary.cast(pa.string())
+        tails = pc.utf8_ltrim(distinct, _LETTERS)
+        is_simple = pc.equal(pc.ascii_ltrim(tails, string.punctuation), "")
+        stems = pc.if_else(is_simple, pc.ascii_rtrim(distinct, string.punctuation), "")
+        rests = pc.if_else(is_simple, tails, distinct)
+        parts = self.stems.ids_of(pc.utf8_lower(stems)), self.rests.ids_of(rests)
+        in_turn = pa.concat_arrays(parts).take(np.arange(2 * len(stems)).reshape(2, -1).ravel("F"))
+        joined = pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+        spelled = joined.take(words.codes)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+
+def _encode_stems(bare: Tokenizer, stems: pa.Array) -> _Encoded:
+    calls = pa.array([*range(0, len(stems), _WORDS_PER_CALL), len(stems)], pa.int32())
+    ended = pa.ListArray.from_arrays(calls, pc.binary_join_element_wise(stems, "", _SEPARATOR))
+    ids, _ = _encode_whole(bare, pc.binary_join(ended, ""))
+    is_end = ids == bare.token_to_id(_SEPARATOR)
+    return ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(stems)))
+
+
+class _Memory:
+    """The ids of the words met so far. When it is full, the later and so rarer half makes room."""
+
+    def __init__(self, encode: Callable[[pa.Array], _Encoded]):
+        self.encode = encode
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
 
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
         if len(self.words) > _REMEMBERED_WORDS:
-            self.words = self.words[: _REMEMBERED_WORDS // 2]
-            self.word_ids = self.word_ids[: _REMEMBERED_WORDS // 2]
-        # The few words of the slice are hashed, and the many remembered ones only looked up.
-        found = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
+            kept = slice(_REMEMBERED_WORDS // 2)
+            self.words, self.ids = self.words[kept], self.ids[kept]
+        asked = words.dictionary_encode()
+        found = pc.index_in(self.words, value_set=asked.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(asked.dictionary), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = words.filter(places < 0)
+
+        unseen = asked.dictionary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(unseen))
+        ids, bounds = self.encode(unseen)
+        learned = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
         self.words = pa.concat_arrays([self.words, unseen])
-        self.word_ids = pa.concat_arrays([self.word_ids, self._spell(unseen)])
-        return self.word_ids.take(places)
-
-    def _spell(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call, each followed by a separator that no word can hold."""
-        calls = pa.array([*range(0, len(words), _WORDS_PER_CALL), len(words)], pa.int32())
-        ended = pc.binary_join_element_wise(words, "", "\n")
-        ids, _ = super().encode(pc.binary_join(pa.ListArray.from_arrays(calls, ended), ""))
-        ends = np.flatnonzero(ids == self.separator)
-        offsets = pa.array(np.append(0, ends - np.arange(len(ends))), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    by_word = chain.from_iterable(_ids(tokenizer, word) for word in _SPACING_PROBE.split())
-    return list(by_word) == _ids(tokenizer, _SPACING_PROBE)
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self.ids = pa.concat_arrays([self.ids, learned])
+        return self.ids.take(places[asked.indices.to_numpy()])
