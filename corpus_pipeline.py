@@ -7,7 +7,7 @@ Each stage takes the documents that the one before it kept. All but the last ret
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import language, mixing, near_duplicates, packing, pii, queries
+from riskloom.llm import language, near_duplicates, packing, pii, queries
 from riskloom.llm.language_model import LanguageModel
 from riskloom.llm.tokens import Vocabulary
 from riskloom.sources.scratch import materialize
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, and a text without words adds nothing to its source's size.
     """
-    return mixing.apply_mix(docs, queries.training_mix(docs))
+    return queries.training_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

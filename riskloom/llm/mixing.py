@@ -4,6 +4,8 @@ The sample is that of Efraimidis and Spirakis (2006). Every document draws an ex
 rate is its quality, and taking documents by rising key is weighted sampling without replacement.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,37 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     return ranked.unionByName(unnamed).select("source", weight.alias("weight"))
 
 
+@dataclass(frozen=True)
+class Mix:
+    """How often a mix takes each document; see :func:`plan_mix`.
+
+    All of it follows from ``sources``, a row per source with its whole ``epochs`` and the
+    ``last_key`` that its sample reaches. Applying it is a join to that table, not to one row per
+    document, so texts stay where they are as long as the sources fit a broadcast.
+    """
+
+    sources: DataFrame
+    measured: DataFrame
+    key: Column
+
+    def documents(self) -> DataFrame:
+        """Each planned row's ``size``, its ``copies``, and their product, ``taken``."""
+        copies = _copies(F.col("key"), F.col("rule"))
+        return lookup(self.measured, self.sources, ["source"], "doc_id").select(
+            *("doc_id", "size", "source_size", "target"),
+            (copies * F.col("size")).alias("taken"),
+            *("source", "quality"),
+            copies.alias("copies"),
+        )
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """Every row of the planned documents, unchanged, as many times as the mix takes it."""
+        rule, epoch = private_name("rule"), private_name("epoch")
+        rules = self.sources.select("source", F.col("rule").alias(rule))
+        epochs = F.explode(F.array_repeat(F.lit(0), _copies(self.key, F.col(rule))))
+        return lookup(docs, rules, ["source"], "doc_id").withColumn(epoch, epochs).drop(rule, epoch)
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -44,59 +77,35 @@ def plan_mix(
     quality: Column | None = None,
     size: Column | None = None,
     seed: int = 0,
-) -> DataFrame:
-    """Decide how many ``copies`` of each document the mix takes.
+) -> Mix:
+    """Decide how many copies of each document the mix takes.
 
     The sources share ``budget`` times the size of the corpus in proportion to ``weights``, a table
     of ``source`` and ``weight``. No ``target`` exceeds ``max_epochs`` times its ``source_size``;
     the excess goes to the other sources. A source is taken whole as often as fits its target, and
     the rest is sampled by ``quality``, to within half a document. ``size`` defaults to the number
-    of words, and ``taken`` is size times copies. Reruns agree, however the rows are partitioned.
+    of words. Reruns agree, however the rows are partitioned.
 
-    There is one row per ``doc_id`` and ``source``; rows that share both are one document with the
-    sum of their sizes. Null is an id and a source like any other, and a null text has size 0. A
-    source without a positive weight is left out of the mix. A document without a positive quality
-    is sampled last, and equal keys go by id.
+    Every row is a document. Rows equal in id, source and quality draw the same key and are taken
+    or left together. Null is an id and a source like any other, and a null text has size 0. A
+    source without a positive weight is left out, and a row without a positive quality comes last.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)) if size is None else size
-    quality = plain_word_share() if quality is None else quality
-    measured = materialize(
-        docs.groupBy("doc_id", "source")
-        .agg(
-            F.coalesce(F.sum(size.cast("long")), F.lit(0)).alias("size"),
-            F.max(F.nanvl(quality.cast("double"), F.lit(0.0))).alias("quality"),
-        )
-        .withColumn("key", _exponential_key(seed))
-    )
-    targets = source_targets(measured, weights, budget, max_epochs)
-    aimed = materialize(lookup(measured, targets, ["source"], "doc_id"))
-    ordered = with_prefix_sum(aimed, "before", F.col("size"), F.col("source"), ["key", "doc_id"])
+    quality = (plain_word_share() if quality is None else quality).cast("double")
+    key = _exponential_key(quality, seed)
+    size = F.coalesce(size.cast("long"), F.lit(0)).alias("size")
+    measured = docs.select("doc_id", "source", size, quality.alias("quality"), key.alias("key"))
+    measured = materialize(measured)
 
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    targets = source_targets(measured, weights, budget, max_epochs)
+    aimed = materialize(lookup(measured, targets, ["source"], "doc_id").drop("doc_id", "quality"))
+    ordered = with_prefix_sum(aimed, "before", F.col("size"), F.col("source"), ["key", "size"])
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     rest = F.col("target") - epochs * F.col("source_size")
-    is_sampled = F.col("before") + F.col("size") / 2 < rest
-    copies = (epochs + is_sampled.cast("int")).cast("int")
-    return ordered.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        "source",
-        "quality",
-        copies.alias("copies"),
-    )
-
-
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as :func:`plan_mix` takes its document."""
-    copies, epoch = private_name("copies"), private_name("epoch")
-    taken = plan.where("copies > 0").select("doc_id", "source", F.col("copies").alias(copies))
-    return (
-        join_null_safe(docs, taken, ["doc_id", "source"], "inner")
-        .withColumn(epoch, F.explode(F.sequence(F.lit(1), F.col(copies))))
-        .drop(copies, epoch)
-    )
+    last_key = F.max(F.when(F.col("before") + F.col("size") / 2 < rest, F.col("key")))
+    rule = F.struct(epochs.alias("epochs"), last_key.alias("last_key"))
+    sources = ordered.groupBy("source", "source_size", "target").agg(rule.alias("rule"))
+    return Mix(materialize(sources), measured, key)
 
 
 def source_targets(
@@ -124,7 +133,11 @@ def source_targets(
     return sources.select("source", "source_size", F.least(weight * level, cap).alias("target"))
 
 
-def _exponential_key(seed: int) -> Column:
+def _exponential_key(quality: Column, seed: int) -> Column:
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 12)
-    rate = F.least(F.greatest("quality", F.lit(1 / _QUALITY_RANGE)), F.lit(_QUALITY_RANGE))
-    return -F.log((bits + 0.5) / 2.0**52) / rate
+    positive = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(1 / _QUALITY_RANGE))
+    return -F.log((bits + 0.5) / 2.0**52) / F.least(positive, F.lit(_QUALITY_RANGE))
+
+
+def _copies(key: Column, rule: Column) -> Column:
+    return rule.epochs + F.when(key <= rule.last_key, 1).otherwise(0)

@@ -25,7 +25,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def training_mix(docs: DataFrame) -> DataFrame:
+def training_mix(docs: DataFrame) -> mixing.Mix:
     """The plan of the production mix for the given documents."""
     return mixing.plan_mix(docs, mixing.cycled_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_EPOCHS)
 
@@ -105,7 +105,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
-    return training_mix(read_corpus_table(spark, data_dir))
+    return training_mix(read_corpus_table(spark, data_dir)).documents()
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import mixing, queries
 from riskloom.operators.frames import small_table
 from tests.llm.corpus import ODD_ROWS, read_rows, words_of
-from tests.support import assert_scalable_plan, rows_of
+from tests.support import assert_scalable_plan, plan_of, rows_of
 
 
 def targets_by_hand(sizes: Counter) -> dict:
@@ -25,12 +25,10 @@ def targets_by_hand(sizes: Counter) -> dict:
 
 
 def assert_meets_targets(plan, rows):
-    doc_sizes, sizes = Counter(), Counter()
-    for doc_id, text, _, source, *_ in rows:
-        doc_sizes[doc_id, source] += len(words_of(text))
-        sizes[source] += len(words_of(text))
-    assert len(plan) == len(doc_sizes)
-    assert {(row.doc_id, row.source): row.size for row in plan} == dict(doc_sizes)
+    measured, sizes = Counter((row[0], row[3], len(words_of(row[1]))) for row in rows), Counter()
+    assert Counter((row.doc_id, row.source, row.size) for row in plan) == measured
+    for _, source, size in measured.elements():
+        sizes[source] += size
     for source, target in targets_by_hand(sizes).items():
         own = [row for row in plan if row.source == source]
         assert all(r.target == pytest.approx(target) for r in own)
@@ -44,14 +42,15 @@ def test_sources_come_near_their_targets_on_any_partitioning(spark, sample_dir):
     assert_scalable_plan(plan)
     assert_meets_targets(plan.collect(), read_rows(sample_dir))
     dealt_anew = queries.read_corpus_table(spark, sample_dir).repartition(5)
-    assert rows_of(queries.training_mix(dealt_anew)) == rows_of(plan)
+    assert rows_of(queries.training_mix(dealt_anew).documents()) == rows_of(plan)
 
 
 def test_odd_rows_are_planned_and_repeated(odd_docs):
-    plan = queries.training_mix(odd_docs)
-    assert_meets_targets(plan.collect(), ODD_ROWS)
-    copies = {(row.doc_id, row.source): row.copies for row in plan.collect()}
-    mixed = mixing.apply_mix(odd_docs, plan)
+    mix = queries.training_mix(odd_docs)
+    plan, mixed = mix.documents().collect(), mix.apply(odd_docs)
+    assert_meets_targets(plan, ODD_ROWS)
+    copies = {(row.doc_id, row.source): row.copies for row in plan}
+    assert "hashpartitioning" not in plan_of(mixed)
     assert mixed.columns == odd_docs.columns
     expected = Counter(row for row in ODD_ROWS for _ in range(copies[row[0], row[3]]))
     assert Counter(row[:4] for row in mixed.collect()) == expected
@@ -61,7 +60,8 @@ def test_a_whole_epoch_comes_first_and_the_rest_follows_quality(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id < 6000, 'a', 'unlisted') AS source")
     weights = small_table(spark, [("a", 1.0), ("absent", 5.0)], "source STRING, weight DOUBLE")
     quality = F.expr("array(1D, 4D, NULL)[doc_id % 3]")
-    plan = mixing.plan_mix(docs, weights, 7000 / 9000, quality=quality, size=F.lit(1)).collect()
+    mix = mixing.plan_mix(docs, weights, 7000 / 9000, quality=quality, size=F.lit(1))
+    plan = mix.documents().collect()
     assert {row.copies for row in plan if row.source == "unlisted"} == {0}
     assert {row.copies for row in plan if row.source == "a"} == {1, 2}
     twice = Counter(row.doc_id % 3 for row in plan if row.copies == 2)
@@ -70,5 +70,11 @@ def test_a_whole_epoch_comes_first_and_the_rest_follows_quality(spark):
     assert 1 - twice[1] / 2000 == pytest.approx((1 - twice[0] / 2000) ** 4, abs=0.06)
 
 
+def test_repeated_rows_are_taken_together(spark):
+    docs = spark.range(6).selectExpr("id % 2 AS doc_id", "'a' AS source", "'word' AS text")
+    mixed = mixing.plan_mix(docs, mixing.cycled_weights(docs, (1.0,)), budget=0.4).apply(docs)
+    assert list(Counter(mixed.collect()).values()) == [3]
+
+
 def test_no_documents(no_docs):
-    assert mixing.apply_mix(no_docs, queries.training_mix(no_docs)).count() == 0
+    assert queries.training_mix(no_docs).apply(no_docs).count() == 0
