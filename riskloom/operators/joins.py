@@ -33,7 +33,8 @@ def lookup(
     a task, and its one row of ``table`` is repeated for each part. Frequent keys are found in a
     sample, so ``rows`` should be stored or otherwise cheap to read again.
     """
-    key, tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    tasks = shuffle_partitions(rows.sparkSession)
     sampled = draw(rows.select(key.alias("key")), _SAMPLES_PER_TASK * tasks)
     frequent = sampled.groupBy("key").count().where(F.col("count") >= 2 * _SAMPLES_PER_SALT)
     salts = {hashed: seen // _SAMPLES_PER_SALT for hashed, seen in frequent.collect()}

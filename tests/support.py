@@ -100,6 +100,15 @@ def small_tasks(spark, rows: int):
     return temporary_settings(spark, {ROWS_PER_TASK: rows})
 
 
+def like_a_cluster(spark):
+    """Plan as for large tables: broadcast nothing, and keep all shuffle partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, settings)
+
+
 def _layout(table: pa.Table) -> list:
     return [(field.name, field.type) for field in table.schema]
 
