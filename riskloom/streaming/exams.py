@@ -15,6 +15,9 @@ from riskloom.streaming.stored_tables import StoredTable, maintain
 # Neighbouring files share a partition: few folders, and new files leave the old ones alone.
 FILES_PER_PARTITION = 32
 
+# Partitions are reused in turn, so that a batch touches a bounded number however sparse the ids.
+PARTITIONS = 4096
+
 
 def refresh_exam_files(
     spark: SparkSession, input_path: str, output_dir: str, pace: Pace = CATCH_UP
@@ -29,7 +32,7 @@ def refresh_exam_files(
         text_if_needed = F.when(F.col("kind") == QUARANTINED, F.col("line"))
         return parse_lines(_newest_downloads(lines)).withColumn("line", text_if_needed)
 
-    partition = F.expr(f"file_id DIV {FILES_PER_PARTITION}")
+    partition = F.expr(f"pmod(file_id DIV {FILES_PER_PARTITION}, {PARTITIONS})")
     table = StoredTable("lines", parsed, partition, _newest_downloads)
     lines = read_stream(spark, input_path, TABLE_SCHEMAS["exam_lines"], pace)
     return maintain(lines, [table], output_dir, pace)
