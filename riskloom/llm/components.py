@@ -1,5 +1,6 @@
 """Connected components: of a few links inside a task, and of a table of links of any size."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.session import rows_per_task
 from riskloom.sources.scratch import materialize
 
 LINK_SCHEMA = "high LONG, low LONG"
@@ -37,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = _merge_within_tasks(links)
     while not _are_stars(links):
-        links = _merge_within_tasks(_small_star(materialize(_large_star(links))))
+        shortened = _small_star(materialize(_large_star(links))).distinct()
+        links = _merge_within_tasks(shortened.hint("rebalance", "low"))
     return links
 
 
@@ -49,6 +52,8 @@ def with_component(rows: DataFrame, stars: DataFrame, node: str, spread_by: str)
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    """Tasks are filled to their bound, as a task that sees more links saves more passes."""
+
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_PER_MERGE):
             ends = np.stack([end.to_numpy() for end in pa.Table.from_batches(some).columns])
@@ -56,8 +61,9 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
             smallest = ids[merge(np.arange(len(ids)), *nodes.reshape(2, -1))]
             yield pa.record_batch({"high": ids, "low": smallest}).filter(ids != smallest)
 
-    together = links.select("high", "low").hint("rebalance", "low")
-    return materialize(together.mapInArrow(to_stars, LINK_SCHEMA).distinct())
+    stored = materialize(links.select("high", "low"))
+    tasks = max(1, math.ceil(stored.count() / rows_per_task(links.sparkSession)))
+    return materialize(stored.coalesce(tasks).mapInArrow(to_stars, LINK_SCHEMA))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -21,11 +21,12 @@ from riskloom.llm.components import connected_components, merge, with_component
 from riskloom.llm.cover_tree import SLACK, CoverTree, chord, close_nodes
 from riskloom.operators.joins import lookup
 from riskloom.session import shuffle_partitions
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import frees_scratch, materialize
 
 _MOST_CHILDREN = 16
 
 
+@frees_scratch
 def embedding_duplicates(
     vectors: DataFrame, threshold: float = 0.93, cell_rows: int = 4096
 ) -> DataFrame:

@@ -25,13 +25,16 @@ from riskloom.llm.components import LINK_SCHEMA, connected_components, with_comp
 from riskloom.llm.probminhash import REGISTER_TYPE, Shingles, group_similar, least_agreement, sketch
 from riskloom.operators.joins import lookup
 from riskloom.session import shuffle_partitions
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import frees_scratch, materialize
 
 _SLICE_BYTES = 1 << 18
 
 # What a document adds to a block besides its text, which bounds the pairs in a tile.
 _DOCUMENT_BYTES = 8192
 
+# A few probing documents are cheap to copy, so the rest of their pool is cut into small blocks.
+_RESTING_PER_PROBING = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,6 +57,7 @@ class Similarity:
         return self.bands * self.band_size
 
 
+@frees_scratch
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per ``doc_id``: its ``group_id``, and whether it is the one of its group ``kept``.
 
@@ -139,11 +143,14 @@ def _leader_pools(members: DataFrame) -> DataFrame:
 
 def _mixed_buckets(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The followers in buckets that span several groups; the largest group names their ``pool``."""
-    sizes = stars.groupBy(F.col("low").alias("component")).agg(F.count("*").alias("size"))
-    followers = members.where("doc_id != leader")
-    labelled = with_component(followers.select("doc_id").distinct(), stars, "doc_id", "doc_id")
-    labelled = lookup(materialize(labelled), sizes, ["component"], "doc_id")
-    followers = materialize(followers.join(labelled, "doc_id"))
+    sizes = stars.groupBy("low").agg(F.count("*").alias("size"))
+    centres = sizes.selectExpr("*", "low AS high")
+    grouped = lookup(stars, sizes, ["low"], "high").unionByName(centres)
+    followers = materialize(
+        members.where("doc_id != leader")
+        .join(grouped.withColumnRenamed("high", "doc_id"), "doc_id", "left")
+        .selectExpr("bucket", "doc_id", "load", "size", "coalesce(low, doc_id) AS component")
+    )
     buckets = followers.groupBy("bucket").agg(
         F.max(F.struct("size", "component")).component.alias("pool"),
         (F.min("component") < F.max("component")).alias("is_mixed"),
@@ -185,9 +192,6 @@ def _verify(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     which at least one probes, and yields no more links than it has documents.
     """
 
-    def blocks_for(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("load")).otherwise(0)) / similarity.block_bytes)
-
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         ids, left, right = (tile[name].to_numpy() for name in ("doc_id", "is_left", "is_right"))
@@ -195,9 +199,11 @@ def _verify(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         smallest = ids[group_similar(shingles, left, right, similarity.threshold)]
         return pa.table({"high": ids, "low": smallest}).filter(ids != smallest)
 
-    probes = F.col("probes")
+    probing, resting = F.expr("sum(if(probes, load, 0))"), F.expr("sum(if(probes, 0, load))")
+    resting_block = F.least(_RESTING_PER_PROBING * probing + 1, F.lit(similarity.block_bytes))
     layout = pools.groupBy("pool").agg(
-        blocks_for(probes).alias("probing"), blocks_for(~probes).alias("resting")
+        F.ceil(probing / similarity.block_bytes).alias("probing"),
+        F.ceil(resting / resting_block).alias("resting"),
     )
     dealt = lookup(pools, layout.where("probing > 0"), ["pool"], "doc_id", "inner").selectExpr(
         "pool",

@@ -1,4 +1,4 @@
-"""Salted joins, prefix sums and connected components."""
+"""Prefix sums and connected components."""
 
 import random
 from collections import Counter
@@ -9,24 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import LINK_SCHEMA, connected_components, merge
 from riskloom.llm.prefix_sums import with_prefix_sum
 from riskloom.operators.frames import small_table
-from riskloom.operators.joins import lookup
-from riskloom.session import temporary_settings
-
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-def test_lookup_spreads_a_hot_key_and_matches_nulls(spark):
-    rows = spark.range(4000).selectExpr("id", "if(id % 4 = 0, id % 400, NULL) AS key")
-    table = small_table(spark, [(None, "hot"), (4, "four"), (5, "unused")], "key LONG, name STRING")
-    with temporary_settings(spark, LIKE_A_CLUSTER):
-        joined = lookup(rows, table, ["key"], "id").withColumn("task", F.spark_partition_id())
-        found = joined.collect()
-    assert sorted(row.id for row in found) == list(range(4000))
-    assert all(row.name == {None: "hot", 4: "four"}.get(row.key) for row in found)
-    assert max(Counter(row.task for row in found).values()) < 1500
+from tests.support import like_a_cluster, small_tasks
 
 
 def test_prefix_sums_split_a_large_group_over_tasks(spark):
@@ -50,7 +33,7 @@ def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *[(500, node) for node in range(300, 700)], (-3, 900)]
     table = small_table(spark, [(max(link), min(link)) for link in links], LINK_SCHEMA)
-    with temporary_settings(spark, LIKE_A_CLUSTER):
+    with like_a_cluster(spark), small_tasks(spark, 60):
         found = connected_components(table).collect()
     expected = [(n, 0) for n in range(1, 100)] + [(n, 300) for n in range(301, 700)] + [(900, -3)]
     assert sorted(found) == expected
