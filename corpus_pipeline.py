@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import language, near_duplicates, packing, pii, queries
 from riskloom.llm.language_model import LanguageModel
 from riskloom.llm.tokens import Vocabulary
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import frees_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the packed pieces."""
+    """Apply all stages to the folder's ``documents``, and return the packed pieces.
+
+    Each stage's result is written as Parquet and read back, and its working tables are then freed.
+    """
     docs = queries.read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs

@@ -88,6 +88,16 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
     assert len(truth & found) >= 0.95 * len(found)
 
 
+@pytest.mark.parametrize(("miss_cost", "expected"), [(1, "see 2025550143"), (9, "see [PHONE]")])
+def test_thresholds_follow_what_a_miss_costs(spark, miss_cost, expected):
+    doubtful = spark.range(800).selectExpr(
+        "format_string('see 2025550%03d', id) AS text",
+        "if(id % 4 = 0, array(struct('phone' AS kind, 4 AS start, 14 AS end)), NULL) AS spans",
+    )
+    model = pii.SpanModel.train(doubtful, miss_cost, trees=1, depth=1)
+    assert redacted(spark, model, ["see 2025550143"]) == [expected]
+
+
 def test_format_and_context_decide(spark, model):
     digest = "3f786850e387550fdab836ed7e6dc881de23001b"
     cases = {
