@@ -8,10 +8,11 @@ from riskloom.operators.frames import numeric_columns, snap_zeros, sums, with_ev
 from riskloom.schema import KEY_MEASURES, MEASURES, TARGET
 from riskloom.session import map_concurrently
 from riskloom.sources.csv_files import first_rows, read_csv_with_header
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import frees_scratch, materialize
 from riskloom.sources.sinks import write_csv
 
 
+@frees_scratch
 def explore_table(spark: SparkSession, input_dir: str, report_dir: str) -> DataFrame:
     """Profile the cleaned CSV files and write the table behind each chart as CSV.
 

@@ -13,7 +13,7 @@ from riskloom.operators import metrics
 from riskloom.operators.cleaning import with_label, with_row_key
 from riskloom.operators.sampling import stratified_split
 from riskloom.schema import FEATURES, RAW_COLUMNS
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import frees_scratch, materialize
 from riskloom.sources.sinks import write_csv
 
 KEY = "exam_id"
@@ -48,6 +48,7 @@ def cross_validate(exams: DataFrame, classifier: Estimator, report_dir: str) ->
     return scored
 
 
+@frees_scratch
 def tune_forest(
     spark: SparkSession,
     input_path: str,
