@@ -102,7 +102,8 @@ def test_one_wild_reading_does_not_overflow_a_density(spark, wild):
     curve = charts.density_curves(Distribution.of_columns(rows, ["x"])).toPandas()
     quartiles = rows.toPandas().x.quantile([0.25, 0.75])
     assert sorted(curve.point_no) == list(range(200))
-    np.testing.assert_allclose(curve.curve_count, curve.density * 200 * np.ptp(quartiles), atol=0.02)
+    bin_width = 2 * np.ptp(quartiles) / 1000 ** (1 / 3)
+    np.testing.assert_allclose(curve.curve_count, curve.density * 1000 * bin_width, atol=1e-5)
 
 
 def test_millions_of_bins_are_made_by_many_tasks(spark):
