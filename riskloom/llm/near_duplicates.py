@@ -74,6 +74,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     members = materialize(_shared_buckets(distinct, similarity))
     wanted = distinct.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    # A hash join on the narrow side spares sorting the texts.
     contested = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "digest"], "semi")
     contested = materialize(contested.dropDuplicates(["doc_id", "digest"]).drop("digest"))
 
