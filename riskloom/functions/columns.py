@@ -1,12 +1,15 @@
-"""Working names, array constants and local bindings for column expressions."""
+"""Working names, array constants, row hashes and local bindings for column expressions."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import quoted
+
 
 def private_name(purpose: str) -> str:
     """A name for a working column that no table has."""
@@ -18,6 +21,12 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"ARRAY<{element_type}>")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns but those with maps or variants, which Spark cannot hash."""
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    return F.xxhash64(*map(quoted, hashable))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
