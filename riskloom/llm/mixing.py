@@ -54,7 +54,7 @@ class Mix:
     def documents(self) -> DataFrame:
         """Each planned row's ``size``, its ``copies``, and their product, ``taken``."""
         copies = _copies(F.col("key"), F.col("rule"))
-        return lookup(self.measured, self.sources, ["source"], "doc_id").select(
+        return lookup(self.measured, self.sources, ["source"], "key").select(
             *("doc_id", "size", "source_size", "target"),
             (copies * F.col("size")).alias("taken"),
             *("source", "quality"),
@@ -63,10 +63,11 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row of the planned documents, unchanged, as many times as the mix takes it."""
-        rule, epoch = private_name("rule"), private_name("epoch")
+        key, rule, epoch = map(private_name, ("key", "rule", "epoch"))
         rules = self.sources.select("source", F.col("rule").alias(rule))
-        epochs = F.explode(F.array_repeat(F.lit(0), _copies(self.key, F.col(rule))))
-        return lookup(docs, rules, ["source"], "doc_id").withColumn(epoch, epochs).drop(rule, epoch)
+        ruled = lookup(docs.withColumn(key, self.key), rules, ["source"], key)
+        epochs = F.explode(F.array_repeat(F.lit(0), _copies(F.col(key), F.col(rule))))
+        return ruled.withColumn(epoch, epochs).drop(key, rule, epoch)
 
 
 def plan_mix(
@@ -86,19 +87,20 @@ def plan_mix(
     the rest is sampled by ``quality``, to within half a document. ``size`` defaults to the number
     of words. Reruns agree, however the rows are partitioned.
 
-    Every row is a document. Rows equal in id, source and quality draw the same key and are taken
-    or left together. Null is an id and a source like any other, and a null text has size 0. A
-    source without a positive weight is left out, and a row without a positive quality comes last.
+    Every row is a document. Rows equal in id, source, text and quality draw the same key and are
+    taken or left together. Null is an id and a source like any other, and a null text has size 0.
+    A source without a positive weight is left out, and a row without a positive quality comes last.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)) if size is None else size
     quality = (plain_word_share() if quality is None else quality).cast("double")
-    key = _exponential_key(quality, seed)
+    identity = [name for name in ("doc_id", "source", "text") if name in docs.columns]
+    key = _exponential_key(F.xxhash64(F.lit(seed), *identity), quality)
     size = F.coalesce(size.cast("long"), F.lit(0)).alias("size")
     measured = docs.select("doc_id", "source", size, quality.alias("quality"), key.alias("key"))
     measured = materialize(measured)
 
     targets = source_targets(measured, weights, budget, max_epochs)
-    aimed = materialize(lookup(measured, targets, ["source"], "doc_id").drop("doc_id", "quality"))
+    aimed = materialize(lookup(measured, targets, ["source"], "key").drop("doc_id", "quality"))
     ordered = with_prefix_sum(aimed, "before", F.col("size"), F.col("source"), ["key", "size"])
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     rest = F.col("target") - epochs * F.col("source_size")
@@ -133,8 +135,8 @@ def source_targets(
     return sources.select("source", "source_size", F.least(weight * level, cap).alias("target"))
 
 
-def _exponential_key(quality: Column, seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 12)
+def _exponential_key(lot: Column, quality: Column) -> Column:
+    bits = F.shiftrightunsigned(lot, 12)
     positive = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(1 / _QUALITY_RANGE))
     return -F.log((bits + 0.5) / 2.0**52) / F.least(positive, F.lit(_QUALITY_RANGE))
 

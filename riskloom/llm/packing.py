@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import private_name
+from riskloom.functions.columns import private_name, row_hash
 from riskloom.llm.batches import binary_rows, id_and_text, unroll
 from riskloom.llm.prefix_sums import with_prefix_sum
 from riskloom.llm.tokens import ID_TYPE, Vocabulary
@@ -78,24 +78,24 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
-    Pieces of one ``length`` take that length's places in the order of ``doc_id`` and ``start``;
-    pieces that are equal in all three take neighbouring places. Other columns are kept, except
-    that the two new ones replace any of the same name.
+    Pieces of one ``length`` take that length's places in the order of ``doc_id``, and then of a
+    hash of their content, so reruns agree and equal pieces take neighbouring places. Other columns
+    are kept, except that the two new ones replace any of the same name.
     """
-    pieces = materialize(pieces)
+    content, rank_name, run_name = map(private_name, ("content", "rank", "run"))
+    pieces = materialize(pieces.withColumn(content, row_hash(pieces)))
     histogram = dict(pieces.groupBy("length").count().collect())
     runs = small_table(pieces.sparkSession, _runs(pack_histogram(histogram, capacity)), _RUN_SCHEMA)
 
-    rank_name, run_name = private_name("rank"), private_name("run")
     rank, run = F.col(rank_name), F.col(run_name)
-    ranked = with_prefix_sum(pieces, rank_name, F.lit(1), F.col("length"), ["doc_id", "start"])
+    ranked = with_prefix_sum(pieces, rank_name, F.lit(1), F.col("length"), ["doc_id", content])
     in_run = [F.col("length") == run.length, rank >= run.first_rank, rank < run.end_rank]
     turn = rank - run.first_rank
     return (
         ranked.join(F.broadcast(runs.select(F.struct("*").alias(run_name))), in_run)
         .withColumn("sequence_id", run.first_sequence + F.call_function("div", turn, run.repeats))
         .withColumn("offset", run.offset + turn % run.repeats * run.length)
-        .drop(rank_name, run_name)
+        .drop(content, rank_name, run_name)
     )
 
 

@@ -1,5 +1,6 @@
 """Sorted order without a global sort: one range of a column per task, and totals per range."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -16,7 +17,10 @@ _SAMPLES_PER_RANGE = 32
 
 @dataclass(frozen=True)
 class Ranges:
-    """Consecutive ranges of a column with about as many rows each. Nulls are in the first.
+    """Consecutive ranges of a column with about as many rows each. Nulls come first.
+
+    Rows with equal values go by their *lot*, a 64-bit hash of what else they hold, so a frequent
+    value spans as many ranges as its rows need.
 
     The cuts are constants, unlike those of ``repartitionByRange``, so every job and every rerun of
     a lost task puts a row in the same range.
@@ -24,36 +28,44 @@ class Ranges:
 
     column: str
     column_type: str
-    cuts: Sequence
+    cuts: Sequence[dict]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, count: int | None = None) -> "Ranges":
         """Cut the column into at most ``count`` ranges, by default one per shuffle partition."""
         count = count or shuffle_partitions(rows.sparkSession)
-        sample = draw(rows.select(column), count * _SAMPLES_PER_RANGE).dropna().collect()
-        values = sorted(row[0] for row in sample)
-        cuts = {values[len(values) * step // count] for step in range(1, count) if values}
-        return cls(column, rows.schema[column].dataType.simpleString(), sorted(cuts))
+        sample = draw(rows.select(column), count * _SAMPLES_PER_RANGE).collect()
+        seen = Counter(row[0] for row in sample)
+        # Lots are uniform, so a value's rows can be cut into equal parts without reading any lot.
+        places = [
+            {"value": value, "lot": turn * 2**64 // seen[value] - 2**63}
+            for value in sorted(seen, key=lambda value: (value is not None, value))
+            for turn in range(seen[value])
+        ]
+        chosen = {len(places) * step // count for step in range(1, count) if places}
+        cuts = [places[at] for at in sorted(chosen)]
+        return cls(column, rows.schema[column].dataType.simpleString(), cuts)
 
     @property
     def count(self) -> int:
         """The number of ranges."""
         return len(self.cuts) + 1
 
-    def number(self) -> Column:
-        """The range of a row, from 0, by binary search."""
-        value, cuts = F.col(self.column), constant_array(self.cuts, self.column_type)
+    def number(self, lot: str) -> Column:
+        """The range of a row, from 0, by binary search on its value and its ``lot`` column."""
+        place = F.struct(F.col(self.column).alias("value"), F.col(lot).alias("lot"))
+        cuts = constant_array(self.cuts, f"STRUCT<value {self.column_type}, lot LONG>")
         steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
             ahead = passed + step
-            return F.when(value >= F.try_element_at(cuts, ahead), ahead).otherwise(passed)
+            return F.when(place >= F.try_element_at(cuts, ahead), ahead).otherwise(passed)
 
         return F.aggregate(constant_array(steps, "INT"), F.lit(0), advance)
 
-    def offsets(self, rows: DataFrame, *weights: Column) -> list[list[int]]:
+    def offsets(self, rows: DataFrame, range_no: Column, *weights: Column) -> list[list[int]]:
         """For each weight: its sum before each range, followed by its sum over all rows."""
-        totals = rows.groupBy(self.number()).agg(F.array(*map(F.sum, weights)))
+        totals = rows.groupBy(range_no).agg(F.array(*map(F.sum, weights)))
         found = dict(totals.collect())
         ordered = [found.get(number, [0] * len(weights)) for number in range(self.count)]
         return [list(accumulate(sums, initial=0)) for sums in zip(*ordered)]
@@ -67,19 +79,21 @@ def sum_before(weight: Column, window: WindowSpec) -> Column:
 def with_prefix_sum(
     rows: DataFrame, name: str, weight: Column, group: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over the earlier rows of the group, sorted by ``order``.
+    """Add ``name``: the sum of ``weight`` over the earlier rows of the group.
+
+    Rows are sorted by the first column of ``order``, and ties by a hash of all its columns.
 
-    Each task takes one range of ``order[0]`` from all groups, so a large group is spread like any
+    Each task takes one range of that order from all groups, so a large group is spread like any
     other. One extra row opens each group's part of a range, weighing as much as its earlier parts
     together. ``rows`` should be stored: they are shuffled once, but their keys are read again.
     """
     ranges = Ranges.of(rows, order[0])
-    key, part, is_row = map(private_name, ("group", "range", "is_row"))
-    ranged = rows.withColumns(
-        {key: group, part: ranges.number(), is_row: F.lit(True), name: weight.cast("long")}
+    key, lot, part, is_row = map(private_name, ("group", "lot", "range", "is_row"))
+    ranged = rows.withColumn(lot, F.xxhash64(*order)).withColumns(
+        {key: group, part: ranges.number(lot), is_row: F.lit(True), name: weight.cast("long")}
     )
     across = Window.partitionBy(key).orderBy(part)
-    within = Window.partitionBy(part, key).orderBy(F.asc_nulls_first(is_row), *order)
+    within = Window.partitionBy(part, key).orderBy(F.asc_nulls_first(is_row), order[0], lot)
     totals = ranged.groupBy(key, part).agg(F.sum(name).alias(name))
     openings = totals.withColumn(name, sum_before(F.col(name), across))
     return (
@@ -87,5 +101,5 @@ def with_prefix_sum(
         .repartitionById(ranges.count, part)
         .withColumn(name, sum_before(F.col(name), within))
         .where(F.col(is_row))
-        .drop(key, part, is_row)
+        .drop(key, lot, part, is_row)
     )

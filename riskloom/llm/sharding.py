@@ -17,34 +17,35 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     document goes where its middle lies. A shard therefore misses its target by at most the largest
     document, and is empty only if a document is longer than the target.
 
-    Null ids come first. Repeated rows and ids each get a slot, in the order of size and then text.
+    Null ids come first. Repeated rows and ids each get a slot, in the order of their texts' hashes.
     Other columns are kept, except that the three new ones replace any of the same name.
 
     Only sizes are shuffled to find the cuts. The documents move once, to the task of their range
-    of ids, however few shards there are.
+    of ids, however few shards there are. The texts of a frequent id are split over several ranges.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    sized = docs.withColumn("size", F.octet_length(whole_text()).cast("long") + 1)
-    sizes = materialize(sized.select("doc_id", "size"))
+    lot, part, rank = map(private_name, ("lot", "range", "rank"))
+    text = whole_text()
+    sized = docs.withColumns({"size": F.octet_length(text).cast("long") + 1, lot: F.xxhash64(text)})
+    sizes = materialize(sized.select("doc_id", lot, "size"))
     ranges = Ranges.of(sizes, "doc_id")
-    bytes_before, rows_before = ranges.offsets(sizes, F.col("size"), F.lit(1))
-    part, rank = private_name("range"), private_name("rank")
+    bytes_before, rows_before = ranges.offsets(sizes, ranges.number(lot), F.col("size"), F.lit(1))
 
-    def place(rows: DataFrame, *tie_breaks: str) -> DataFrame:
-        within = Window.partitionBy(part).orderBy("doc_id", "size", *tie_breaks)
+    def place(rows: DataFrame) -> DataFrame:
+        within = Window.partitionBy(part).orderBy("doc_id", lot, "size")
         size = F.col("size")
         start = constant_array(bytes_before, "LONG")[F.col(part)] + sum_before(size, within)
         earlier = constant_array(rows_before, "LONG")[F.col(part)] + F.row_number().over(within) - 1
         twice_middle = (2 * start + size).cast("decimal(20, 0)")
         shard = F.call_function("div", twice_middle * shards, F.lit(2 * max(1, bytes_before[-1])))
-        ranged = rows.withColumn(part, ranges.number()).repartitionById(ranges.count, part)
+        ranged = rows.withColumn(part, ranges.number(lot)).repartitionById(ranges.count, part)
         return ranged.withColumns({"shard": shard.cast("int"), rank: earlier})
 
     opened = dict(place(sizes).groupBy("shard").min(rank).collect())
     first_ranks = constant_array([opened.get(shard) for shard in range(shards)], "LONG")
     slot = F.col(rank) - first_ranks[F.col("shard")]
-    return place(sized, "text").withColumn("slot", slot).drop(part, rank)
+    return place(sized).withColumn("slot", slot).drop(lot, part, rank)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:

@@ -61,7 +61,7 @@ def write_token_store(
     """Tokenize every whole text into a store in a new folder, and return the store's index.
 
     ``start`` counts the ids of all earlier documents. A null or empty text is the end id alone.
-    Every row is a document: null ids come first, and rows with one id go by their frames' bytes.
+    Every row is a document: null ids come first, and rows with one id go by their frames' hashes.
     An empty table gives a store without token files. Texts are tokenized where they are read, so
     only compressed frames are shuffled, to ``files`` tasks, by default one per shuffle partition.
     """
@@ -85,12 +85,13 @@ def write_token_store(
     ranges = Ranges.of(docs, "doc_id", files)
     written = materialize(
         docs.mapInArrow(compress, "doc_id LONG, n_tokens LONG, frame BINARY")
-        .withColumn("file_no", ranges.number())
+        .withColumn("lot", F.xxhash64("frame"))
+        .withColumn("file_no", ranges.number("lot"))
         .repartitionById(ranges.count, "file_no")
-        .sortWithinPartitions("doc_id", "frame")
+        .sortWithinPartitions("doc_id", "lot", "frame")
         .mapInArrow(write, _INDEX_SCHEMA)
     )
-    (tokens_before,) = ranges.offsets(written, F.col("n_tokens"))
+    (tokens_before,) = ranges.offsets(written, F.col("file_no"), F.col("n_tokens"))
     start = F.col("start") + constant_array(tokens_before, "LONG")[F.col("file_no")]
     written.withColumn("start", start).write.parquet(f"{folder}/index")
 

@@ -1,7 +1,7 @@
 import pytest
 
 from riskloom.llm.tokens import Vocabulary
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import FREQUENT_ID_ROWS, ODD_ROWS, documents
 
 
 @pytest.fixture(scope="session")
@@ -9,6 +9,11 @@ def odd_docs(spark):
     return documents(spark, ODD_ROWS)
 
 
+@pytest.fixture(scope="session")
+def frequent_id_docs(spark):
+    return documents(spark, FREQUENT_ID_ROWS)
+
+
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return documents(spark, [])

@@ -45,6 +45,11 @@ ODD_ROWS = [
     (8, f"{prose(10, 30)} jo@mail.example {prose(11, 30)}", "en", "web"),
 ]
 
+# Different texts, of which a third have no id and another third share one.
+FREQUENT_ID_ROWS = [
+    ((None, 600, n)[n % 3], prose(n, 5 + n % 7), "en", "web") for n in range(1200)
+]
+
 
 def documents(spark, rows):
     """A table of (doc_id, text, lang, source), in several partitions and with clashing columns."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import mixing, queries
 from riskloom.operators.frames import small_table
-from tests.llm.corpus import ODD_ROWS, read_rows, words_of
+from tests.llm.corpus import FREQUENT_ID_ROWS, ODD_ROWS, read_rows, words_of
 from tests.support import assert_scalable_plan, plan_of, rows_of
 
 
@@ -49,10 +49,12 @@ def test_odd_rows_are_planned_and_repeated(odd_docs):
     mix = queries.training_mix(odd_docs)
     plan, mixed = mix.documents().collect(), mix.apply(odd_docs)
     assert_meets_targets(plan, ODD_ROWS)
-    copies = {(row.doc_id, row.source): row.copies for row in plan}
+    copies = {(row.doc_id, row.source, row.size): row.copies for row in plan}
     assert "hashpartitioning" not in plan_of(mixed)
     assert mixed.columns == odd_docs.columns
-    expected = Counter(row for row in ODD_ROWS for _ in range(copies[row[0], row[3]]))
+    expected = Counter(
+        row for row in ODD_ROWS for _ in range(copies[row[0], row[3], len(words_of(row[1]))])
+    )
     assert Counter(row[:4] for row in mixed.collect()) == expected
 
 
@@ -70,6 +72,14 @@ def test_a_whole_epoch_comes_first_and_the_rest_follows_quality(spark):
     assert 1 - twice[1] / 2000 == pytest.approx((1 - twice[0] / 2000) ** 4, abs=0.06)
 
 
+def test_texts_that_share_an_id_are_sampled_one_by_one(frequent_id_docs):
+    mix = queries.training_mix(frequent_id_docs)
+    plan = mix.documents().collect()
+    assert_meets_targets(plan, FREQUENT_ID_ROWS)
+    assert {row.copies for row in plan if row.doc_id is None} == {1, 2}
+    assert mix.apply(frequent_id_docs).count() == sum(row.copies for row in plan)
+
+
 def test_repeated_rows_are_taken_together(spark):
     docs = spark.range(6).selectExpr("id % 2 AS doc_id", "'a' AS source", "'word' AS text")
     mixed = mixing.plan_mix(docs, mixing.cycled_weights(docs, (1.0,)), budget=0.4).apply(docs)

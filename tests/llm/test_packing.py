@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.llm import packing, queries, tokens
-from tests.llm.corpus import ODD_ROWS, read_rows, token_ids
+from tests.llm.corpus import FREQUENT_ID_ROWS, ODD_ROWS, read_rows, token_ids
 from tests.support import assert_scalable_plan
 
 
@@ -94,5 +95,15 @@ def test_every_id_of_odd_rows_is_where_its_piece_says(odd_docs, vocabulary):
         assert np.frombuffer(row.ids, "<u4")[used:].tolist() == [9] * (64 - used)
 
 
+def test_frequent_ids_are_split_over_tasks_alike_in_every_run(frequent_id_docs, vocabulary):
+    placed = packing.pack_documents(frequent_id_docs, vocabulary, capacity=64)
+    found = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(found, 64)
+    assert len(found) == len(list(pieces_by_hand(FREQUENT_ID_ROWS, 64)))
+    assert max(Counter(piece.task for piece in found).values()) < len(found) / 4
+    again = packing.pack_documents(frequent_id_docs.repartition(5), vocabulary, capacity=64)
+    assert {piece[:-1] for piece in found} == set(map(tuple, again.collect()))
+
+
 def test_no_documents(no_docs, vocabulary):
     assert packing.build_sequences(packing.pack_documents(no_docs, vocabulary)).count() == 0

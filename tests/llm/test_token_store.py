@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from riskloom.llm import queries
 from riskloom.llm.token_store import read_token_store, write_token_store
-from tests.llm.corpus import ODD_ROWS, documents, prose, read_rows, token_ids
+from tests.llm.corpus import FREQUENT_ID_ROWS, ODD_ROWS, documents, prose, read_rows, token_ids
 
 SHORT_ROWS = [(n * 37 % 1000, prose(n, 12)) for n in range(1000)]
 
@@ -68,6 +68,15 @@ def test_odd_rows_with_ids_beyond_16_bits(spark, odd_docs, vocabulary, tmp_path)
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 
+def test_frequent_ids_are_split_over_files(spark, frequent_id_docs, vocabulary, tmp_path):
+    index = write_token_store(frequent_id_docs, str(tmp_path), vocabulary).collect()
+    assert max(Counter(row.file_no for row in index).values()) < len(index) / 4
+    found = sorted(read_token_store(spark, str(tmp_path)).collect(), key=lambda row: row.start)
+    known = sorted(row[0] for row in FREQUENT_ID_ROWS if row[0] is not None)
+    assert [row.doc_id for row in found] == [None] * 400 + known
+    assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
+
+
 def test_no_documents(spark, no_docs, vocabulary, tmp_path):
     write_token_store(no_docs, str(tmp_path), vocabulary)
     assert read_token_store(spark, str(tmp_path)).count() == 0
