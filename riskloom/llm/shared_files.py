@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,13 +43,18 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, and give the file its own once it is complete.
 
     Readers never see part of a file, and a task that is run twice puts the same bytes in the same
-    place.
+    place. A write that fails takes its hidden file away with it.
     """
     store, path = _resolve(address)
     unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.unfinished"
-    with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    store.move(unfinished, path)
+    try:
+        with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        store.move(unfinished, path)
+    except BaseException:
+        with suppress(OSError):
+            store.delete_file(unfinished)
+        raise
 
 
 def _resolve(address: str) -> tuple[FileSystem, str]:

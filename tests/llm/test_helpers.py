@@ -1,13 +1,15 @@
-"""Prefix sums and connected components."""
+"""Prefix sums, connected components and shared files."""
 
 import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import LINK_SCHEMA, connected_components, merge
 from riskloom.llm.prefix_sums import with_prefix_sum
+from riskloom.llm.shared_files import create_file
 from riskloom.operators.frames import small_table
 from tests.support import like_a_cluster, small_tasks
 
@@ -37,3 +39,17 @@ def test_components_of_a_chain_and_a_hub_that_no_task_sees_whole(spark):
         found = connected_components(table).collect()
     expected = [(n, 0) for n in range(1, 100)] + [(n, 300) for n in range(301, 700)] + [(900, -3)]
     assert sorted(found) == expected
+
+
+def test_a_file_stays_whole_when_attempts_overlap_or_fail(tmp_path):
+    address = f"file:{tmp_path}/part"
+    with create_file(address) as slow:
+        slow.write(b"who")
+        with create_file(address) as retried:
+            retried.write(b"whole")
+        assert (tmp_path / "part").read_bytes() == b"whole"
+        slow.write(b"le")
+    with pytest.raises(OSError, match="lost"), create_file(address) as failing:
+        failing.write(b"wh")
+        raise OSError("The input was lost")
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"part": b"whole"}
