@@ -10,6 +10,7 @@ are never listed:
    with all members, in tiles of bounded size. So no link is lost, whatever the bucket's size.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,10 @@ from riskloom.sources.scratch import frees_scratch, materialize
 
 _SLICE_BYTES = 1 << 18
 
+# The registers that a band may have. With fewer, unlike texts would share buckets by chance.
+_BAND_SIZES = range(3, 9)
+_LOWEST_THRESHOLD = 0.3
+
 # What a document adds to a block besides its text, which bounds the pairs in a tile.
 _DOCUMENT_BYTES = 8192
 
@@ -51,6 +56,22 @@ class Similarity:
     band_size: int = 5
     block_bytes: int = 1 << 22
 
+    @classmethod
+    def at(cls, threshold: float, shingle_words: int = 5) -> "Similarity":
+        """Bands that miss a pair at this threshold no more often than the default ones at theirs.
+
+        A band is as long as it can be while such a pair agrees in it as often as by default.
+        """
+        if not _LOWEST_THRESHOLD <= threshold <= 1:
+            raise ValueError(f"The threshold must be from {_LOWEST_THRESHOLD} to 1")
+        if shingle_words < 1:
+            raise ValueError("A shingle must have at least one word")
+        usual = cls.threshold**cls.band_size
+        band_size = max((n for n in _BAND_SIZES if threshold**n >= usual), default=_BAND_SIZES[0])
+        differs = 1 - threshold**band_size
+        bands = math.ceil(cls.bands * math.log(1 - usual, differs)) if differs else 1
+        return cls(threshold, shingle_words, bands, band_size)
+
     @property
     def registers(self) -> int:
         """The size of a sketch."""

@@ -76,6 +76,13 @@ def test_registers_agree_as_often_as_weighted_texts_are_similar(texts):
     assert (sketch(Shingles.of(pa.array(texts[1:]), 1), 4096) == other).all()
 
 
+@given(st.floats(0.3, 1))
+def test_bands_for_any_threshold_miss_as_few_pairs_as_the_default(threshold):
+    chosen = Similarity.at(threshold)
+    assert (1 - threshold**chosen.band_size) ** chosen.bands < 3.1e-6
+    assert Similarity.at(0.8) == Similarity()
+
+
 def test_sample_documents(spark, sample_dir):
     found = queries.near_duplicate_documents(spark, sample_dir).collect()
     assert sorted(found) == groups_by_hand(read_rows(sample_dir))
