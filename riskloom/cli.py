@@ -1,9 +1,9 @@
-"""The command line: one subcommand per job, one option per location that the job takes."""
+"""The command line: one subcommand per job, one option per location or number that it takes."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from riskloom.plans import backfill, clean, explore, ingest, predict, report, selection, train
 from riskloom.session import build_session
@@ -35,10 +35,14 @@ JOBS: dict[str, Callable] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "riskloom",
+) -> None:
+    """Run one of the jobs and print the first rows of its result."""
+    options = vars(_parser(jobs, program).parse_args(arguments))
+    job = jobs[options.pop("job")]
     if "every" in options:
         options["pace"] = Pace(*map(options.pop, ("every", "max_files", "forget_after")))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -49,17 +53,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         discard_scratch(spark)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskloom")
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in (str, str | None):
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, required=parameter.annotation is str)
-            elif parameter.annotation is Pace:
+            option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+            if kind in (str, str | None):
+                command.add_argument(option, required=kind is str)
+            elif kind in (int, float):
+                usual = parameter.default
+                command.add_argument(option, type=kind, default=usual, help=f"default: {usual}")
+            elif kind is Pace:
                 command.add_argument("--every", help="keep running, e.g. every '15 seconds'")
                 command.add_argument("--max-files", type=int, help="files to take per batch")
                 command.add_argument("--forget-after", help="how long to keep ids, e.g. '2 days'")

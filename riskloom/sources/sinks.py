@@ -1,4 +1,4 @@
-"""Writers. Each replaces what an earlier run wrote, and returns the rows as they are stored."""
+"""Writers. ``write_*`` replace what an earlier run wrote, and return the rows as stored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -25,6 +25,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Add to a Parquet table, which need not exist, and return all of it. Nothing is deleted."""
+    rows.write.mode("append").options(**_PARQUET_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write CSV files, each with a header. Empty text reads back as null."""
     rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
