@@ -23,12 +23,14 @@ from riskloom.operators.joins import lookup
 from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import frees_scratch, materialize
 
+COSINE_THRESHOLD = 0.93
+
 _MOST_CHILDREN = 16
 
 
 @frees_scratch
 def embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.93, cell_rows: int = 4096
+    vectors: DataFrame, threshold: float = COSINE_THRESHOLD, cell_rows: int = 4096
 ) -> DataFrame:
     """Link rows whose ``label`` is equal and whose ``embedding`` has at least this cosine.
 

@@ -17,6 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from riskloom.llm.batches import Words, bounds_of, slices
 
 DEFAULT_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 # Token ids travel between operators as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -44,7 +45,7 @@ class Vocabulary:
     end_id: int
 
     @classmethod
-    def load(cls, path: str | None = None, end_id: int = 1) -> "Vocabulary":
+    def load(cls, path: str | None = None, end_id: int = END_ID) -> "Vocabulary":
         """Read a tokenizer file, by default ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         return cls(file.read_text(encoding="utf-8"), end_id)
