@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import private_name
+from riskloom.functions.columns import private_name, row_hash
 from riskloom.functions.sql_text import quoted
 from riskloom.llm.batches import binary_rows, id_and_text, slices, whole_text
 from riskloom.llm.components import LINK_SCHEMA, connected_components, with_component
@@ -78,7 +78,6 @@ class Similarity:
         return self.bands * self.band_size
 
 
-@frees_scratch
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per ``doc_id``: its ``group_id``, and whether it is the one of its group ``kept``.
 
@@ -87,6 +86,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and blank texts form one group. Rows that share an id are one document, represented by the text
     with the smallest digest. Rows without an id are left out.
     """
+    return _groups(docs, similarity).select("doc_id", "group_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row, with all its columns, of each group of :func:`near_duplicate_groups`.
+
+    Of rows that are equal in id and text, a hash of their other columns picks one, so reruns agree.
+    """
+    digest, turn = private_name("digest"), private_name("turn")
+    kept = _groups(docs, similarity).where("kept").withColumnRenamed("digest", digest)
+    keys = ["doc_id", digest]
+    chosen = docs.withColumn(digest, _digest()).join(kept.hint("shuffle_hash"), keys, "semi")
+    repeats = Window.partitionBy(keys).orderBy(row_hash(docs.drop("text")))
+    chosen = chosen.withColumn(turn, F.row_number().over(repeats)).where(F.col(turn) == 1)
+    return chosen.select(*map(quoted, docs.columns))
+
+
+@frees_scratch
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups, with the ``digest`` of the text that represents each document."""
     texts = id_and_text(docs).dropna(subset="doc_id").withColumn("digest", _digest())
     sketched = materialize(_sketches(texts, similarity))
     documents = materialize(sketched.groupBy("doc_id").agg(F.min("digest").alias("digest")))
@@ -107,19 +126,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     by_text = with_component(distinct.select("digest", "doc_id"), stars, "doc_id", "digest")
     return lookup(documents, by_text.drop("doc_id"), ["digest"], "doc_id").selectExpr(
-        "doc_id", "component AS group_id", "doc_id = component AS kept"
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each group of :func:`near_duplicate_groups`."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
-    turn = private_name("turn")
-    return (
-        docs.join(kept.hint("shuffle_hash"), "doc_id", "semi")
-        .withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy(_digest())))
-        .where(F.col(turn) == 1)
-        .select(*map(quoted, docs.columns))
+        *documents.columns, "component AS group_id", "doc_id = component AS kept"
     )
 
 

@@ -107,5 +107,12 @@ def test_one_row_of_each_group_of_odd_rows_stays(odd_docs):
     assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 4, 6, 7, 8, 2**63 - 1]
 
 
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark):
+    rows = [(1, "same", "en", f"source {n}") for n in range(9)] + [(2, "other", "en", "web")]
+    forward, backward = (drop_near_duplicates(documents(spark, rows[::by])) for by in (1, -1))
+    assert sorted(forward.collect()) == sorted(backward.collect())
+    assert forward.count() == 2
+
+
 def test_no_documents(no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
