@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 CONCURRENT_JOBS = "spark.riskloom.concurrentJobs"
 FOREST_ROWS = "spark.riskloom.forestRows"
+SEARCH_ROWS = "spark.riskloom.searchRows"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -37,8 +38,13 @@ def concurrent_jobs(spark: SparkSession) -> int:
 
 
 def forest_rows(spark: SparkSession) -> int:
-    """The labelled rows that a forest of unlimited depth, or one in a grid search, is fitted on."""
-    return int(spark.conf.get(FOREST_ROWS, "10000"))
+    """The most labelled rows that a tree of unlimited depth is fitted on."""
+    return int(spark.conf.get(FOREST_ROWS, "30000"))
+
+
+def search_rows(spark: SparkSession) -> int:
+    """The most labelled rows that a cell of a grid search is fitted on."""
+    return int(spark.conf.get(SEARCH_ROWS, "10000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
