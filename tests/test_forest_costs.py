@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from riskloom.models import forest_scores
 from riskloom.models.forest import ForestClassifier, ForestSettings
 from riskloom.models.forest_scores import ForestNodes
+from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.preparation import Roles
+from riskloom.models.store import load_pipeline, save_pipeline
 from riskloom.models.validation import Folds
 from tests import by_hand
 
@@ -75,3 +77,21 @@ def test_nodes_score_sparse_and_dense_vectors_exactly_as_spark_does(spark, monke
     scores = ForestNodes.of(spark, forests[0]).scores("features", depths)
     found = [row.scores for row in rows.withColumn("scores", scores).orderBy("id").collect()]
     assert np.transpose(found).tolist() == [stock_scores(forest, rows) for forest in forests]
+
+
+def test_a_loaded_forest_scores_without_being_sent_or_saved_again(spark, tmp_path, monkeypatch):
+    rows = made_up_rows(spark, 300)
+    model = fit_pipeline(rows, ForestClassifier(ForestSettings(4, 6)), ROLES)
+    expected = stock_scores(model, rows)
+    save_pipeline(model, str(tmp_path))
+    for method in ("transform", "save"):
+        monkeypatch.setattr(RandomForestClassificationModel, method, None)
+    scored = score(load_pipeline(str(tmp_path)), rows).orderBy("id")
+    assert [row.score for row in scored.collect()] == expected
+
+
+def test_a_forest_that_splits_on_categories_scores_for_itself(spark):
+    rows = made_up_rows(spark, 300)
+    model = fit_pipeline(rows, RandomForestClassifier(numTrees=3, seed=1), ROLES)
+    scored = score(model, rows).orderBy("id")
+    assert [row.score for row in scored.collect()] == stock_scores(model, rows)
