@@ -14,6 +14,7 @@ from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.preparation import Roles
 from riskloom.models.store import load_pipeline, save_pipeline
 from riskloom.models.validation import Folds
+from riskloom.plans import selection
 from tests import by_hand
 
 ROLES = Roles(["x", "y"], ["code"])
@@ -95,3 +96,11 @@ def test_a_forest_that_splits_on_categories_scores_for_itself(spark):
     model = fit_pipeline(rows, RandomForestClassifier(numTrees=3, seed=1), ROLES)
     scored = score(model, rows).orderBy("id")
     assert [row.score for row in scored.collect()] == stock_scores(model, rows)
+
+
+def test_a_default_forest_that_wins_the_search_is_fitted_once(spark, fits):
+    rows = made_up_rows(spark, 60)
+    folds = Folds.deal(rows, "id", Roles(["x"]), folds=2)
+    (_, default, tuned), _ = selection._train_candidates(folds, rows, [ForestSettings()])
+    assert len(fits) == 3
+    assert default.name != tuned.name and tuned.test_scores.count() == 60
