@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from riskloom.models import forest_scores
 from riskloom.models.forest import ForestClassifier, ForestSettings
 from riskloom.models.forest_scores import ForestNodes
+from riskloom.models.logistic import PenalisedLogistic
 from riskloom.models.pipelines import fit_pipeline, score
 from riskloom.models.preparation import Roles
 from riskloom.models.store import load_pipeline, save_pipeline
@@ -104,3 +105,16 @@ def test_a_default_forest_that_wins_the_search_is_fitted_once(spark, fits):
     (_, default, tuned), _ = selection._train_candidates(folds, rows, [ForestSettings()])
     assert len(fits) == 3
     assert default.name != tuned.name and tuned.test_scores.count() == 60
+
+
+def test_a_logistic_fit_prepares_each_row_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("ARRAY<DOUBLE>")
+    def prepare(x):
+        prepared.add(1)
+        return [x]
+
+    rows = made_up_rows(spark, 200).withColumn("features", array_to_vector(prepare("x")))
+    assert PenalisedLogistic().fit(rows).coefficients[0] > 0
+    assert prepared.value == 200
