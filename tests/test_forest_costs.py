@@ -118,3 +118,14 @@ def test_a_logistic_fit_prepares_each_row_once(spark):
     rows = made_up_rows(spark, 200).withColumn("features", array_to_vector(prepare("x")))
     assert PenalisedLogistic().fit(rows).coefficients[0] > 0
     assert prepared.value == 200
+
+
+def test_a_large_fit_gets_all_rows_with_like_ones_side_by_side(spark, fits):
+    values = F.array(F.col("x") - 31.5, F.col("y") - 31.5)
+    rows = made_up_rows(spark, 40_000).withColumn("features", array_to_vector(values))
+    classifier = ForestClassifier(ForestSettings(2, 3))
+    first, second = classifier.fit(rows), classifier.fit(rows.repartition(5))
+    parts = fits[0][1].rdd.map(lambda row: row.features.toArray() > 0).glom().collect()
+    assert sum(map(len, parts)) == 40_000
+    assert [np.diff(part, axis=0).any(axis=1).sum() for part in parts] == [3, 3]
+    assert first.featureImportances == second.featureImportances
