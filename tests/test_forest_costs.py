@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from riskloom.models import forest_scores
 from riskloom.models.forest import ForestClassifier, ForestSettings
 from riskloom.models.forest_scores import ForestNodes
 from riskloom.models.logistic import PenalisedLogistic
-from riskloom.models.pipelines import fit_pipeline, score
-from riskloom.models.preparation import Roles
+from riskloom.models.pipelines import fit_pipeline, fit_prepared, score
+from riskloom.models.preparation import Preparation, Roles
 from riskloom.models.store import load_pipeline, save_pipeline
 from riskloom.models.validation import Folds
 from riskloom.plans import selection
+from riskloom.session import FOREST_ROWS, temporary_settings
 from tests import by_hand
 
 ROLES = Roles(["x", "y"], ["code"])
@@ -129,3 +131,18 @@ def test_a_large_fit_gets_all_rows_with_like_ones_side_by_side(spark, fits):
     assert sum(map(len, parts)) == 40_000
     assert [np.diff(part, axis=0).any(axis=1).sum() for part in parts] == [3, 3]
     assert first.featureImportances == second.featureImportances
+
+
+def test_groves_prepare_only_the_rows_that_they_draw(spark, monkeypatch):
+    prepared = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: prepared.add(1) or x, "DOUBLE").asNondeterministic()
+    spark.udf.register("counted", counted)
+    stages = [
+        SQLTransformer(statement="SELECT *, counted(x) AS seen FROM __THIS__"),
+        VectorAssembler(inputCols=["seen"], outputCol="features"),
+    ]
+    monkeypatch.setattr(Preparation, "stages", lambda _: stages)
+    classifier = ForestClassifier(ForestSettings(n_trees=11))
+    with temporary_settings(spark, {FOREST_ROWS: 200}):
+        fit_prepared(made_up_rows(spark, 5000), classifier, Preparation([]))
+    assert prepared.value == pytest.approx(400, rel=0.2)
