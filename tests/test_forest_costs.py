@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from riskloom.models import forest_scores
+from riskloom.models import forest, forest_scores
 from riskloom.models.forest import ForestClassifier, ForestSettings
 from riskloom.models.forest_scores import ForestNodes
 from riskloom.models.logistic import PenalisedLogistic
@@ -80,7 +80,7 @@ def test_nodes_score_sparse_and_dense_vectors_exactly_as_spark_does(spark, monke
     forests = [ForestClassifier(ForestSettings(5, depth, min_leaf=2)).fit(rows) for depth in depths]
     scores = ForestNodes.of(spark, forests[0]).scores("features", depths)
     found = [row.scores for row in rows.withColumn("scores", scores).orderBy("id").collect()]
-    assert np.transpose(found).tolist() == [stock_scores(forest, rows) for forest in forests]
+    assert np.transpose(found).tolist() == [stock_scores(each, rows) for each in forests]
 
 
 def test_a_loaded_forest_scores_without_being_sent_or_saved_again(spark, tmp_path, monkeypatch):
@@ -146,3 +146,13 @@ def test_groves_prepare_only_the_rows_that_they_draw(spark, monkeypatch):
     with temporary_settings(spark, {FOREST_ROWS: 200}):
         fit_prepared(made_up_rows(spark, 5000), classifier, Preparation([]))
     assert prepared.value == pytest.approx(400, rel=0.2)
+
+
+def test_a_shallow_fit_keeps_few_partitions_and_writes_no_checkpoint(spark, fits, monkeypatch):
+    monkeypatch.setattr(forest, "_ROWS_PER_PARTITION", 10)
+    rows = made_up_rows(spark, 1000).withColumn("features", array_to_vector(F.array("x", "y")))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        ForestClassifier(ForestSettings(2, 2)).fit(rows)
+    ((estimator, laid_out),) = fits
+    assert (laid_out.rdd.getNumPartitions(), laid_out.count()) == (24, 1000)
+    assert estimator.getCheckpointInterval() == -1
