@@ -102,8 +102,8 @@ def test_a_forest_that_splits_on_categories_scores_for_itself(spark):
 
 
 def test_a_default_forest_that_wins_the_search_is_fitted_once(spark, fits):
-    rows = made_up_rows(spark, 60)
-    folds = Folds.deal(rows, "id", Roles(["x"]), folds=2)
+    rows = made_up_rows(spark, 60).withColumnRenamed("id", "exam_id")
+    folds = Folds.deal(rows, "exam_id", Roles(["x"]), folds=2)
     (_, default, tuned), _ = selection._train_candidates(folds, rows, [ForestSettings()])
     assert len(fits) == 3
     assert default.name != tuned.name and tuned.test_scores.count() == 60
